@@ -3,22 +3,22 @@
 For each row the result is ``reducer(...reducer(reducer(x1, x2), x3)..., xi)`` over the
 non-null values of the key up to and including the row (null until the first value).
 
-The reducer is caller code, so it runs in Python, but never over a whole key at once: keys
-are split into ranges of the order column exactly as in ``rolling``. Two passes run
-``applyInPandas`` over groups of at most one range each:
+The reducer is caller code, so it runs in Python, but in Arrow batches over whole
+partitions (``mapInPandas``), never one Python call per group and never over a whole key at
+once. Rows are hash-partitioned by ``(key, bucket)``, where buckets are ranges of the order
+column as in ``rolling``, and sorted within partitions, so each task streams through its
+groups in order with constant memory. When the table is larger than one bucket:
 
-1. fold each ``(key, bucket)`` to its total;
-2. for every bucket, fold the totals of the earlier buckets of its key (a small table);
-3. fold each ``(key, bucket)`` again, starting from that earlier total.
+1. each ``(key, bucket)`` is folded to its total (one small row per bucket);
+2. for every bucket, the totals of the earlier buckets of its key are folded (small table);
+3. each ``(key, bucket)`` is folded again, starting from that earlier total.
 
 This is exact when the reducer is associative, which is the contract for ``reducer``.
-NumPy ufuncs (and ``operator.add``, ``max``, ``min``) run vectorised with ``accumulate``.
 """
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -27,41 +27,43 @@ from pyspark.sql import functions as F
 
 from rillflow.operators.rolling import DEFAULT_ROWS_PER_BUCKET, bucket_width
 
-_UFUNCS = {operator.add: np.add, max: np.maximum, min: np.minimum, operator.xor: np.bitwise_xor}
-
-
-def _accumulate(values: np.ndarray, reducer: Callable, start=None) -> list:
-    """Running fold of ``values`` (no nulls), optionally seeded with ``start``."""
-    if len(values) == 0:
-        return []
-    ufunc = reducer if isinstance(reducer, np.ufunc) else _UFUNCS.get(reducer)
-    if ufunc is not None:
-        seq = values.astype(np.int64) if values.dtype.kind in "iu" else values
-        if start is not None:
-            seq = np.concatenate([[start], seq])
-            return ufunc.accumulate(seq)[1:].tolist()
-        return ufunc.accumulate(seq).tolist()
-    out, acc = [], start
-    for x in values.tolist():
-        acc = x if acc is None else reducer(acc, x)
-        out.append(acc)
-    return out
-
-
-def _fold_frame(pdf: pd.DataFrame, order: str, value: str, reducer: Callable, start, integral: bool):
-    """Sorted rows of one bucket and their running fold, nulls carrying the fold forward."""
-    pdf = pdf.sort_values(order, kind="stable")
-    vals = pdf[value]
-    present = vals.notna().to_numpy()
-    arr = vals[present].to_numpy()
+_INTEGRAL = ("tinyint", "smallint", "int", "bigint")
+
+
+def _values(s: pd.Series, integral: bool):
+    """Python values and a null mask; integers stay exact 64-bit."""
+    mask = s.isna().to_numpy()
+    arr = s.fillna(0).to_numpy()
     if integral:
-        arr = arr.astype(np.int64)  # pandas widens nullable ints to float64
-    folded = _accumulate(arr, reducer, start)
-    result = pd.Series([None] * len(pdf), index=pdf.index, dtype=object)
-    result[present] = folded
-    if start is not None:
-        result.iloc[0:1] = result.iloc[0:1].where(result.iloc[0:1].notna(), start)
-    return pdf, result.ffill() if len(pdf) else result
+        arr = arr.astype(np.int64)
+    return arr.tolist(), mask.tolist()
+
+
+def _walk(batches: Iterator[pd.DataFrame], key: str, value: str, integral: bool, reducer: Callable,
+          seeded: bool):
+    """Yield ``(batch, folded values)`` while folding sorted groups; the running value
+    carries across batch boundaries."""
+    current, acc = None, None
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        keys = pdf[key].tolist()
+        buckets = pdf["_bucket"].tolist()
+        vals, nulls = _values(pdf[value], integral)
+        starts = pdf["_start"].tolist() if seeded else None
+        has_start = pdf["_has_start"].tolist() if seeded else None
+        folded = [None] * len(pdf)
+        for i in range(len(pdf)):
+            group = (keys[i], buckets[i])
+            if group != current:
+                current = group
+                acc = None
+                if seeded and has_start[i]:
+                    acc = int(starts[i]) if integral else starts[i]
+            if not nulls[i]:
+                acc = vals[i] if acc is None else reducer(acc, vals[i])
+            folded[i] = acc
+        yield pdf, folded
 
 
 def rolling_fold(
@@ -80,57 +82,62 @@ def rolling_fold(
     ``order`` must be unique within a key and numeric (it is split into ranges).
     """
     if width is None:
-        width = bucket_width(df, order, rows_per_bucket) or 1 << 62
-    rows = df.select(
-        F.col(order), F.col(key), F.col(value), F.floor(F.col(order) / F.lit(width)).cast("bigint").alias("_bucket")
-    )
+        width = bucket_width(df, order, rows_per_bucket)
+    bucket = F.floor(F.col(order) / F.lit(width)).cast("bigint") if width else F.lit(0).cast("bigint")
+    rows = df.select(order, key, value, bucket.alias("_bucket"))
     key_type = df.schema[key].dataType.simpleString()
     value_type = df.schema[value].dataType.simpleString()
-    integral = value_type in ("tinyint", "smallint", "int", "bigint")
-
-    # 1. one total per (key, bucket)
-    def bucket_total(pdf: pd.DataFrame) -> pd.DataFrame:
-        _, folded = _fold_frame(pdf, order, value, reducer, None, integral)
-        last = folded.iloc[-1] if len(folded) else None
-        return pd.DataFrame(
-            {key: [pdf[key].iloc[0]], "_bucket": [pdf["_bucket"].iloc[0]],
-             "_total": [0 if last is None else last], "_has_total": [last is not None]}
-        )
-
-    # Flags instead of nulls keep 64-bit integers exact through pandas.
-    totals = rows.groupBy(key, "_bucket").applyInPandas(
-        bucket_total, f"{key} {key_type}, _bucket bigint, _total {result_type}, _has_total boolean"
+    integral = value_type in _INTEGRAL
+    out_schema = f"{order} bigint, {key} {key_type}, {value} {value_type}, {result_name} {result_type}"
+
+    def final(batches: Iterator[pd.DataFrame], seeded: bool) -> Iterator[pd.DataFrame]:
+        for pdf, folded in _walk(batches, key, value, integral, reducer, seeded):
+            yield pd.DataFrame({order: pdf[order], key: pdf[key], value: pdf[value],
+                                result_name: pd.Series(folded, index=pdf.index, dtype=object)})
+
+    def sorted_groups(frame: DataFrame) -> DataFrame:
+        return frame.repartition(key, "_bucket").sortWithinPartitions(key, "_bucket", order)
+
+    if not width:
+        return sorted_groups(rows).mapInPandas(lambda it: final(it, False), out_schema)
+
+    # 1. one total per (key, bucket): the fold at each group's last row
+    def totals(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last = {}
+        for pdf, folded in _walk(batches, key, value, integral, reducer, False):
+            for k, b, f in zip(pdf[key].tolist(), pdf["_bucket"].tolist(), folded):
+                last[(k, b)] = f  # sorted input: the last write per group is its total
+        yield pd.DataFrame({
+            key: [k for k, _ in last], "_bucket": [b for _, b in last],
+            "_total": [0 if f is None else f for f in last.values()],
+            "_has_total": [f is not None for f in last.values()],
+        })
+
+    bucket_totals = sorted_groups(rows).mapInPandas(
+        totals, f"{key} {key_type}, _bucket bigint, _total {result_type}, _has_total boolean"
     )
 
-    # 2. fold of earlier buckets' totals, per key (one row per bucket: small)
-    def earlier_totals(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_bucket")
-        acc, starts, has = None, [], []
-        for t, present in zip(pdf["_total"].tolist(), pdf["_has_total"].tolist()):
-            starts.append(0 if acc is None else acc)
-            has.append(acc is not None)
-            if present:
-                acc = t if acc is None else reducer(acc, t)
-        return pd.DataFrame(
-            {key: pdf[key].to_numpy(), "_bucket": pdf["_bucket"].to_numpy(), "_start": starts, "_has_start": has}
-        )
-
-    starts = totals.groupBy(key).applyInPandas(
-        earlier_totals, f"{key} {key_type}, _bucket bigint, _start {result_type}, _has_start boolean"
+    # 2. fold of the earlier buckets' totals of each key (one row per bucket)
+    def earlier(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, acc = None, None
+        for pdf in batches:
+            ks, bs = pdf[key].tolist(), pdf["_bucket"].tolist()
+            ts, hs = pdf["_total"].tolist(), pdf["_has_total"].tolist()
+            starts, has = [], []
+            for k, t, h in zip(ks, ts, hs):
+                if k != current:
+                    current, acc = k, None
+                starts.append(0 if acc is None else acc)
+                has.append(acc is not None)
+                if h:
+                    acc = t if acc is None else reducer(acc, t)
+            yield pd.DataFrame({key: ks, "_bucket": bs, "_start": starts, "_has_start": has})
+
+    starts = (
+        bucket_totals.repartition(key).sortWithinPartitions(key, "_bucket")
+        .mapInPandas(earlier, f"{key} {key_type}, _bucket bigint, _start {result_type}, _has_start boolean")
     )
 
     # 3. fold each bucket again from its start value
-    def final_fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        start = pdf["_start"].iloc[0] if bool(pdf["_has_start"].iloc[0]) else None
-        if start is not None and integral:
-            start = int(start)
-        sorted_pdf, folded = _fold_frame(pdf, order, value, reducer, start, integral)
-        return pd.DataFrame(
-            {order: sorted_pdf[order].to_numpy(), key: sorted_pdf[key].to_numpy(),
-             value: sorted_pdf[value].to_numpy(), result_name: folded.to_numpy()}
-        )
-
-    with_start = rows.join(starts, [key, "_bucket"], "left")
-    return with_start.groupBy(key, "_bucket").applyInPandas(
-        final_fold, f"{order} bigint, {key} {key_type}, {value} {value_type}, {result_name} {result_type}"
-    )
+    seeded_rows = rows.join(starts, [key, "_bucket"], "left")
+    return sorted_groups(seeded_rows).mapInPandas(lambda it: final(it, True), out_schema)

@@ -10,9 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillflow.functions.render import tuple_text
+from rillflow.functions.render import tuple_text, value_text
 from rillflow.operators import rolling as R
 from rillflow.operators.fold import rolling_fold
+from rillflow.sinks.fanout import fan_out
+from rillflow.sinks.files import write_csv, write_text
+from rillflow.sinks.partitions import write_partitions
 from rillflow.sources.tables import read_table
 
 PAIRS = "keyed_pairs"
@@ -185,6 +188,35 @@ def rolling_pair_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return running_summary(pairs_table(spark, tables_dir))
 
 
+def running_sums_fan_out(
+    pairs: DataFrame,
+    text_path: str,
+    csv_path: str,
+    make_receiver,
+    rows_path: str | None = None,
+) -> None:
+    """Compute running key sums once and deliver them to every sink: a text folder of
+    ``(k,running)`` lines and a CSV folder of ``k,running`` (both replacing earlier output),
+    ``k, running`` lines sent through a per-task receiver (``open``/``process``/``close``,
+    rows ``seq, line``), and optionally the rows themselves as Parquet at ``rows_path``."""
+    running = running_sum(pairs)
+
+    def to_text(df: DataFrame) -> None:
+        write_text(df, text_path, ["k", "running"], mode="overwrite")
+
+    def to_csv(df: DataFrame) -> None:
+        write_csv(df.select("k", "running"), csv_path, mode="overwrite")
+
+    def to_receiver(df: DataFrame) -> None:
+        line = F.concat_ws(", ", value_text(F.col("k")), value_text(F.col("running")))
+        write_partitions(df.select("seq", line.alias("line")), make_receiver)
+
+    sinks = [to_text, to_csv, to_receiver]
+    if rows_path:
+        sinks.append(lambda df: df.write.mode("overwrite").parquet(rows_path))
+    fan_out(running, sinks)
+
+
 def rolling_custom_fold(spark: SparkSession, tables_dir: str, reducer=None) -> DataFrame:
     """Fold each key's values so far with ``reducer`` (default: addition, as the running
     pair sum does). The reducer must be associative; see ``rolling_fold``."""

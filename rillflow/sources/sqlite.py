@@ -1,0 +1,103 @@
+"""A partitioned reader for SQLite database files, as a Python data source.
+
+The table is split into ``parts`` ranges of ``rowid``; each range is read by its own task
+over its own connection, so no task and not the driver holds the whole table. The file must
+be on storage every executor can reach.
+"""
+
+from __future__ import annotations
+
+import sqlite3
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+
+
+@dataclass
+class RowidRange(InputPartition):
+    lo: int
+    hi: int
+
+
+class _Reader(DataSourceReader):
+    def __init__(self, options, schema):
+        self.path = options["path"]
+        self.table = options["table"]
+        self.parts = int(options.get("parts", "4"))
+        self.columns = [f.name for f in schema.fields]
+
+    def partitions(self):
+        con = sqlite3.connect(self.path)
+        try:
+            lo, hi = con.execute(f"SELECT min(rowid), max(rowid) FROM {self.table}").fetchone()
+        finally:
+            con.close()
+        if lo is None:
+            return [RowidRange(0, -1)]
+        step = max(1, -(-(hi - lo + 1) // self.parts))
+        return [RowidRange(a, min(hi, a + step - 1)) for a in range(lo, hi + 1, step)]
+
+    def read(self, partition: RowidRange):
+        con = sqlite3.connect(self.path)
+        try:
+            cols = ", ".join(self.columns)
+            sql = f"SELECT {cols} FROM {self.table} WHERE rowid BETWEEN ? AND ?"
+            for row in con.execute(sql, (partition.lo, partition.hi)):
+                yield tuple(row)
+        finally:
+            con.close()
+
+
+class SqliteTableSource(DataSource):
+    """``spark.read.format("sqlite_table").schema(...).option("path", ...).option("table", ...)``"""
+
+    @classmethod
+    def name(cls):
+        return "sqlite_table"
+
+    def reader(self, schema):
+        return _Reader(self.options, schema)
+
+
+def read_sqlite_table(spark: SparkSession, path: str, table: str, schema: str, parts: int = 4) -> DataFrame:
+    spark.dataSource.register(SqliteTableSource)
+    return (
+        spark.read.format("sqlite_table").schema(schema)
+        .option("path", path).option("table", table).option("parts", str(parts)).load()
+    )
+
+
+class SqliteRowWriter:
+    """A per-task writer (``open``/``process``/``close``) that upserts rows into a SQLite
+    table keyed by its first column, so retried tasks and replayed batches leave no
+    duplicates. One connection per task; rows are sent in batches."""
+
+    def __init__(self, path: str, table: str, columns: list[str], batch: int = 1000):
+        self.path, self.table, self.columns, self.batch = path, table, columns, batch
+
+    def open(self, partition_id: int, epoch_id: int) -> bool:
+        self.con = sqlite3.connect(self.path, timeout=120)
+        self.pending = []
+        return True
+
+    def process(self, row) -> None:
+        self.pending.append(tuple(row[c] for c in self.columns))
+        if len(self.pending) >= self.batch:
+            self._flush()
+
+    def _flush(self) -> None:
+        if self.pending:
+            marks = ", ".join("?" for _ in self.columns)
+            with self.con:
+                self.con.executemany(
+                    f"INSERT OR REPLACE INTO {self.table} ({', '.join(self.columns)}) VALUES ({marks})", self.pending
+                )
+            self.pending = []
+
+    def close(self, error) -> None:
+        try:
+            if error is None:
+                self._flush()
+        finally:
+            self.con.close()

@@ -1,0 +1,147 @@
+"""Running aggregates on a stream: one output row per input row, across micro-batches and
+restarts.
+
+Spark's streaming ``groupBy().agg()`` emits once per key per micro-batch, and analytic
+windows are not allowed on streams. ``rolling_stream`` therefore keeps each key's summary
+in Spark's checkpointed state store with ``applyInPandasWithState`` and, per micro-batch,
+sorts the key's new rows by the order columns and computes the running values with
+vectorised NumPy (cumulative sums and ``minimum.accumulate``), seeded from the state.
+
+Across micro-batches arrival order rules, so rows of a key must arrive in order (as a
+sequence-ordered feed does). Within a micro-batch, a key's rows are handled by one task, so
+the micro-batch size (``maxFilesPerTrigger`` / ``maxBytesPerTrigger`` on the source) bounds
+the work a hot key puts on one task. State never expires: totals are forever, as in the
+batch form.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+_BIG = np.iinfo(np.int64).max
+
+
+@dataclass(frozen=True)
+class StreamAgg:
+    """``kind``: ``count_rows``, ``sum`` (64-bit, null until a value), ``min_by`` or
+    ``max_by`` (running extreme of ``column`` and the first order value holding it)."""
+
+    kind: str
+    name: str
+    column: str | None = None
+
+
+def _fields(agg: StreamAgg, value_type: T.DataType | None):
+    if agg.kind == "count_rows":
+        return [T.StructField(agg.name, T.LongType())]
+    if agg.kind == "sum":
+        return [T.StructField(agg.name, T.LongType())]
+    return [T.StructField(agg.name + "_value", value_type), T.StructField(agg.name + "_seq", T.LongType())]
+
+
+def _state_fields(agg: StreamAgg, i: int):
+    # Presence flags rather than nulls keep the state tuple typed and 64-bit exact.
+    if agg.kind == "count_rows":
+        return [T.StructField(f"n{i}", T.LongType())]
+    if agg.kind == "sum":
+        return [T.StructField(f"s{i}", T.LongType()), T.StructField(f"h{i}", T.BooleanType())]
+    return [
+        T.StructField(f"v{i}", T.LongType()),
+        T.StructField(f"q{i}", T.LongType()),
+        T.StructField(f"h{i}", T.BooleanType()),
+    ]
+
+
+def _initial(agg: StreamAgg) -> tuple:
+    if agg.kind == "count_rows":
+        return (0,)
+    if agg.kind == "sum":
+        return (0, False)
+    return (0, 0, False)
+
+
+def _step(agg: StreamAgg, pdf: pd.DataFrame, order0: str, st: tuple, out: dict) -> tuple:
+    """Running values of ``agg`` over the sorted rows ``pdf``; returns the new state."""
+    n = len(pdf)
+    if agg.kind == "count_rows":
+        run = st[0] + np.arange(1, n + 1, dtype=np.int64)
+        out[agg.name] = run
+        return (int(run[-1]),)
+    vals = pdf[agg.column]
+    present = vals.notna().to_numpy()
+    filled = vals.fillna(0).to_numpy().astype(np.int64)
+    if agg.kind == "sum":
+        sums = st[0] + np.cumsum(filled, dtype=np.int64)
+        seen = st[1] | np.logical_or.accumulate(present)
+        out[agg.name] = pd.array(np.where(seen, sums, 0), dtype="Int64")
+        out[agg.name][~seen] = pd.NA
+        return (int(sums[-1]), bool(seen[-1]))
+    sign = 1 if agg.kind == "min_by" else -1
+    # Track the minimum of sign * value; a missing value never improves it.
+    keyed = np.where(present, sign * filled, _BIG)
+    prev = sign * st[0] if st[2] else _BIG
+    best = np.minimum.accumulate(np.concatenate([[prev], keyed]))
+    improved = keyed < best[:-1]  # strictly better: the earlier row wins a tie
+    best = best[1:]
+    seqs = pdf[order0].to_numpy().astype(np.int64)
+    holder = pd.Series(np.where(improved, seqs, np.nan)).ffill()
+    if st[2]:
+        holder = holder.fillna(st[1])
+    has = best != _BIG
+    values = pd.array(np.where(has, sign * best, 0), dtype="Int64")
+    values[~has] = pd.NA
+    holders = pd.array(holder.fillna(0).to_numpy().astype(np.int64), dtype="Int64")
+    holders[~has] = pd.NA
+    out[agg.name + "_value"] = values
+    out[agg.name + "_seq"] = holders
+    if has[-1]:
+        return (int(sign * best[-1]), int(holders[-1]), True)
+    return st
+
+
+def rolling_stream(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    aggs: Sequence[StreamAgg],
+    passthrough: Sequence[str] = (),
+) -> DataFrame:
+    """Append-mode stream of ``keys, order, passthrough`` plus one column per aggregate
+    (``min_by``/``max_by`` give ``<name>_value`` and ``<name>_seq``)."""
+    keys, order, aggs, passthrough = list(keys), list(order), list(aggs), list(passthrough)
+    schema = df.schema
+    base = [schema[c] for c in keys + order + passthrough]
+    out_fields = list(base)
+    for a in aggs:
+        out_fields += _fields(a, schema[a.column].dataType if a.column else None)
+    out_schema = T.StructType(out_fields)
+    state_schema = T.StructType([f for i, a in enumerate(aggs) for f in _state_fields(a, i)])
+    widths = [len(_initial(a)) for a in aggs]
+
+    def update(key, pdfs: Iterator[pd.DataFrame], state):
+        pdf = pd.concat(list(pdfs), ignore_index=True)
+        if pdf.empty:
+            return
+        pdf = pdf.sort_values(order, kind="stable", ignore_index=True)
+        flat = state.get if state.exists else tuple(v for a in aggs for v in _initial(a))
+        parts, i = [], 0
+        for w in widths:
+            parts.append(tuple(flat[i : i + w]))
+            i += w
+        out = {c: pdf[c] for c in keys + order + passthrough}
+        new_state = []
+        for a, st in zip(aggs, parts):
+            new_state.extend(_step(a, pdf, order[0], st, out))
+        state.update(tuple(new_state))
+        yield pd.DataFrame(out)[[f.name for f in out_fields]]
+
+    return df.groupBy(*keys).applyInPandasWithState(
+        update, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
+    )
