@@ -67,42 +67,51 @@ def _initial(agg: StreamAgg) -> tuple:
     return (0, 0, False)
 
 
-def _step(agg: StreamAgg, pdf: pd.DataFrame, order0: str, st: tuple, out: dict) -> tuple:
-    """Running values of ``agg`` over the sorted rows ``pdf``; returns the new state."""
-    n = len(pdf)
+def _nullable(values: np.ndarray, missing: np.ndarray) -> pd.arrays.IntegerArray:
+    return pd.arrays.IntegerArray(values.astype(np.int64, copy=False), missing)
+
+
+def _column(pdf: pd.DataFrame, name: str, idx: np.ndarray):
+    """Sorted values of ``name`` as int64 and a presence mask (nullable ints arrive as
+    float64 with NaN)."""
+    raw = pdf[name].to_numpy()[idx]
+    if raw.dtype.kind == "f":
+        present = ~np.isnan(raw)
+        return np.where(present, raw, 0).astype(np.int64), present
+    if raw.dtype == object:
+        present = np.array([x is not None for x in raw], dtype=bool)
+        return np.array([x if x is not None else 0 for x in raw], dtype=np.int64), present
+    return raw.astype(np.int64, copy=False), np.ones(len(raw), dtype=bool)
+
+
+def _step(agg: StreamAgg, pdf: pd.DataFrame, idx: np.ndarray, seqs: np.ndarray, st: tuple, out: dict) -> tuple:
+    """Running values of ``agg`` over the rows of ``pdf`` in ``idx`` order; returns the new
+    state. Plain NumPy: this runs once per key and micro-batch."""
+    n = len(idx)
     if agg.kind == "count_rows":
         run = st[0] + np.arange(1, n + 1, dtype=np.int64)
         out[agg.name] = run
         return (int(run[-1]),)
-    vals = pdf[agg.column]
-    present = vals.notna().to_numpy()
-    filled = vals.fillna(0).to_numpy().astype(np.int64)
+    vals, present = _column(pdf, agg.column, idx)
     if agg.kind == "sum":
-        sums = st[0] + np.cumsum(filled, dtype=np.int64)
-        seen = st[1] | np.logical_or.accumulate(present)
-        out[agg.name] = pd.array(np.where(seen, sums, 0), dtype="Int64")
-        out[agg.name][~seen] = pd.NA
+        sums = st[0] + np.cumsum(vals * present, dtype=np.int64)
+        seen = np.logical_or.accumulate(present) | st[1]
+        out[agg.name] = _nullable(sums, ~seen)
         return (int(sums[-1]), bool(seen[-1]))
     sign = 1 if agg.kind == "min_by" else -1
     # Track the minimum of sign * value; a missing value never improves it.
-    keyed = np.where(present, sign * filled, _BIG)
-    prev = sign * st[0] if st[2] else _BIG
-    best = np.minimum.accumulate(np.concatenate([[prev], keyed]))
+    keyed = np.where(present, sign * vals, _BIG)
+    best = np.minimum.accumulate(np.concatenate(([sign * st[0] if st[2] else _BIG], keyed)))
     improved = keyed < best[:-1]  # strictly better: the earlier row wins a tie
     best = best[1:]
-    seqs = pdf[order0].to_numpy().astype(np.int64)
-    holder = pd.Series(np.where(improved, seqs, np.nan)).ffill()
-    if st[2]:
-        holder = holder.fillna(st[1])
-    has = best != _BIG
-    values = pd.array(np.where(has, sign * best, 0), dtype="Int64")
-    values[~has] = pd.NA
-    holders = pd.array(holder.fillna(0).to_numpy().astype(np.int64), dtype="Int64")
-    holders[~has] = pd.NA
-    out[agg.name + "_value"] = values
-    out[agg.name + "_seq"] = holders
-    if has[-1]:
-        return (int(sign * best[-1]), int(holders[-1]), True)
+    # index of the last improving row at or before each row; -1 before the first one
+    last = np.maximum.accumulate(np.where(improved, np.arange(n), -1))
+    holder = np.where(last >= 0, seqs[np.maximum(last, 0)], st[1] if st[2] else 0)
+    missing = best == _BIG
+    out[agg.name + "_value"] = _nullable(np.where(missing, 0, sign * best), missing)
+    out[agg.name + "_seq"] = _nullable(holder, missing)
+    if not missing[-1]:
+        return (int(sign * best[-1]), int(holder[-1]), True)
     return st
 
 
@@ -125,22 +134,26 @@ def rolling_stream(
     state_schema = T.StructType([f for i, a in enumerate(aggs) for f in _state_fields(a, i)])
     widths = [len(_initial(a)) for a in aggs]
 
+    names = [f.name for f in out_fields]
+
     def update(key, pdfs: Iterator[pd.DataFrame], state):
-        pdf = pd.concat(list(pdfs), ignore_index=True)
+        chunks = list(pdfs)
+        pdf = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
         if pdf.empty:
             return
-        pdf = pdf.sort_values(order, kind="stable", ignore_index=True)
+        if len(order) == 1:
+            idx = np.argsort(pdf[order[0]].to_numpy(), kind="stable")
+        else:
+            idx = np.lexsort([pdf[c].to_numpy() for c in reversed(order)])
+        seqs = pdf[order[0]].to_numpy()[idx]
         flat = state.get if state.exists else tuple(v for a in aggs for v in _initial(a))
-        parts, i = [], 0
-        for w in widths:
-            parts.append(tuple(flat[i : i + w]))
+        out = {c: pdf[c].to_numpy()[idx] for c in keys + order + passthrough}
+        new_state, i = [], 0
+        for a, w in zip(aggs, widths):
+            new_state.extend(_step(a, pdf, idx, seqs, tuple(flat[i : i + w]), out))
             i += w
-        out = {c: pdf[c] for c in keys + order + passthrough}
-        new_state = []
-        for a, st in zip(aggs, parts):
-            new_state.extend(_step(a, pdf, order[0], st, out))
         state.update(tuple(new_state))
-        yield pd.DataFrame(out)[[f.name for f in out_fields]]
+        yield pd.DataFrame({c: out[c] for c in names})
 
     return df.groupBy(*keys).applyInPandasWithState(
         update, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
