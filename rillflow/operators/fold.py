@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillflow.operators.rolling import DEFAULT_ROWS_PER_BUCKET, bucket_width
+from rillflow.operators.rolling import DEFAULT_ROWS_PER_BUCKET, bucket_of, bucket_width
 
 _INTEGRAL = ("tinyint", "smallint", "int", "bigint")
 
@@ -83,7 +83,7 @@ def rolling_fold(
     """
     if width is None:
         width = bucket_width(df, order, rows_per_bucket)
-    bucket = F.floor(F.col(order) / F.lit(width)).cast("bigint") if width else F.lit(0).cast("bigint")
+    bucket = bucket_of(order, width) if width else F.lit(0).cast("bigint")
     rows = df.select(order, key, value, bucket.alias("_bucket"))
     key_type = df.schema[key].dataType.simpleString()
     value_type = df.schema[value].dataType.simpleString()

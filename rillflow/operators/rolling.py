@@ -148,6 +148,12 @@ def bucket_width(df: DataFrame, order_column: str, rows_per_bucket: int) -> int
     return max(1, math.ceil((hi - lo + 1) / buckets))
 
 
+def bucket_of(order_column: str, width: int) -> Column:
+    """The range of ``order_column`` a row falls in: exact 64-bit integer division, which is
+    monotone in the order (truncation towards zero merges at most the ranges around 0)."""
+    return F.expr(f"CAST(`{order_column}` AS BIGINT) div {int(width)}")
+
+
 def rolling(
     df: DataFrame,
     keys: Sequence[str],
@@ -180,7 +186,7 @@ def rolling(
 
     base = df.select(
         "*",
-        F.floor(F.col(order[0]) / F.lit(width)).cast("bigint").alias(_BUCKET),
+        bucket_of(order[0], width).alias(_BUCKET),
         *[v.alias("_in_" + n) for n, v in inputs.items()],
     )
     # 1. running result inside each (key, bucket)
