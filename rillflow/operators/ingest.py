@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from rillflow.functions.parse import int_field, jvm_trim, number_field
 from rillflow.functions.text import split_single_space
+from rillflow.operators.parallel import spread
 
 _SPARK_TYPES = {
     "text": T.StringType(),
@@ -83,9 +84,11 @@ def parse_lines(df: DataFrame, schema: LineSchema, value: str = "value", keep: S
     """Add the typed fields of ``schema`` and a ``_reason`` column (null for valid lines).
 
     Three projections: split once, type each field, then name the first failing check from
-    the typed columns. A typed field is null exactly when its text does not parse.
+    the typed columns. A typed field is null exactly when its text does not parse. The
+    record leaves through a one-element ``inline`` so that a later filter on ``_reason`` is
+    not pushed below the projections, which would split and check every line twice.
     """
-    parts = df.select(*keep, value, split_single_space(F.col(value)).alias("_parts"))
+    parts = spread(df).select(*keep, value, split_single_space(F.col(value)).alias("_parts"))
     typed = []
     for i, f in enumerate(schema.fields):
         raw = F.get(F.col("_parts"), i)
@@ -99,7 +102,8 @@ def parse_lines(df: DataFrame, schema: LineSchema, value: str = "value", keep: S
     for f in schema.fields:
         if f.reason is not None:
             reason = reason.when(F.col(f.name).isNull(), F.lit(f.reason))
-    return fields.select(*keep, value, *[f.name for f in schema.fields], reason.alias("_reason"))
+    record = F.struct(*[F.col(f.name) for f in schema.fields], reason.alias("_reason"))
+    return fields.select(*keep, value, F.inline(F.array(record)))
 
 
 def ingest_lines(
