@@ -48,6 +48,8 @@ def _root_pattern(root: str) -> str:
 
 
 def _relative(file_uri, root: str):
-    """The part of a file URI after the folder ``root`` (which may lack the URI scheme)."""
+    """The part of a file URI after the folder ``root`` (which may lack the URI scheme),
+    percent-decoded. A literal ``+`` is kept: URL decoding alone would make it a space."""
+    path = F.url_decode(F.regexp_replace(file_uri, r"\+", "%2B"))
     pattern = r"^.*?" + _root_pattern(root) + r"/"
-    return F.regexp_replace(file_uri, pattern, "")
+    return F.regexp_replace(path, pattern, "")
