@@ -2,7 +2,7 @@
 
 Words compare as exact text: case, punctuation and Unicode normal form are kept. Two
 tokenising rules exist (see ``rillflow.functions.text``); counts use the single-space rule
-and time windows the whitespace-runs rule, as the original jobs did.
+and time windows the whitespace-runs rule.
 """
 
 from __future__ import annotations

@@ -36,7 +36,7 @@ def test_scan_reads_only_needed_columns(spark, sf):
 def test_word_count_job_writes_one_file(spark, scratch):
     os.makedirs(f"{scratch}/in")
     with open(f"{scratch}/in/a.txt", "w") as fh:
-        fh.write("flink is good flink is nice flink flink flink\n")
+        fh.write("spark is good spark is nice spark spark spark\n")
     with open(f"{scratch}/in/b.txt", "w") as fh:
         fh.write("is\n")
     for _ in range(2):  # a second run replaces the first output
@@ -44,7 +44,7 @@ def test_word_count_job_writes_one_file(spark, scratch):
     files = [f for f in os.listdir(f"{scratch}/out") if f.startswith("part-")]
     assert len(files) == 1
     lines = sorted(open(os.path.join(scratch, "out", files[0])).read().splitlines())
-    assert lines == ["(flink,5)", "(good,1)", "(is,3)", "(nice,1)"]
+    assert lines == ["(spark,5)", "(good,1)", "(is,3)", "(nice,1)"]
 
 
 def test_routes_written_to_their_own_folders(spark, scratch):

@@ -25,7 +25,7 @@ def test_rolling_sum_stream_emits_every_row_across_restarts(spark, scratch):
     assert got == {1: 66, 2: 65, 3: 132, 4: 188, 5: 854, 6: 98, 7: 108, 8: 109}
 
 
-def test_summary_stream_matches_reference_rows(spark, scratch):
+def test_summary_stream_matches_expected_rows(spark, scratch):
     inbox, out, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
     rows = F3 + [(8, 100, None, "n"), (9, 300, None, "m"), (10, 100, 10, "t")]
     schema = spark.createDataFrame([], SCHEMA).schema

@@ -34,9 +34,9 @@ def test_null_line_gives_no_tokens(spark):
 
 
 def test_word_count_of_the_sample_sentence(spark):
-    df = spark.createDataFrame([("flink is good flink is nice flink flink flink",)], "value string")
+    df = spark.createDataFrame([("spark is good spark is nice spark spark spark",)], "value string")
     got = {r.word: r.cnt for r in word_counts(df).collect()}
-    assert got == {"flink": 5, "is": 2, "good": 1, "nice": 1}
+    assert got == {"spark": 5, "is": 2, "good": 1, "nice": 1}
     assert long_word_counts(df).count() == 0
 
 
