@@ -2,16 +2,23 @@
 restarts.
 
 Spark's streaming ``groupBy().agg()`` emits once per key per micro-batch, and analytic
-windows are not allowed on streams. ``rolling_stream`` therefore keeps each key's summary
-in Spark's checkpointed state store with ``applyInPandasWithState`` and, per micro-batch,
-sorts the key's new rows by the order columns and computes the running values with
-vectorised NumPy (cumulative sums and ``minimum.accumulate``), seeded from the state.
+windows are not allowed on streams. ``rolling_stream`` therefore keeps every key's summary
+(count, sum, running extremes and the rows holding them) in Spark's checkpointed state store
+through ``applyInPandasWithState``.
+
+Spark's Python state operator has a fixed cost per group and micro-batch (milliseconds),
+so grouping by the key itself would make many small keys expensive. Keys are therefore
+hashed into ``key_buckets`` groups; a bucket's state holds the summaries of its keys as
+parallel arrays. Per micro-batch, a bucket's new rows are sorted by key and order and the
+running values of all its keys are computed at once with segmented NumPy operations
+(cumulative sums, grouped ``cummin``), seeded from the stored summaries.
 
 Across micro-batches arrival order rules, so rows of a key must arrive in order (as a
-sequence-ordered feed does). Within a micro-batch, a key's rows are handled by one task, so
-the micro-batch size (``maxFilesPerTrigger`` / ``maxBytesPerTrigger`` on the source) bounds
-the work a hot key puts on one task. State never expires: totals are forever, as in the
-batch form.
+sequence-ordered feed does). A key's rows of one micro-batch are handled by one task, so the
+micro-batch size (``maxFilesPerTrigger`` / ``maxBytesPerTrigger`` on the source) bounds the
+work a hot key puts on one task. ``key_buckets`` must stay the same across restarts of a
+checkpoint; raise it when the number of keys grows large, so that each bucket's state stays
+small. State never expires: totals are forever, as in the batch form.
 """
 
 from __future__ import annotations
@@ -22,9 +29,11 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+DEFAULT_KEY_BUCKETS = 1024
 _BIG = np.iinfo(np.int64).max
 
 
@@ -38,81 +47,75 @@ class StreamAgg:
     column: str | None = None
 
 
-def _fields(agg: StreamAgg, value_type: T.DataType | None):
-    if agg.kind == "count_rows":
-        return [T.StructField(agg.name, T.LongType())]
-    if agg.kind == "sum":
+def _out_fields(agg: StreamAgg, value_type: T.DataType | None):
+    if agg.kind in ("count_rows", "sum"):
         return [T.StructField(agg.name, T.LongType())]
     return [T.StructField(agg.name + "_value", value_type), T.StructField(agg.name + "_seq", T.LongType())]
 
 
-def _state_fields(agg: StreamAgg, i: int):
-    # Presence flags rather than nulls keep the state tuple typed and 64-bit exact.
+def _state_names(agg: StreamAgg, i: int) -> list[tuple[str, T.DataType]]:
+    # Presence flags rather than nulls keep every state array typed and 64-bit exact.
     if agg.kind == "count_rows":
-        return [T.StructField(f"n{i}", T.LongType())]
+        return [(f"n{i}", T.LongType())]
     if agg.kind == "sum":
-        return [T.StructField(f"s{i}", T.LongType()), T.StructField(f"h{i}", T.BooleanType())]
-    return [
-        T.StructField(f"v{i}", T.LongType()),
-        T.StructField(f"q{i}", T.LongType()),
-        T.StructField(f"h{i}", T.BooleanType()),
-    ]
+        return [(f"s{i}", T.LongType()), (f"h{i}", T.BooleanType())]
+    return [(f"v{i}", T.LongType()), (f"q{i}", T.LongType()), (f"h{i}", T.BooleanType())]
 
 
-def _initial(agg: StreamAgg) -> tuple:
-    if agg.kind == "count_rows":
-        return (0,)
-    if agg.kind == "sum":
-        return (0, False)
-    return (0, 0, False)
+def _int_column(pdf: pd.DataFrame, name: str):
+    """Values of ``name`` as int64 with a presence mask (nullable ints arrive as float64)."""
+    raw = pdf[name].to_numpy()
+    if raw.dtype.kind == "f":
+        present = ~np.isnan(raw)
+        return np.where(present, raw, 0).astype(np.int64), present
+    if raw.dtype == object:
+        present = np.array([x is not None and x is not pd.NA for x in raw], dtype=bool)
+        return np.array([x if p else 0 for x, p in zip(raw, present)], dtype=np.int64), present
+    return raw.astype(np.int64, copy=False), np.ones(len(raw), dtype=bool)
 
 
 def _nullable(values: np.ndarray, missing: np.ndarray) -> pd.arrays.IntegerArray:
     return pd.arrays.IntegerArray(values.astype(np.int64, copy=False), missing)
 
 
-def _column(pdf: pd.DataFrame, name: str, idx: np.ndarray):
-    """Sorted values of ``name`` as int64 and a presence mask (nullable ints arrive as
-    float64 with NaN)."""
-    raw = pdf[name].to_numpy()[idx]
-    if raw.dtype.kind == "f":
-        present = ~np.isnan(raw)
-        return np.where(present, raw, 0).astype(np.int64), present
-    if raw.dtype == object:
-        present = np.array([x is not None for x in raw], dtype=bool)
-        return np.array([x if x is not None else 0 for x in raw], dtype=np.int64), present
-    return raw.astype(np.int64, copy=False), np.ones(len(raw), dtype=bool)
+def _segmented_cumsum(x: np.ndarray, first: np.ndarray, gid: np.ndarray) -> np.ndarray:
+    """Cumulative sum restarting at each group's first row (groups are contiguous)."""
+    cs = np.cumsum(x, dtype=np.int64)
+    return cs - (cs[first] - x[first])[gid]
 
 
-def _step(agg: StreamAgg, pdf: pd.DataFrame, idx: np.ndarray, seqs: np.ndarray, st: tuple, out: dict) -> tuple:
-    """Running values of ``agg`` over the rows of ``pdf`` in ``idx`` order; returns the new
-    state. Plain NumPy: this runs once per key and micro-batch."""
-    n = len(idx)
+def _step(agg, i, pdf, gid, first, seqs, prev, out, new):
+    """Running values of one aggregate for all rows; the last row of each group gives the
+    group's new summary (``new``). ``prev`` holds the stored summaries per group."""
+    n = len(pdf)
+    last = np.r_[first[1:] - 1, n - 1]
     if agg.kind == "count_rows":
-        run = st[0] + np.arange(1, n + 1, dtype=np.int64)
+        run = prev[f"n{i}"][gid] + (np.arange(n) - first[gid]) + 1
         out[agg.name] = run
-        return (int(run[-1]),)
-    vals, present = _column(pdf, agg.column, idx)
+        new[f"n{i}"] = run[last]
+        return
+    vals, present = _int_column(pdf, agg.column)
     if agg.kind == "sum":
-        sums = st[0] + np.cumsum(vals * present, dtype=np.int64)
-        seen = np.logical_or.accumulate(present) | st[1]
+        sums = prev[f"s{i}"][gid] + _segmented_cumsum(vals * present, first, gid)
+        seen = prev[f"h{i}"][gid] | (_segmented_cumsum(present.astype(np.int64), first, gid) > 0)
         out[agg.name] = _nullable(sums, ~seen)
-        return (int(sums[-1]), bool(seen[-1]))
+        new[f"s{i}"], new[f"h{i}"] = sums[last], seen[last]
+        return
     sign = 1 if agg.kind == "min_by" else -1
     # Track the minimum of sign * value; a missing value never improves it.
     keyed = np.where(present, sign * vals, _BIG)
-    best = np.minimum.accumulate(np.concatenate(([sign * st[0] if st[2] else _BIG], keyed)))
-    improved = keyed < best[:-1]  # strictly better: the earlier row wins a tie
-    best = best[1:]
-    # index of the last improving row at or before each row; -1 before the first one
-    last = np.maximum.accumulate(np.where(improved, np.arange(n), -1))
-    holder = np.where(last >= 0, seqs[np.maximum(last, 0)], st[1] if st[2] else 0)
+    seed = np.where(prev[f"h{i}"], sign * prev[f"v{i}"], _BIG)[gid]
+    best = np.minimum(pd.Series(keyed).groupby(gid).cummin().to_numpy(), seed)
+    before = np.where(np.arange(n) == first[gid], seed, np.r_[_BIG, best[:-1]])
+    improved = keyed < before  # strictly better: the earlier row wins a tie
+    marks = pd.Series(np.where(improved, np.arange(n), -1)).groupby(gid).cummax().to_numpy()
+    holder = np.where(marks >= 0, seqs[np.maximum(marks, 0)], prev[f"q{i}"][gid])
     missing = best == _BIG
     out[agg.name + "_value"] = _nullable(np.where(missing, 0, sign * best), missing)
-    out[agg.name + "_seq"] = _nullable(holder, missing)
-    if not missing[-1]:
-        return (int(sign * best[-1]), int(holder[-1]), True)
-    return st
+    out[agg.name + "_seq"] = _nullable(np.where(missing, 0, holder), missing)
+    new[f"v{i}"] = np.where(missing, 0, sign * best)[last]
+    new[f"q{i}"] = np.where(missing, 0, holder)[last]
+    new[f"h{i}"] = ~missing[last]
 
 
 def rolling_stream(
@@ -121,40 +124,67 @@ def rolling_stream(
     order: Sequence[str],
     aggs: Sequence[StreamAgg],
     passthrough: Sequence[str] = (),
+    key_buckets: int = DEFAULT_KEY_BUCKETS,
 ) -> DataFrame:
     """Append-mode stream of ``keys, order, passthrough`` plus one column per aggregate
     (``min_by``/``max_by`` give ``<name>_value`` and ``<name>_seq``)."""
     keys, order, aggs, passthrough = list(keys), list(order), list(aggs), list(passthrough)
     schema = df.schema
-    base = [schema[c] for c in keys + order + passthrough]
-    out_fields = list(base)
+    out_fields = [schema[c] for c in keys + order + passthrough]
     for a in aggs:
-        out_fields += _fields(a, schema[a.column].dataType if a.column else None)
-    out_schema = T.StructType(out_fields)
-    state_schema = T.StructType([f for i, a in enumerate(aggs) for f in _state_fields(a, i)])
-    widths = [len(_initial(a)) for a in aggs]
-
+        out_fields += _out_fields(a, schema[a.column].dataType if a.column else None)
     names = [f.name for f in out_fields]
+    summary = [nt for i, a in enumerate(aggs) for nt in _state_names(a, i)]
+    state_schema = T.StructType(
+        [T.StructField(f"key_{k}", T.ArrayType(schema[k].dataType)) for k in keys]
+        + [T.StructField(name, T.ArrayType(t)) for name, t in summary]
+    )
+    defaults = {name: (False if isinstance(t, T.BooleanType) else 0) for name, t in summary}
 
-    def update(key, pdfs: Iterator[pd.DataFrame], state):
+    def update(bucket, pdfs: Iterator[pd.DataFrame], state):
         chunks = list(pdfs)
         pdf = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
         if pdf.empty:
             return
-        if len(order) == 1:
-            idx = np.argsort(pdf[order[0]].to_numpy(), kind="stable")
-        else:
-            idx = np.lexsort([pdf[c].to_numpy() for c in reversed(order)])
-        seqs = pdf[order[0]].to_numpy()[idx]
-        flat = state.get if state.exists else tuple(v for a in aggs for v in _initial(a))
-        out = {c: pdf[c].to_numpy()[idx] for c in keys + order + passthrough}
-        new_state, i = [], 0
-        for a, w in zip(aggs, widths):
-            new_state.extend(_step(a, pdf, idx, seqs, tuple(flat[i : i + w]), out))
-            i += w
-        state.update(tuple(new_state))
+        pdf = pdf.sort_values(keys + order, kind="stable", ignore_index=True)
+        gid = pdf.groupby(keys, sort=False, dropna=False).ngroup().to_numpy()
+        first = np.flatnonzero(np.r_[True, gid[1:] != gid[:-1]])
+        group_keys = pdf.loc[first, keys].reset_index(drop=True)
+
+        stored = group_keys.iloc[0:0].copy()  # same key dtypes as the batch
+        if state.exists:
+            values = state.get
+            stored = pd.DataFrame(
+                {k: pd.Series(list(values[j])).astype(group_keys[k].dtype) for j, k in enumerate(keys)}
+            )
+            for j, (name, t) in enumerate(summary):
+                # nullable dtypes: the left merge below must not widen int64 to float64
+                kind = "boolean" if isinstance(t, T.BooleanType) else "Int64"
+                stored[name] = pd.array(list(values[len(keys) + j]), dtype=kind)
+        prev_frame = group_keys.merge(stored, on=keys, how="left") if len(stored) else group_keys.copy()
+        prev = {}
+        for name, t in summary:
+            dtype = bool if isinstance(t, T.BooleanType) else np.int64
+            if name in prev_frame:
+                prev[name] = prev_frame[name].fillna(defaults[name]).to_numpy(dtype=dtype)
+            else:
+                prev[name] = np.full(len(group_keys), defaults[name], dtype=dtype)
+
+        seqs = pdf[order[0]].to_numpy().astype(np.int64)
+        out = {c: pdf[c].to_numpy() for c in keys + order + passthrough}
+        new = {}
+        for i, a in enumerate(aggs):
+            _step(a, i, pdf, gid, first, seqs, prev, out, new)
+        touched = group_keys.assign(**new)
+        merged = pd.concat([stored, touched], ignore_index=True).drop_duplicates(keys, keep="last")
+        # plain Python values: NumPy scalars inside object columns would be stored as null
+        state.update(tuple(
+            [merged[k].astype(group_keys[k].dtype).tolist() for k in keys]
+            + [merged[name].astype(bool if isinstance(t, T.BooleanType) else np.int64).tolist() for name, t in summary]
+        ))
         yield pd.DataFrame({c: out[c] for c in names})
 
-    return df.groupBy(*keys).applyInPandasWithState(
-        update, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
+    bucketed = df.withColumn("_key_bucket", F.pmod(F.xxhash64(*keys), F.lit(key_buckets)))
+    return bucketed.groupBy("_key_bucket").applyInPandasWithState(
+        update, T.StructType(out_fields), state_schema, "append", GroupStateTimeout.NoTimeout
     )
