@@ -184,7 +184,8 @@ def rolling_stream(
         ))
         yield pd.DataFrame({c: out[c] for c in names})
 
-    bucketed = df.withColumn("_key_bucket", F.pmod(F.xxhash64(*keys), F.lit(key_buckets)))
+    needed = list(dict.fromkeys(keys + order + passthrough + [a.column for a in aggs if a.column]))
+    bucketed = df.select(*needed, F.pmod(F.xxhash64(*keys), F.lit(key_buckets)).alias("_key_bucket"))
     return bucketed.groupBy("_key_bucket").applyInPandasWithState(
         update, T.StructType(out_fields), state_schema, "append", GroupStateTimeout.NoTimeout
     )
