@@ -68,16 +68,29 @@ def read_sqlite_table(spark: SparkSession, path: str, table: str, schema: str, p
     )
 
 
+def create_table(path: str, ddl: str) -> None:
+    """Create a table in a SQLite file set to write-ahead logging, which lets the task
+    connections of a per-partition writer take turns quickly. The mode is kept in the file."""
+    con = sqlite3.connect(path)
+    try:
+        con.execute("PRAGMA journal_mode=WAL")
+        con.execute(ddl)
+        con.commit()
+    finally:
+        con.close()
+
+
 class SqliteRowWriter:
     """A per-task writer (``open``/``process``/``close``) that upserts rows into a SQLite
     table keyed by its first column, so retried tasks and replayed batches leave no
     duplicates. One connection per task; rows are sent in batches."""
 
-    def __init__(self, path: str, table: str, columns: list[str], batch: int = 1000):
+    def __init__(self, path: str, table: str, columns: list[str], batch: int = 10000):
         self.path, self.table, self.columns, self.batch = path, table, columns, batch
 
     def open(self, partition_id: int, epoch_id: int) -> bool:
         self.con = sqlite3.connect(self.path, timeout=120)
+        self.con.execute("PRAGMA synchronous=NORMAL")
         self.pending = []
         return True
 
