@@ -34,7 +34,10 @@ def test_text_folder_line_numbers_survive_block_splits(spark, scratch):
             fh.write(data)
     spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
     try:
-        got = sorted(map(tuple, read_text_folder(spark, f"{scratch}/in").collect()))
+        df = read_text_folder(spark, f"{scratch}/in")
+        # the lines are not shuffled: only the per-split table is, and it is broadcast
+        assert "BroadcastHashJoin" in df._jdf.queryExecution().executedPlan().toString()
+        got = sorted(map(tuple, df.collect()))
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     want = sorted(
