@@ -24,6 +24,17 @@ def select_route(df: DataFrame, name: str, column: str = "routes") -> DataFrame:
     return df.filter(F.array_contains(column, name)).drop(column)
 
 
+def merge_routes(df: DataFrame, names: list[str], column: str = "routes", route: str = "route") -> DataFrame:
+    """The union of ``select_route(df, name)`` for every name, in one pass: each row appears
+    once per selected route it carries, with that route's name in ``route``.
+
+    A union of per-route selections would read and compute ``df`` once per route; exploding
+    the matching tags gives the same rows from a single scan."""
+    wanted = F.array(*[F.lit(n) for n in names])
+    chosen = F.filter(column, lambda t: F.array_contains(wanted, t))
+    return df.select(*[c for c in df.columns if c != column], F.explode(chosen).alias(route))
+
+
 def union_all(*dfs: DataFrame, allow_missing: bool = False) -> DataFrame:
     """Merge tables or streams by column name, keeping duplicates."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=allow_missing), dfs)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rillflow.functions.render import double_text
 from rillflow.operators.ingest import READING_LINE, ingest_lines
-from rillflow.operators.routing import co_map, select_route, tag_routes, union_all
+from rillflow.operators.routing import co_map, merge_routes, select_route, tag_routes
 from rillflow.sources.tables import read_table
 
 READINGS = "reading_lines"
@@ -59,13 +59,28 @@ def notices(readings: DataFrame) -> DataFrame:
 
 def two_shapes(readings: DataFrame) -> DataFrame:
     """Normal readings as (uid, uname) and abnormal ones as (uid, uname, temp), merged with a
-    ``side`` column; ``temp`` is null on the normal side."""
+    ``side`` column; ``temp`` is null on the normal side.
+
+    One pass: the routes are merged with ``merge_routes`` and each side's shape is a
+    projection on the route, the same rows as ``co_map`` over the two route selections."""
+    merged = merge_routes(route_readings(readings), [NORMAL, ABNORMAL])
+    is_normal_side = F.col("route") == NORMAL
+    return merged.select(
+        "seq",
+        F.when(is_normal_side, F.lit("normal")).otherwise(F.lit("abnormal")).alias("side"),
+        "uid",
+        "uname",
+        F.when(~is_normal_side, F.col("temp")).alias("temp"),
+    )
+
+
+def two_shapes_by_union(readings: DataFrame) -> DataFrame:
+    """``two_shapes`` as a merge of two separately projected route selections (reads the
+    input once per route; kept for inputs that are already split)."""
     routed = route_readings(readings)
-    normal = select_route(routed, NORMAL)
-    abnormal = select_route(routed, ABNORMAL)
     merged = co_map(
-        normal, lambda d: d.select("seq", F.lit("normal").alias("side"), "uid", "uname"),
-        abnormal, lambda d: d.select("seq", F.lit("abnormal").alias("side"), "uid", "uname", "temp"),
+        select_route(routed, NORMAL), lambda d: d.select("seq", F.lit("normal").alias("side"), "uid", "uname"),
+        select_route(routed, ABNORMAL), lambda d: d.select("seq", F.lit("abnormal").alias("side"), "uid", "uname", "temp"),
     )
     return merged.select("seq", "side", "uid", "uname", "temp")
 
@@ -147,8 +162,9 @@ def reading_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def screened_readings_union(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The normal and abnormal routes merged back, in one pass over the readings."""
     routed = route_readings(_valid(spark, tables_dir))
-    return union_all(select_route(routed, NORMAL), select_route(routed, ABNORMAL)).select(*READING_COLUMNS)
+    return merge_routes(routed, [NORMAL, ABNORMAL]).select(*READING_COLUMNS)
 
 
 def abnormal_readings(spark: SparkSession, tables_dir: str) -> DataFrame:

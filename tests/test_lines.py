@@ -111,3 +111,23 @@ def test_report_rejects_reasons(spark):
     good, bad = reports.typed_reports(lines, on_error="reject")
     assert {r.seq: r.reason for r in bad.collect()} == {0: "adds", 1: "fields", 2: "possibles", 4: "null", 5: "adds"}
     assert [(r.dt, r.province, r.adds, r.possibles) for r in good.collect()] == [("a", "b", 1, 2)]
+
+
+def test_route_merge_equals_union_of_selections(spark):
+    from rillflow.operators.routing import merge_routes, select_route, tag_routes, union_all
+
+    df = spark.createDataFrame([(i, float(v)) for i, v in enumerate([1, 5, 9, 5, 12])], "seq long, x double")
+    routed = tag_routes(df, {"low": F.col("x") < 6, "odd": F.col("x") % 2 == 1, "big": F.col("x") > 10})
+    names = ["low", "odd"]
+    merged = sorted(map(tuple, merge_routes(routed, names).select("seq", "x").collect()))
+    unioned = sorted(map(tuple, union_all(*[select_route(routed, n) for n in names]).select("seq", "x").collect()))
+    assert merged == unioned and len(merged) == 7
+
+
+def test_two_shapes_single_pass_equals_union(spark):
+    lines = from_rows(spark, ["1 ann 36.0 1000 north", "4 di 38 1003 south", "5 ed NaN 1 e", "6 fa 37.8 2 w"], "value string")
+    good = ingest_lines(lines, READING_LINE)
+    def rows(df):
+        return sorted((tuple("NaN" if isinstance(x, float) and x != x else x for x in r) for r in df.collect()), key=str)
+
+    assert rows(temperature.two_shapes(good)) == rows(temperature.two_shapes_by_union(good))
