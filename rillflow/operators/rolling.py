@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 DEFAULT_ROWS_PER_BUCKET = 4_000_000
 
 _BUCKET = "_bucket"
+_GROUP = "_group"
 
 
 @dataclass(frozen=True)
@@ -184,34 +185,38 @@ def rolling(
         )
         return out
 
+    # One never-null grouping column: a struct of the keys compares null fields as equal, so
+    # the join below can use plain equality on the very column the rows were shuffled by.
     base = df.select(
         "*",
+        F.struct(*[F.col(k) for k in keys]).alias(_GROUP),
         bucket_of(order[0], width).alias(_BUCKET),
         *[v.alias("_in_" + n) for n, v in inputs.items()],
     )
     # 1. running result inside each (key, bucket)
-    w_local = Window.partitionBy(*keys, _BUCKET).orderBy(*order).rowsBetween(*frame)
+    w_local = Window.partitionBy(_GROUP, _BUCKET).orderBy(*order).rowsBetween(*frame)
     local = base.select(
         *df.columns,
+        _GROUP,
         _BUCKET,
         *[_fold(a, F.col("_in_" + a.name)).over(w_local).alias("_local_" + a.name) for a in aggs],
     )
     # 2. one summary row per (key, bucket)
-    summaries = base.groupBy(*keys, _BUCKET).agg(
+    summaries = base.groupBy(_GROUP, _BUCKET).agg(
         *[_fold(a, F.col("_in_" + a.name)).alias("_sum_" + a.name) for a in aggs]
     )
     # 3. the summary of all earlier buckets of the same key
-    w_prev = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    w_prev = Window.partitionBy(_GROUP).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     earlier = summaries.select(
-        *[F.col(k).alias("_ek_" + k) for k in keys],
-        F.col(_BUCKET).alias("_eb"),
+        _GROUP,
+        _BUCKET,
         *[_fold(a, F.col("_sum_" + a.name)).over(w_prev).alias("_prev_" + a.name) for a in aggs],
     )
-    # 4. add the earlier buckets' summary to each row's local result
-    cond = [local[k].eqNullSafe(earlier["_ek_" + k]) for k in keys] + [local[_BUCKET] == earlier["_eb"]]
-    joined = local.join(earlier, cond, "left")
+    # 4. add the earlier buckets' summary to each row's local result; the rows keep the
+    #    partitioning of step 1, so only the summaries are shuffled for this join
+    joined = local.join(earlier, [_GROUP, _BUCKET], "left")
     return joined.select(
-        *[local[c] for c in df.columns],
+        *df.columns,
         *[
             _finish(a, _combine(a, F.col("_prev_" + a.name), F.col("_local_" + a.name)), order).alias(a.name)
             for a in aggs

@@ -102,3 +102,30 @@ def test_last_running_equals_grouped_total(spark):
     last = pairs.running_sum(df, rows_per_bucket=64).groupBy("k").agg(F.max_by("running", "seq").alias("t"))
     totals = pairs.key_totals(df)
     assert sorted(map(tuple, last.collect())) == sorted(map(tuple, totals.collect()))
+
+
+def test_null_keys_span_buckets(spark):
+    rows = [(i, None if i % 3 == 0 else i % 2, i - 50, "t") for i in range(300)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = {r.seq: r.running for r in pairs.running_sum(df, rows_per_bucket=20).collect()}
+    acc, want = {}, {}
+    for seq, k, v, _ in rows:
+        acc[k] = acc.get(k, 0) + v
+        want[seq] = acc[k]
+    assert got == want
+
+
+def test_rows_are_shuffled_once_when_split(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        df = spark.createDataFrame(_random_pairs(), SCHEMA)
+        plan = pairs.running_sum(df, rows_per_bucket=100)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    join = plan[plan.index("SortMergeJoin"):]
+    # the rows' branch reaches the join straight from the window: no second exchange
+    assert "Window" in join[: join.index("Exchange")]
+    # one exchange of the rows, three of the small summaries
+    assert plan.count("Exchange hashpartitioning(_group") == 4
