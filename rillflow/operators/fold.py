@@ -28,6 +28,11 @@ from pyspark.sql import functions as F
 from rillflow.operators.rolling import DEFAULT_ROWS_PER_BUCKET, bucket_of, bucket_width
 
 _INTEGRAL = ("tinyint", "smallint", "int", "bigint")
+_NULL_KEY = ("null key",)  # stands for a null key in group comparisons (NaN != NaN)
+
+
+def _canon(x):
+    return _NULL_KEY if x is None or (isinstance(x, float) and x != x) else x
 
 
 def _values(s: pd.Series, integral: bool):
@@ -47,7 +52,7 @@ def _walk(batches: Iterator[pd.DataFrame], key: str, value: str, integral: bool,
     for pdf in batches:
         if pdf.empty:
             continue
-        keys = pdf[key].tolist()
+        keys = [_canon(k) for k in pdf[key].tolist()]
         buckets = pdf["_bucket"].tolist()
         vals, nulls = _values(pdf[value], integral)
         starts = pdf["_start"].tolist() if seeded else None
@@ -84,7 +89,9 @@ def rolling_fold(
     if width is None:
         width = bucket_width(df, order, rows_per_bucket)
     bucket = bucket_of(order, width) if width else F.lit(0).cast("bigint")
-    rows = df.select(order, key, value, bucket.alias("_bucket"))
+    # A struct of the key is never null and compares null keys as equal, so it can be both
+    # the shuffle key and the join key.
+    rows = df.select(order, key, value, F.struct(F.col(key)).alias("_group"), bucket.alias("_bucket"))
     key_type = df.schema[key].dataType.simpleString()
     value_type = df.schema[value].dataType.simpleString()
     integral = value_type in _INTEGRAL
@@ -95,25 +102,30 @@ def rolling_fold(
             yield pd.DataFrame({order: pdf[order], key: pdf[key], value: pdf[value],
                                 result_name: pd.Series(folded, index=pdf.index, dtype=object)})
 
-    def sorted_groups(frame: DataFrame) -> DataFrame:
-        return frame.repartition(key, "_bucket").sortWithinPartitions(key, "_bucket", order)
+    # The rows are shuffled once by (key, bucket); both passes below read that same exchange.
+    grouped = rows.repartition("_group", "_bucket")
+
+    def in_order(frame: DataFrame) -> DataFrame:
+        return frame.sortWithinPartitions("_group", "_bucket", order)
 
     if not width:
-        return sorted_groups(rows).mapInPandas(lambda it: final(it, False), out_schema)
+        return in_order(grouped).mapInPandas(lambda it: final(it, False), out_schema)
 
     # 1. one total per (key, bucket): the fold at each group's last row
     def totals(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last = {}
+        last, names = {}, {}
         for pdf, folded in _walk(batches, key, value, integral, reducer, False):
             for k, b, f in zip(pdf[key].tolist(), pdf["_bucket"].tolist(), folded):
-                last[(k, b)] = f  # sorted input: the last write per group is its total
+                group = (_canon(k), b)
+                last[group] = f  # sorted input: the last write per group is its total
+                names[group] = None if _canon(k) is _NULL_KEY else k
         yield pd.DataFrame({
-            key: [k for k, _ in last], "_bucket": [b for _, b in last],
+            key: [names[g] for g in last], "_bucket": [b for _, b in last],
             "_total": [0 if f is None else f for f in last.values()],
             "_has_total": [f is not None for f in last.values()],
         })
 
-    bucket_totals = sorted_groups(rows).mapInPandas(
+    bucket_totals = in_order(grouped).mapInPandas(
         totals, f"{key} {key_type}, _bucket bigint, _total {result_type}, _has_total boolean"
     )
 
@@ -125,8 +137,8 @@ def rolling_fold(
             ts, hs = pdf["_total"].tolist(), pdf["_has_total"].tolist()
             starts, has = [], []
             for k, t, h in zip(ks, ts, hs):
-                if k != current:
-                    current, acc = k, None
+                if _canon(k) != current:
+                    current, acc = _canon(k), None
                 starts.append(0 if acc is None else acc)
                 has.append(acc is not None)
                 if h:
@@ -138,6 +150,8 @@ def rolling_fold(
         .mapInPandas(earlier, f"{key} {key_type}, _bucket bigint, _start {result_type}, _has_start boolean")
     )
 
-    # 3. fold each bucket again from its start value
-    seeded_rows = rows.join(starts, [key, "_bucket"], "left")
-    return sorted_groups(seeded_rows).mapInPandas(lambda it: final(it, True), out_schema)
+    # 3. fold each bucket again from its start value; the join keeps the rows' partitioning
+    #    (a sort-merge join shuffles only the starts, a broadcast join nothing)
+    starts = starts.select(F.struct(F.col(key)).alias("_group"), "_bucket", "_start", "_has_start")
+    seeded = grouped.join(starts, ["_group", "_bucket"], "left")
+    return in_order(seeded).mapInPandas(lambda it: final(it, True), out_schema)

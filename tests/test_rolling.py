@@ -129,3 +129,14 @@ def test_rows_are_shuffled_once_when_split(spark):
     assert "Window" in join[: join.index("Exchange")]
     # one exchange of the rows, three of the small summaries
     assert plan.count("Exchange hashpartitioning(_group") == 4
+
+
+def test_custom_fold_null_keys_across_buckets(spark):
+    rows = [(i, None if i % 3 == 0 else i % 2, i - 50, "t") for i in range(300)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = {r.seq: r.folded for r in rolling_fold(df, "k", "seq", "v", operator.add, rows_per_bucket=20).collect()}
+    acc, want = {}, {}
+    for seq, k, v, _ in rows:
+        acc[k] = acc.get(k, 0) + v
+        want[seq] = acc[k]
+    assert got == want
