@@ -44,7 +44,7 @@ def test_word_count_job_writes_one_file(spark, scratch):
     files = [f for f in os.listdir(f"{scratch}/out") if f.startswith("part-")]
     assert len(files) == 1
     lines = sorted(open(os.path.join(scratch, "out", files[0])).read().splitlines())
-    assert lines == ["(spark,5)", "(good,1)", "(is,3)", "(nice,1)"]
+    assert lines == ["(good,1)", "(is,3)", "(nice,1)", "(spark,5)"]
 
 
 def test_routes_written_to_their_own_folders(spark, scratch):
