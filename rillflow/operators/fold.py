@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillflow.operators.rolling import DEFAULT_ROWS_PER_BUCKET, bucket_of, bucket_width
+from rillflow.operators.rolling import DEFAULT_ROWS_PER_BUCKET, bucket_bounds, with_buckets
 
 _INTEGRAL = ("tinyint", "smallint", "int", "bigint")
 _NULL_KEY = ("null key",)  # stands for a null key in group comparisons (NaN != NaN)
@@ -80,18 +80,18 @@ def rolling_fold(
     result_name: str = "folded",
     result_type: str = "bigint",
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    width: int | None = None,
+    bounds: list[float] | None = None,
 ) -> DataFrame:
     """Rows ``order, key, value, result_name`` with the running fold of ``value`` per key.
 
     ``order`` must be unique within a key and numeric (it is split into ranges).
     """
-    if width is None:
-        width = bucket_width(df, order, rows_per_bucket)
-    bucket = bucket_of(order, width) if width else F.lit(0).cast("bigint")
+    if bounds is None:
+        bounds = bucket_bounds(df, order, rows_per_bucket)
+    bucketed = with_buckets(df, order, bounds) if bounds else df.withColumn("_bucket", F.lit(0).cast("bigint"))
     # A struct of the key is never null and compares null keys as equal, so it can be both
     # the shuffle key and the join key.
-    rows = df.select(order, key, value, F.struct(F.col(key)).alias("_group"), bucket.alias("_bucket"))
+    rows = bucketed.select(order, key, value, F.struct(F.col(key)).alias("_group"), "_bucket")
     key_type = df.schema[key].dataType.simpleString()
     value_type = df.schema[value].dataType.simpleString()
     integral = value_type in _INTEGRAL
@@ -108,7 +108,7 @@ def rolling_fold(
     def in_order(frame: DataFrame) -> DataFrame:
         return frame.sortWithinPartitions("_group", "_bucket", order)
 
-    if not width:
+    if not bounds:
         return in_order(grouped).mapInPandas(lambda it: final(it, False), out_schema)
 
     # 1. one total per (key, bucket): the fold at each group's last row

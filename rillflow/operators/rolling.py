@@ -5,7 +5,8 @@ the row's own. On a table this is a window frame ``UNBOUNDED PRECEDING .. CURREN
 
 A plain ``Window.partitionBy(key)`` sends every row of a key to one task, so a key holding a
 third of the data would become one task holding a third of the data. ``rolling`` therefore
-splits each key into ranges of the leading order column ("buckets"):
+splits each key into ranges of the leading order column ("buckets", placed at approximate
+quantiles so they hold similar numbers of rows however the order values are spread):
 
 1. the running aggregate inside each ``(key, bucket)`` (window partitioned by both, so a hot
    key spreads over many tasks);
@@ -32,6 +33,8 @@ from pyspark.sql import functions as F
 
 # Target rows per (key, bucket) task slice when the table is large enough to split.
 DEFAULT_ROWS_PER_BUCKET = 4_000_000
+# Most order ranges a key is split into (quantiles computed to place their boundaries).
+QUANTILES = 4096
 
 _BUCKET = "_bucket"
 _GROUP = "_group"
@@ -138,21 +141,37 @@ def _finish(agg: RollingAgg, c: Column, order: Sequence[str]) -> Column:
     return F.when(c.isNotNull(), F.struct(*fields))
 
 
-def bucket_width(df: DataFrame, order_column: str, rows_per_bucket: int) -> int | None:
-    """Width of the order-column ranges that hold about ``rows_per_bucket`` rows each, or
-    None when the whole table is one bucket. Costs one aggregate over a single column."""
-    stats = df.agg(F.min(order_column), F.max(order_column), F.count(F.lit(1))).first()
-    lo, hi, n = stats[0], stats[1], stats[2]
-    if n is None or n <= rows_per_bucket or lo is None:
+def bucket_bounds(df: DataFrame, order_column: str, rows_per_bucket: int) -> list[float] | None:
+    """Boundaries of order-column ranges holding about ``rows_per_bucket`` rows each, or None
+    when the whole table is one range.
+
+    A row count decides whether to split. Only then, one aggregate computes one approximate
+    quantile per boundary (a fixed-size sketch per task, at most ``QUANTILES``). Quantiles,
+    unlike equal-width ranges, stay even when the order values are unevenly dense (several
+    id ranges far apart, bursts)."""
+    n = df.count()
+    if n <= rows_per_bucket:
         return None
-    buckets = math.ceil(n / rows_per_bucket)
-    return max(1, math.ceil((hi - lo + 1) / buckets))
+    buckets = min(QUANTILES, math.ceil(n / rows_per_bucket))
+    probs = [i / buckets for i in range(1, buckets)]
+    quantiles = df.agg(
+        F.percentile_approx(F.col(order_column).cast("double"), probs, max(10_000, 10 * buckets))
+    ).first()[0]
+    bounds = sorted(set(q for q in quantiles or [] if q is not None))
+    return bounds or None
+
 
+def with_buckets(df: DataFrame, order_column: str, bounds: list[float], name: str = _BUCKET) -> DataFrame:
+    """``df`` plus ``name``, the index of the range of ``bounds`` its order value falls in
+    (Spark's ``Bucketizer``: a binary search per row, in the JVM). The index is monotone in
+    the order value, which is all the split needs."""
+    from pyspark.ml.feature import Bucketizer
 
-def bucket_of(order_column: str, width: int) -> Column:
-    """The range of ``order_column`` a row falls in: exact 64-bit integer division, which is
-    monotone in the order (truncation towards zero merges at most the ranges around 0)."""
-    return F.expr(f"CAST(`{order_column}` AS BIGINT) div {int(width)}")
+    splits = [-math.inf, *bounds, math.inf]
+    src = "_order_for_bucket"
+    bucketizer = Bucketizer(splits=splits, inputCol=src, outputCol=name + "_d", handleInvalid="keep")
+    staged = df.withColumn(src, F.col(order_column).cast("double"))
+    return bucketizer.transform(staged).withColumn(name, F.col(name + "_d").cast("bigint")).drop(src, name + "_d")
 
 
 def rolling(
@@ -161,22 +180,22 @@ def rolling(
     order: Sequence[str],
     aggs: Sequence[RollingAgg],
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    width: int | None = None,
+    bounds: list[float] | None = None,
 ) -> DataFrame:
     """Add one column per aggregate in ``aggs`` to every row of ``df``.
 
     ``order`` must be unique within a key (ties would make "so far" ambiguous); its first
-    column must be numeric and is the one split into buckets. ``width`` fixes the bucket
-    width; otherwise it is derived from the data so that buckets hold about
+    column must be numeric and is the one split into buckets. ``bounds`` fixes the bucket
+    boundaries; otherwise they are derived from the data so that buckets hold about
     ``rows_per_bucket`` rows.
     """
     keys, order = list(keys), list(order)
     inputs = {a.name: _input(a, order) for a in aggs}
-    if width is None:
-        width = bucket_width(df, order[0], rows_per_bucket)
+    if bounds is None:
+        bounds = bucket_bounds(df, order[0], rows_per_bucket)
     frame = (Window.unboundedPreceding, Window.currentRow)
 
-    if width is None:
+    if not bounds:
         w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(*frame)
         base = df.select("*", *[v.alias("_in_" + n) for n, v in inputs.items()])
         out = base.select(
@@ -187,10 +206,10 @@ def rolling(
 
     # One never-null grouping column: a struct of the keys compares null fields as equal, so
     # the join below can use plain equality on the very column the rows were shuffled by.
-    base = df.select(
-        "*",
+    base = with_buckets(df, order[0], bounds).select(
+        *df.columns,
         F.struct(*[F.col(k) for k in keys]).alias(_GROUP),
-        bucket_of(order[0], width).alias(_BUCKET),
+        _BUCKET,
         *[v.alias("_in_" + n) for n, v in inputs.items()],
     )
     # 1. running result inside each (key, bucket)

@@ -140,3 +140,18 @@ def test_custom_fold_null_keys_across_buckets(spark):
         acc[k] = acc.get(k, 0) + v
         want[seq] = acc[k]
     assert got == want
+
+
+def test_uneven_order_values_still_split_evenly(spark):
+    # two id ranges far apart, one hot key: equal-width ranges would put each range in one bucket
+    seqs = list(range(500)) + [10**12 + i for i in range(500)]
+    rows = [(s, 7 if i % 2 else i % 5, i % 11 - 5, "t") for i, s in enumerate(seqs)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    bounds = R.bucket_bounds(df, "seq", 100)
+    assert sum(b < 500 for b in bounds) >= 3 and sum(b > 10**12 for b in bounds) >= 3
+    got = {r.seq: r.running for r in pairs.running_sum(df, rows_per_bucket=100).collect()}
+    acc, want = {}, {}
+    for seq, k, v, _ in rows:
+        acc[k] = acc.get(k, 0) + v
+        want[seq] = acc[k]
+    assert got == want
