@@ -113,3 +113,14 @@ def test_text_and_csv_sinks(spark, scratch):
     write_csv(df, f"{scratch}/csv", mode="overwrite", files=1)
     assert sorted(r.value for r in spark.read.text(f"{scratch}/text").collect()) == ["(100,null)", "(200,132)"]
     assert sorted(r.value for r in spark.read.text(f"{scratch}/csv").collect()) == ["100,", "200,132"]
+
+
+def test_upsert_statements():
+    from rillflow.sinks.jdbc import merge_statement, replace_statement
+
+    assert merge_statement("YQ", "YQ_STAGE", ["dt", "province"], ["dt", "province", "adds"]) == (
+        'MERGE INTO YQ t USING YQ_STAGE s ON t."dt" = s."dt" AND t."province" = s."province" '
+        'WHEN MATCHED THEN UPDATE SET "adds" = s."adds" '
+        'WHEN NOT MATCHED THEN INSERT ("dt", "province", "adds") VALUES (s."dt", s."province", s."adds")'
+    )
+    assert replace_statement("yq", "yq_stage", ["dt", "adds"]) == "REPLACE INTO yq (`dt`, `adds`) SELECT `dt`, `adds` FROM yq_stage"

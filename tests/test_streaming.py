@@ -80,3 +80,34 @@ def test_screening_stream_routes_and_rejects(spark, scratch):
     assert [r.seq for r in spark.read.parquet(f"{out}/normal").collect()] == [1]
     assert [r.seq for r in spark.read.parquet(f"{out}/abnormal").collect()] == [2]
     assert sorted((r.seq, r.reason) for r in spark.read.parquet(f"{out}/rejects").collect()) == [(3, "fields"), (4, "null")]
+
+
+def test_summary_stream_matches_brute_force_over_many_keys(spark, scratch):
+    import random
+
+    rnd = random.Random(11)
+    rows = []
+    for i in range(3000):
+        k = 4242 if rnd.random() < 0.3 else rnd.randint(0, 400)
+        v = None if rnd.random() < 0.05 else rnd.choice([2**31 - 1, -(2**31), rnd.randint(-3, 3)])
+        rows.append((i * 2 + 1, k, v, "t"))
+    want, state = {}, {}
+    for seq, k, v, _ in rows:
+        n, s, mn, mx = state.get(k, (0, None, None, None))
+        n += 1
+        if v is not None:
+            s = v if s is None else s + v
+            mn = (v, seq) if mn is None or v < mn[0] else mn
+            mx = (v, seq) if mx is None or v > mx[0] else mx
+        state[k] = (n, s, mn, mx)
+        want[seq] = (n, s, mn and mn[0], mn and mn[1], mx and mx[0], mx and mx[1])
+    inbox, out, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
+    schema = spark.createDataFrame([], SCHEMA).schema
+    for part in (rows[:700], rows[700:2100], rows[2100:]):
+        shuffled = part[:]
+        rnd.shuffle(shuffled)  # arrival order inside a micro-batch does not matter
+        _drop(spark, shuffled, SCHEMA, inbox)
+        jobs.run_to_end(jobs.rolling_pair_summary(watch_folder(spark, inbox, schema), out, ckpt))
+    got = {r.seq: (r.n_rows, r.running_sum, r.min_v, r.min_seq, r.max_v, r.max_seq)
+           for r in spark.read.parquet(out).collect()}
+    assert got == want
