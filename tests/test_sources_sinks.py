@@ -2,7 +2,6 @@ import os
 import sqlite3
 import uuid
 
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rillflow.sinks.files import write_csv, write_text

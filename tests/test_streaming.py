@@ -1,7 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from rillflow.sinks.changelog import latest
 from rillflow.sources.streams import watch_folder
 from rillflow.streaming import jobs

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from rillflow.operators.tokenize import longer_than, tokenize
 from rillflow.plans.words import heavy_hitters, long_word_counts, word_counts
