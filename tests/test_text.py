@@ -54,3 +54,15 @@ def test_heavy_hitters_match_exact_counts(spark):
     got = {r.word: r.est_cnt for r in heavy_hitters(df, "word", share=0.01).collect()}
     # 1% of 1009 tokens is 10.09: "mid" (9) is below it
     assert got == {"lo": 300, "ka": 50}
+
+
+def test_user_functions(spark):
+    from pyspark.sql import functions as F
+
+    from rillflow.functions.user import flat_map, value_map
+
+    df = spark.createDataFrame([(1, "spark is good spark"), (2, "")], "line_id long, value string")
+    pairs = flat_map(df, lambda r: [(w, 1) for w in r["value"].split(" ") if w], "word string, one int")
+    assert sorted(map(tuple, pairs.groupBy("word").agg(F.sum("one")).collect())) == [("good", 1), ("is", 1), ("spark", 2)]
+    shout = value_map(lambda s: None if s is None else s.upper() + "!", "string")
+    assert [r.s for r in df.select(shout("value").alias("s")).orderBy("line_id").collect()] == ["SPARK IS GOOD SPARK!", "!"]
