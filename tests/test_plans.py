@@ -59,3 +59,18 @@ def test_generated_rows_are_deterministic_and_in_range(spark):
     a = range_rows(spark, 1000, partitions=3).collect()
     b = range_rows(spark, 1000, partitions=7).collect()
     assert a == b and all(0 <= r.value < 100 for r in a)
+
+
+def test_command_line_jobs(spark, tables, scratch):
+    from rillflow.cli import main
+
+    sf = os.path.join(tables, "sf0.001")
+    main(["screen-readings", sf, f"{scratch}/routes"])
+    normal = spark.read.parquet(f"{scratch}/routes/normal").count()
+    abnormal = spark.read.parquet(f"{scratch}/routes/abnormal").count()
+    rejects = spark.read.parquet(f"{scratch}/routes/rejects").count()
+    assert normal + abnormal + rejects == spark.read.parquet(f"{sf}/reading_lines.parquet").count()
+    main(["province-totals", sf, f"{scratch}/totals"])
+    assert spark.read.parquet(f"{scratch}/totals").count() == reports.daily_province_totals(spark, sf).count()
+    main(["word-count", f"{sf}/text_lines.parquet", f"{scratch}/words", "--format", "parquet"])
+    assert len([f for f in os.listdir(f"{scratch}/words") if f.startswith("part-")]) == 1
