@@ -155,3 +155,13 @@ def test_uneven_order_values_still_split_evenly(spark):
         acc[k] = acc.get(k, 0) + v
         want[seq] = acc[k]
     assert got == want
+
+
+@pytest.mark.parametrize("rows_per_bucket", [10**9, 150])
+def test_results_do_not_depend_on_partitioning(spark, rows_per_bucket):
+    df = spark.createDataFrame(_random_pairs(1500, seed=5), SCHEMA)
+    results = [
+        sorted(map(tuple, pairs.running_summary(df.repartition(n), rows_per_bucket=rows_per_bucket).collect()))
+        for n in (1, 3, 11)
+    ]
+    assert results[0] == results[1] == results[2]
