@@ -13,17 +13,18 @@ from rillflow.llm.words import chunks
 
 
 def add_columns(
-    df: DataFrame, schema: str, compute: Callable[[pa.Array], Sequence], text: str = "text"
+    df: DataFrame, schema: str, compute: Callable[..., Sequence], text: str = "text", *more: str
 ) -> DataFrame:
     """``df`` with the columns of ``schema``, which ``compute`` returns for a slice of texts.
 
+    ``compute`` also gets the same slice of each column named in ``more``.
     Slices hold a few MB of text (or one longer text), so memory stays bounded whatever the
     batch size. As with ``withColumn``, a column of the same name is replaced.
     """
     added = StructType.fromDDL(schema)
     new = {f.name.lower() for f in added}
     kept = [f for f in df.schema if f.name.lower() not in new]
-    at = [f.name.lower() for f in df.schema].index(text.lower())
+    at, *others = ([f.name.lower() for f in df.schema].index(name.lower()) for name in (text, *more))
     places = [i for i, f in enumerate(df.schema) if f.name.lower() not in new]
     result = StructType(kept + added.fields)
 
@@ -33,7 +34,7 @@ def add_columns(
             for start, part in chunks(batch.column(at)):
                 values = [
                     v if isinstance(v, pa.Array) else pa.array(v, out.field(len(kept) + i).type)
-                    for i, v in enumerate(compute(part))
+                    for i, v in enumerate(compute(part, *(batch.column(j).slice(start, len(part)) for j in others)))
                 ]
                 rows = [batch.column(i).slice(start, len(part)) for i in places]
                 yield pa.RecordBatch.from_arrays(rows + values, names=out.names)

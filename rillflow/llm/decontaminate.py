@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillflow.llm.columns import add_columns
-from rillflow.llm.words import NON_ALPHANUMERIC, split_words
+from rillflow.llm.words import NON_ALPHANUMERIC, expand_ranges, split_words
 from rillflow.session import shared_dir
 from rillflow.sources.tables import read_table
 
@@ -64,13 +64,6 @@ def passages(ids: pa.Array, texts: pa.Array, window: int) -> Passages:
     return Passages(vocabulary, keys, size, first, pairs[:, 1], list(names), window)
 
 
-def _expand(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All numbers of the ranges [low, high), and the range each belongs to."""
-    sizes = high - low
-    which = np.repeat(np.arange(len(low)), sizes)
-    return np.arange(len(which)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + low[which], which
-
-
 def search(texts: pa.Array, p: Passages) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Occurrences of passages in a slice of documents.
 
@@ -100,8 +93,8 @@ def search(texts: pa.Array, p: Passages) -> tuple[np.ndarray, np.ndarray, np.nda
     wanted = np.frombuffer(p.keys.tobytes(), ">u4").reshape(len(p.keys), p.window)
     beyond = _keys(np.where(columns < p.lengths[:, None], wanted, 0xFFFFFFFF))
     high = np.searchsorted(suffixes, beyond, "right")
-    hit, passage = _expand(low, high)
-    owner, which = _expand(p.first[passage], p.first[passage + 1])
+    hit, passage = expand_ranges(low, high)
+    owner, which = expand_ranges(p.first[passage], p.first[passage + 1])
     begin, length, item = places[hit][which], p.lengths[passage][which], p.owners[owner]
     doc = np.searchsorted(words.first, begin, "right")
     order = np.lexsort((begin, item, doc))

@@ -122,3 +122,10 @@ def shingle_hashes(words: Words, size: int) -> Words:
     fresh = np.ones(len(total), bool)
     fresh[1:] = (total[1:] != total[:-1]) | (text[1:] != text[:-1])
     return Words(total[fresh], np.searchsorted(text[fresh], np.arange(len(counts) + 1)))
+
+
+def expand_ranges(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of the ranges [low, high), and the range each belongs to."""
+    sizes = high - low
+    which = np.repeat(np.arange(len(low)), sizes)
+    return np.arange(len(which)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + low[which], which
