@@ -9,6 +9,7 @@ ends it literally and no merge would reach across its left edge.
 from __future__ import annotations
 
 import json
+import os
 import re
 import unicodedata
 from collections import defaultdict
@@ -233,22 +234,23 @@ def _encoder(definition: Broadcast) -> Callable[[pa.Array], list]:
     return compute
 
 
-def _definition(spark: SparkSession, tokenizer: str) -> Broadcast:
-    with open(tokenizer, encoding="utf-8") as f:
+def _definition(spark: SparkSession, tokenizer: str | None) -> Broadcast:
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    with open(path, encoding="utf-8") as f:
         return spark.sparkContext.broadcast(f.read())
 
 
-def encode(docs: DataFrame, tokenizer: str, *, text: str = "text") -> DataFrame:
+def encode(docs: DataFrame, tokenizer: str | None = None, *, text: str = "text") -> DataFrame:
     """Add ``ids``, the token ids of every whole text.
 
-    ``tokenizer`` is the path of a byte-level BPE definition (JSON), read once here and sent
-    to the tasks. Markers such as an end-of-text token are found in the text. A null or empty
+    ``tokenizer`` is the path of a byte-level BPE definition (JSON; by default the 50k one in
+    the folder ``TOKENIZER_DIR``), read once here and sent to the tasks. Markers such as an end-of-text token are found in the text. A null or empty
     text has no ids.
     """
     return add_columns(docs, "ids array<int>", _encoder(_definition(docs.sparkSession, tokenizer)), text)
 
 
-def decode(tokens: DataFrame, tokenizer: str) -> DataFrame:
+def decode(tokens: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Add ``decoded``, the text of the column ``ids``; bytes that form no character become U+FFFD.
 
     Null ids give an empty text.
@@ -263,7 +265,7 @@ def decode(tokens: DataFrame, tokenizer: str) -> DataFrame:
     return tokens.withColumn("decoded", to_text("ids"))
 
 
-def round_trip_digests(spark: SparkSession, tables_dir: str, tokenizer: str) -> DataFrame:
+def round_trip_digests(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Token counts of all documents, with digests of their ids and of the text decoded from them."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     coded = decode(encode(docs, tokenizer), tokenizer)

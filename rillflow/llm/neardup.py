@@ -218,49 +218,68 @@ def similar_groups(docs: DataFrame, nodes: DataFrame, size: int, percent: int) -
     return connected_components(found)
 
 
-def find_near_duplicates(
-    docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80
-) -> DataFrame:
-    """Add ``n_shingles``, ``component_id`` and ``first`` to the ids of all documents.
-
-    Documents are linked if their sets of ``size``-word shingles have a similarity (shared
-    part of the union) of at least ``percent``. ``component_id`` is the smallest id a document
-    is linked with, directly or through others; exactly one row of each component is its
-    ``first``. Words are runs without white space, A-Z lower-cased; a text with fewer words is
-    one shingle.
-
-    A document without words is linked with nothing. Repeated rows are equal documents; a
-    null id is never the smallest unless there is no other. Only ids and fingerprints are
-    kept between steps.
-    """
-    source = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    rows = _fingerprints(source, size).drop("text").withColumn("row", F.monotonically_increasing_id())
+def _grouped(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """``doc_id``, ``content`` (a hash of the text) and the group of every row of ``docs``."""
+    content = docs.select("doc_id", "text", F.xxhash64("text").alias("content"))
+    rows = _fingerprints(content, size).drop("text").withColumn("row", F.monotonically_increasing_id())
     rows = saved(rows, "fingerprints")
-    some = rows.where("n_shingles > 0")
-    nodes = some.groupBy("twin").agg(
+    nodes = rows.where("n_shingles > 0").groupBy("twin").agg(
         F.min("row").alias("node"),
         F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("least"),
         F.first("n_shingles").alias("n_shingles"),
         F.first("signature").alias("signature"),
     )
     nodes = saved(nodes, "distinct-documents")
-    groups = saved(similar_groups(source, nodes, size, percent), "similar-documents")
-    joined = nodes.select("twin", "node", "least").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    groups = saved(similar_groups(docs, nodes, size, percent), "similar-documents")
+    joined = nodes.select("twin", "node", "least").join(groups, "node", "left")
+    joined = joined.withColumn("root", F.coalesce("root", "node"))
     least = joined.groupBy("root").agg(F.min("least").alias("least"))
-    by_twin = joined.select("twin", "root").join(least, "root").select("twin", F.col("least.doc_id").alias("component_id"), F.col("least.row").alias("kept"))
+    by_twin = joined.select("twin", "root").join(least, "root").select("twin", "least")
     alone = F.col("n_shingles") == 0
     return (
         rows.drop("signature")
         .join(by_twin, "twin", "left")
         .select(
-            F.col("doc_id").alias(doc_id),
+            "doc_id",
+            "content",
             "n_shingles",
-            F.when(alone, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
-            (alone | (F.col("row") == F.col("kept"))).alias("first"),
+            F.when(alone, F.col("doc_id")).otherwise(F.col("least.doc_id")).alias("component_id"),
+            (alone | (F.col("row") == F.col("least.row"))).alias("first"),
         )
     )
 
 
+def find_near_duplicates(
+    docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80
+) -> DataFrame:
+    """The id of every document with ``n_shingles``, ``component_id`` and ``first``.
+
+    Documents are linked if their sets of ``size``-word shingles have a similarity (shared
+    part of the union) of at least ``percent``. ``component_id`` is the smallest id a document
+    is linked with, directly or through others; exactly one row of each component is its
+    ``first``. Words are runs without white space, A-Z lower-cased; a text with fewer words is
+    one shingle.
+
+    A document without words is linked with nothing. Repeated rows are equal documents; a
+    null id is never the smallest unless there is no other. Only ids and fingerprints are
+    kept between steps.
+    """
+    source = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    return _grouped(source, size, percent).drop("content").withColumnRenamed("doc_id", doc_id)
+
+
+def distinct_documents(docs: DataFrame, *, size: int = 5, percent: int = 80) -> DataFrame:
+    """One document of each group of near-duplicates, the one with the smallest id, with its columns.
+
+    Documents without words stay; equal rows with one id stay once.
+    """
+    groups = _grouped(docs.select("doc_id", "text"), size, percent)
+    # Inside a struct equal nulls match.
+    kept = groups.where("first").select(F.struct("doc_id", "content").alias("_key"))
+    rows = docs.select(F.struct("doc_id", F.xxhash64("text").alias("content")).alias("_key"), F.struct("*").alias("_row"))
+    return rows.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select("_row.*")
+
+
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's group of near-duplicates by 4-word shingles; the smallest id is kept."""
     found = find_near_duplicates(read_table(spark, tables_dir, "documents").select("doc_id", "text"), size=4)

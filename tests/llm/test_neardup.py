@@ -79,6 +79,15 @@ def test_repeated_and_null_ids(documents):
     assert neardup.find_near_duplicates(documents([])).count() == 0
 
 
+def test_one_document_of_each_group_stays(documents, docs):
+    table = documents([*docs, docs[0], (None, "a b c d e f"), (None, "alone without an id")], content="clash")
+    kept = neardup.distinct_documents(table)
+    assert kept.columns == table.columns
+    expected = {least for _, _, least in brute_force(docs, 5)} | {None}
+    ids = [r.doc_id for r in kept.collect()]
+    assert len(ids) == len(expected) and set(ids) == expected
+
+
 def test_components_of_a_long_chain(spark):
     edges = [(i, i + 1) for i in range(100, 160)] + [(5, 3), (3, 5), (9, 9)]
     found = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
