@@ -8,10 +8,16 @@ from pyspark.sql import functions as F
 from rillflow.session import saved
 
 
-def _to_smallest(pairs: DataFrame) -> DataFrame:
-    """Tie every ``v`` of a ``u`` to the smallest of them and ``u``."""
-    least = pairs.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("root"))
-    return pairs.join(least, "u")
+def _pairs(df: DataFrame, *pairs: tuple[str | int, str | int]) -> DataFrame:
+    """Rows ``u``, ``v`` for each given pair of columns (or numbers) of every row."""
+    value = lambda x: F.col(x) if isinstance(x, str) else F.lit(x)
+    return df.select(F.inline(F.array(*(F.struct(value(u).alias("u"), value(v).alias("v")) for u, v in pairs))))
+
+
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every node either has one parent and no children, or only children."""
+    roles = _pairs(edges, ("u", 1), ("v", 0)).groupBy("u").agg(F.sum("v").alias("parents"), F.count("*").alias("n"))
+    return roles.where("parents > 0 AND n > 1").isEmpty()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -24,18 +30,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = edges.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
     edges = saved(edges, "component-edges")
-    state = None
-    while True:
-        both = edges.union(edges.select("v", "u"))
-        large = _to_smallest(both).where("v > u").select(F.col("v").alias("u"), F.col("root").alias("v"))
-        large = large.where("u <> v").distinct()
-        tied = _to_smallest(large)
-        small = tied.select(F.col("v").alias("u"), F.col("root").alias("v"))
-        small = small.union(tied.select("u", "root")).where("u <> v").distinct()
+    while not _only_stars(edges):
+        both = _pairs(edges, ("u", "v"), ("v", "u"))
+        least = both.groupBy("u").agg(F.min("v").alias("least"))
+        root = F.least("u", "least")
+        large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), root.alias("v"))
+        root = large.groupBy("u").agg(F.min("v").alias("root"))
+        small = _pairs(large.join(root, "u"), ("u", "root"), ("v", "root")).where("u <> v").distinct()
         edges = saved(small, "component-edges")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == state:
-            break
-        state = now
     roots = edges.select(F.col("u").alias("node"), F.col("v").alias("root"))
     return roots.union(edges.select("v", "v").distinct())

@@ -29,7 +29,7 @@ COORDINATES = 32
 #: Of two documents with a similarity of 0.8, all but one pair in 100,000 agree in as many.
 MATCHES = 15
 #: Shingles compared in one task, about; larger families are compared in blocks.
-BLOCK_SHINGLES = 1 << 21
+BLOCK_SHINGLES = 1 << 22
 #: Size of the filter that tells which documents belong to any family.
 FILTER_BITS = 1 << 26
 
@@ -121,10 +121,10 @@ def _sets(docs: DataFrame, members: DataFrame, size: int) -> DataFrame:
     return members.join(sets.dropDuplicates(["twin"]), "twin").drop("twin")
 
 
-def links(
+def connect(
     first: np.ndarray, hashes: np.ndarray, signature: np.ndarray, label: np.ndarray, percent: int
-) -> list[tuple[int, int]]:
-    """Links that connect what is similar among some documents (not every link).
+) -> np.ndarray:
+    """Labels of some documents that are equal for those connected by similarity.
 
     Documents most like the others go first, so that most are connected after few comparisons.
     Pairs with equal labels are connected already and skipped; all others that agree in enough
@@ -136,7 +136,7 @@ def links(
     order = np.argsort(-agree.sum(1, dtype=np.int64), kind="stable")
     close = agree >= MATCHES
     _, codes = np.unique(hashes, return_inverse=True)
-    sizes, label, found = np.diff(first), label.copy(), []
+    sizes, label = np.diff(first), label.copy()
     marked = np.zeros(codes.max(initial=0) + 1, bool)
     for i in order:
         if not (close[i] & (label != label[i])).any():
@@ -148,13 +148,12 @@ def links(
         similar = close[i] & (100 * common >= percent * (sizes + sizes[i] - common))
         for j in np.flatnonzero(similar):
             if label[j] != label[i]:
-                found.append((int(i), int(j)))
                 label[label == label[j]] = label[i]
-    return found
+    return label
 
 
 def _compare(members: DataFrame, percent: int, *groups: str) -> DataFrame:
-    """Links ``a``, ``b`` among the members of each family (``root``) that share the ``groups``."""
+    """Ties ``a``, ``b`` of connected members to the smallest, for each family (``root``) in each group."""
 
     def run(group: pd.DataFrame) -> pd.DataFrame:
         out = []
@@ -163,9 +162,10 @@ def _compare(members: DataFrame, percent: int, *groups: str) -> DataFrame:
             signature = np.stack([np.frombuffer(s, np.uint64) for s in family["coordinates"]])
             first = np.append(0, np.cumsum([len(s) for s in sets]))
             node = family["node"].to_numpy()
-            pairs = links(first, np.concatenate(sets), signature, family["label"].to_numpy(), percent)
-            out += [(node[i], node[j]) for i, j in pairs]
-        return pd.DataFrame(out, columns=["a", "b"]).astype("int64")
+            label = connect(first, np.concatenate(sets), signature, family["label"].to_numpy(), percent)
+            least = pd.Series(node).groupby(label).transform("min")
+            out.append(pd.DataFrame({"a": node, "b": least})[node != least])
+        return pd.concat(out)
 
     return members.groupBy(*groups).applyInPandas(run, "a long, b long")
 
@@ -214,8 +214,8 @@ def similar_groups(docs: DataFrame, nodes: DataFrame, size: int, percent: int) -
         members = saved(members, "family-sets")
     found = saved(_compare(members, percent, "family", "block"), "links")
     if (most or 0) > BLOCK_SHINGLES:
-        found = found.union(saved(_compare_large(members.where(large), found, percent), "links"))
-    return connected_components(found)
+        return connected_components(found.union(_compare_large(members.where(large), found, percent)))
+    return found.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
 def _grouped(docs: DataFrame, size: int, percent: int) -> DataFrame:
