@@ -126,9 +126,10 @@ def labelled_sample(
     return Sparse(lists.flatten().to_numpy().astype(np.int64), first), table["label"].to_numpy()
 
 
-def batches(features: Sparse, epochs: int, size: int = 256) -> Iterator[tuple[np.ndarray, Sparse]]:
-    """Documents in random order, ``size`` at a time, with their features."""
+def batches(features: Sparse, epochs: int) -> Iterator[tuple[np.ndarray, Sparse]]:
+    """Documents in random order, up to 256 at a time, with their features; at least 40 batches an epoch."""
     rng = np.random.default_rng(17)
+    size = int(np.clip(len(features.first) // 40, 1, 256))
     for _ in range(epochs):
         order = rng.permutation(len(features.first) - 1)
         for start in range(0, len(order), size):
