@@ -12,6 +12,7 @@ import json
 import os
 import re
 import unicodedata
+from array import array
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
@@ -89,9 +90,10 @@ class Codec:
             self.halves.setdefault(self.ids[raw(a + b)], pair)
         by_end = defaultdict(set)
         for token in self.ids:
-            by_end[token[-3:]].add(len(token))
+            by_end[token[-4:]].add(len(token))
         self.lengths = {end: sorted(sizes, reverse=True) for end, sizes in by_end.items()}
-        self.sizes: dict[tuple[bytes, int], list[int]] = {}
+        self.endings: dict[bytes, tuple[list[int], list[tuple[int, int]]]] = {}
+        self.widths = {i: len(token) for token, i in self.ids.items()}
         self.borders: dict[tuple[int, int], bool] = {}
         self.encoded: dict[str, bytes] = {}
         self.forget()
@@ -126,39 +128,59 @@ class Codec:
             )
         return known
 
-    def _sizes(self, tail: bytes, most: int) -> list[int]:
-        """Sizes, up to ``most``, of the tokens that may end a prefix with these last three bytes."""
-        ends = (tail, tail[1:], tail[2:])
-        return [n for end in dict.fromkeys(ends) for n in self.lengths.get(end, ()) if end and n <= most]
-
-    def _last_token(self, path: bytes, last: list[int], end: int) -> int:
-        key = path[max(0, end - 3) : end], min(end, 256)
-        sizes = self.sizes.get(key)
-        if sizes is None:
-            sizes = self.sizes[key] = self._sizes(key[0], end if end < 256 else 1 << 30)
-        for size in sizes:
-            token = self.ids.get(path[end - size : end])
-            if token is not None and (size == end or self.stays_apart(last[end - size], token)):
+    def _endings(self, tail: bytes) -> tuple[list[int], list[tuple[int, int]]]:
+        """Sizes of longer tokens that may end in these four bytes, and the tokens among their ends."""
+        longer = [n for n in self.lengths.get(tail, ()) if n > 4]
+        return longer, [(n, self.ids[tail[-n:]]) for n in range(len(tail), 0, -1) if tail[-n:] in self.ids]
+
+    def _last_token(self, path: bytes, last: list[int | None], end: int) -> int:
+        """The last token of the path's first ``end`` bytes; settles earlier ends where it needs them."""
+        tail = path[end - 4 if end > 4 else 0 : end]
+        known = self.endings.get(tail)
+        if known is None:
+            known = self.endings[tail] = self._endings(tail)
+        for size in known[0]:
+            if size <= end and (token := self.ids.get(path[end - size : end])) is not None:
+                if size == end or self._follows(path, last, end - size, token):
+                    last[end] = token
+                    return token
+        for size, token in known[1]:
+            if size == end or self._follows(path, last, end - size, token):
+                last[end] = token
                 return token
         raise ValueError("the vocabulary lacks single bytes")
 
-    def walk(self, trie: Trie) -> Iterator[tuple[bytes, list[int]]]:
+    def _follows(self, path: bytes, last: list[int | None], at: int, token: int) -> bool:
+        before = last[at]
+        if before is None:
+            before = self._last_token(path, last, at)
+        apart = self.borders.get((before, token))
+        return self.stays_apart(before, token) if apart is None else apart
+
+    def walk(self, trie: Trie) -> Iterator[tuple[bytes, array]]:
         """Every word of the trie with its tokens."""
-        last = [-1]  # last[n]: the last token of the path's first n bytes
+        last = [-1]  # last[n]: the last token of the path's first n bytes, None if not needed so far
         stack = [(trie, b"")]
         while stack:
             node, above = stack.pop()
-            path, depth = above + node.label, len(above)
-            del last[depth + 1 :]
-            for end in range(depth + 1, len(path) + 1):
-                last.append(self._last_token(path, last, end))
+            path = above + node.label
+            del last[len(above) + 1 :]
+            last += [None] * len(node.label)
+            for end in range(len(above) + 1, len(path) - 64):  # all but the last ones, so recursion stays flat
+                if last[end] is None:
+                    self._last_token(path, last, end)
             if node.word:
-                tokens, end = [], len(path)
+                tokens, end = array("i"), len(path)
                 while end:
-                    tokens.append(last[end])
-                    end -= len(self.bytes[last[end]])
-                yield path, tokens[::-1]
-            stack.extend((child, path) for child in node.children.values())
+                    token = last[end]
+                    if token is None:
+                        token = self._last_token(path, last, end)
+                    tokens.append(token)
+                    end -= self.widths[token]
+                tokens.reverse()
+                yield path, tokens
+            for child in node.children.values():
+                stack.append((child, path))
 
     def pieces(self, text: str) -> Iterator[list[str]]:
         """The pieces of a text, some at a time; a marker is a piece of its own."""
@@ -188,7 +210,7 @@ class Codec:
             for piece in fresh:
                 trie.insert(piece.encode())
             for word, tokens in self.walk(trie):
-                self.encoded[word.decode()] = np.array(tokens, np.int32).tobytes()
+                self.encoded[word.decode()] = tokens.tobytes()
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         """The token ids of each text, as the bytes of 32-bit integers."""
@@ -260,7 +282,8 @@ def decode(tokens: DataFrame, tokenizer: str | None = None) -> DataFrame:
     @F.arrow_udf("string")
     def to_text(ids: pa.Array) -> pa.Array:
         codec = _codec(definition.value)
-        return pa.array([codec.decode(row.as_py() or []) for row in ids], pa.string())
+        flat, ends = ids.flatten().to_numpy(), np.cumsum([0, *ids.value_lengths().fill_null(0).to_pylist()])
+        return pa.array([codec.decode(flat[a:b].tolist()) for a, b in zip(ends, ends[1:])], pa.string())
 
     return tokens.withColumn("decoded", to_text("ids"))
 
