@@ -17,12 +17,12 @@ NUMBER_PATTERN = (
     r"^(?:[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)\z"
 )
 # Characters a JVM-style trim removes: everything up to and including U+0020.
-_TRIM_PATTERN = r"^[\x00-\x20]+|[\x00-\x20]+\z"
+_TRIMMED = "".join(map(chr, range(0x21)))
 
 
 def jvm_trim(c: Column) -> Column:
     """Strip leading and trailing characters up to U+0020 (tabs, CR and LF included)."""
-    return F.regexp_replace(c, _TRIM_PATTERN, "")
+    return F.btrim(c, F.lit(_TRIMMED))
 
 
 def int_field(c: Column, type_name: str = "int") -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Spark's scientific rendering of a double: sign, one digit, point, digits, E, exponent.
-_SCIENTIFIC = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
+_SCIENTIFIC = r"^(-?)([0-9])\.([0-9]+)E([+-]?[0-9]+)$"
 
 
 def value_text(c: Column, null_text: str = "null") -> Column:
@@ -27,6 +27,10 @@ def double_text(c: Column) -> Column:
     expanded here to positional notation with string functions, so no Python runs per row.
     """
     s = c.cast("string")
+    # The JVM's text of some doubles has more digits than needed: try 15, then 16.
+    tries = [F.format_string(f"%.{digits - 1}E", c) for digits in (15, 16)]
+    shorter = F.coalesce(*(F.when(t.try_cast("double") == c, t) for t in tries), s)
+    s = F.when(F.length(s) > 16, shorter).otherwise(s)
     sign = F.regexp_extract(s, _SCIENTIFIC, 1)
     digits = F.concat(
         F.regexp_extract(s, _SCIENTIFIC, 2),

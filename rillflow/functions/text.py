@@ -40,7 +40,7 @@ def split_single_space(value: Column | str) -> Column:
 def split_whitespace_runs(value: Column | str) -> Column:
     """Token array of ``value`` under the whitespace-runs rule (null stays null)."""
     v = _col(value)
-    stripped = F.regexp_replace(v, WHITESPACE_CLASS + r"+\z", "")
+    stripped = F.rtrim(v, F.lit(" \t\n\r\x0b\x0c"))
     return (
         F.when(v == "", F.array(F.lit("")))
         .when(stripped == "", _empty())

@@ -9,28 +9,33 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def value_map(fn: Callable[[object], object], return_type: str) -> Callable[[Column], Column]:
-    """A column function applying ``fn`` to each value (nulls included) of its argument."""
+    """A column function applying ``fn`` to each value of its argument (``None`` for null)."""
+    result = StructType.fromDDL(f"value {return_type}")
 
-    @F.pandas_udf(return_type)
-    def apply(values: pd.Series) -> pd.Series:
-        return values.map(lambda v: fn(None if v is None or v is pd.NA else v))
+    @F.arrow_udf(return_type)
+    def apply(values: pa.Array) -> pa.Array:
+        return pa.array(map(fn, values.to_pylist()), to_arrow_schema(result)[0].type)
 
     return apply
 
 
 def flat_map(df: DataFrame, fn: Callable[[dict], Iterable[tuple]], schema: str) -> DataFrame:
     """Rows produced by ``fn`` for each input row (given as a dict), in ``schema``."""
-    names = [f.strip().split()[0] for f in schema.split(",")]
+    result = StructType.fromDDL(schema)
 
-    def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = [tuple(r) for rec in pdf.to_dict("records") for r in fn(rec)]
-            yield pd.DataFrame(out, columns=names)
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arrow = to_arrow_schema(result)
+        for batch in batches:
+            rows = [row for record in batch.to_pylist() for row in fn(record)]
+            arrays = [pa.array([row[i] for row in rows], field.type) for i, field in enumerate(arrow)]
+            yield pa.RecordBatch.from_arrays(arrays, schema=arrow)
 
-    return df.mapInPandas(expand, schema)
+    return df.mapInArrow(expand, result)

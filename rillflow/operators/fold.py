@@ -3,72 +3,53 @@
 For each row the result is ``reducer(...reducer(reducer(x1, x2), x3)..., xi)`` over the
 non-null values of the key up to and including the row (null until the first value).
 
-The reducer is caller code, so it runs in Python, but in Arrow batches over whole
-partitions (``mapInPandas``), never one Python call per group and never over a whole key at
-once. Rows are hash-partitioned by ``(key, bucket)``, where buckets are ranges of the order
-column as in ``rolling``, and sorted within partitions, so each task streams through its
-groups in order with constant memory. When the table is larger than one bucket:
-
-1. each ``(key, bucket)`` is folded to its total (one small row per bucket);
-2. for every bucket, the totals of the earlier buckets of its key are folded (small table);
-3. each ``(key, bucket)`` is folded again, starting from that earlier total.
-
-This is exact when the reducer is associative, which is the contract for ``reducer``.
+The reducer is caller code, so it runs in Python, on Arrow batches that stream through a task
+in order: memory is constant, and 64-bit integers stay exact. Any reducer is folded in one pass
+over each key, whatever the size of the table. If the caller says that it is associative, the
+keys are split into ranges of the order column, so that a hot key is folded by many tasks:
+
+1. each ``(key, range)`` is folded to its total (one small row per range);
+2. for every range, the totals of the earlier ranges of its key are folded;
+3. each ``(key, range)`` is folded again, starting from that earlier total.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
-import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from rillflow.operators.rolling import DEFAULT_ROWS_PER_BUCKET, bucket_bounds, with_buckets
 
-_INTEGRAL = ("tinyint", "smallint", "int", "bigint")
-_NULL_KEY = ("null key",)  # stands for a null key in group comparisons (NaN != NaN)
-
-
-def _canon(x):
-    return _NULL_KEY if x is None or (isinstance(x, float) and x != x) else x
-
-
-def _values(s: pd.Series, integral: bool):
-    """Python values and a null mask; integers stay exact 64-bit."""
-    mask = s.isna().to_numpy()
-    arr = s.fillna(0).to_numpy()
-    if integral:
-        arr = arr.astype(np.int64)
-    return arr.tolist(), mask.tolist()
-
-
-def _walk(batches: Iterator[pd.DataFrame], key: str, value: str, integral: bool, reducer: Callable,
-          seeded: bool):
-    """Yield ``(batch, folded values)`` while folding sorted groups; the running value
-    carries across batch boundaries."""
-    current, acc = None, None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        keys = [_canon(k) for k in pdf[key].tolist()]
-        buckets = pdf["_bucket"].tolist()
-        vals, nulls = _values(pdf[value], integral)
-        starts = pdf["_start"].tolist() if seeded else None
-        has_start = pdf["_has_start"].tolist() if seeded else None
-        folded = [None] * len(pdf)
-        for i in range(len(pdf)):
-            group = (keys[i], buckets[i])
+_NAN = ("NaN",)  # equals itself, unlike NaN
+
+
+def _group(*values: object) -> tuple:
+    return tuple(_NAN if isinstance(v, float) and v != v else v for v in values)
+
+
+def _folded(batches: Iterator[pa.RecordBatch], reducer: Callable) -> Iterator[tuple[pa.RecordBatch, list, list]]:
+    """Each sorted batch with its groups and the fold up to every row.
+
+    A group is a key and range; its fold begins at ``_start`` and goes on across batches.
+    """
+    current, total = None, None
+    for batch in batches:
+        keys, ranges, values, starts = (
+            batch.column(name).to_pylist() for name in ("_key", "_bucket", "_value", "_start")
+        )
+        groups, folds = [_group(k, b) for k, b in zip(keys, ranges)], []
+        for group, value, start in zip(groups, values, starts):
             if group != current:
-                current = group
-                acc = None
-                if seeded and has_start[i]:
-                    acc = int(starts[i]) if integral else starts[i]
-            if not nulls[i]:
-                acc = vals[i] if acc is None else reducer(acc, vals[i])
-            folded[i] = acc
-        yield pdf, folded
+                current, total = group, start
+            if value is not None:
+                total = value if total is None else reducer(total, value)
+            folds.append(total)
+        yield batch, groups, folds
 
 
 def rolling_fold(
@@ -79,79 +60,69 @@ def rolling_fold(
     reducer: Callable,
     result_name: str = "folded",
     result_type: str = "bigint",
+    associative: bool = False,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    bounds: list[float] | None = None,
 ) -> DataFrame:
     """Rows ``order, key, value, result_name`` with the running fold of ``value`` per key.
 
-    ``order`` must be unique within a key and numeric (it is split into ranges).
+    ``order`` must be unique within a key, and numeric if ``associative``.
     """
-    if bounds is None:
-        bounds = bucket_bounds(df, order, rows_per_bucket)
-    bucketed = with_buckets(df, order, bounds) if bounds else df.withColumn("_bucket", F.lit(0).cast("bigint"))
+    types = {name: df.schema[name].dataType.simpleString() for name in (order, key, value)}
+    names = {order: "_order", key: "_key", value: "_value"}
+    bounds = bucket_bounds(df, order, rows_per_bucket) if associative else []
+    rows = with_buckets(df, order, bounds) if bounds else df.withColumn("_bucket", F.lit(0).cast("bigint"))
     # A struct of the key is never null and compares null keys as equal, so it can be both
     # the shuffle key and the join key.
-    rows = bucketed.select(order, key, value, F.struct(F.col(key)).alias("_group"), "_bucket")
-    key_type = df.schema[key].dataType.simpleString()
-    value_type = df.schema[value].dataType.simpleString()
-    integral = value_type in _INTEGRAL
-    out_schema = f"{order} bigint, {key} {key_type}, {value} {value_type}, {result_name} {result_type}"
-
-    def final(batches: Iterator[pd.DataFrame], seeded: bool) -> Iterator[pd.DataFrame]:
-        for pdf, folded in _walk(batches, key, value, integral, reducer, seeded):
-            yield pd.DataFrame({order: pdf[order], key: pdf[key], value: pdf[value],
-                                result_name: pd.Series(folded, index=pdf.index, dtype=object)})
-
-    # The rows are shuffled once by (key, bucket); both passes below read that same exchange.
+    rows = rows.select(*(F.col(n).alias(to) for n, to in names.items()), "_bucket", F.struct(F.col(key)).alias("_group"))
+    start = F.lit(None).cast(result_type).alias("_start")
+
+    def run(frame: DataFrame, schema: str, columns: Callable[[Iterator], Iterator[list]]) -> DataFrame:
+        parsed = StructType.fromDDL(schema)
+
+        def to_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            arrow = to_arrow_schema(parsed)
+            for arrays in columns(_folded(batches, reducer)):
+                yield pa.RecordBatch.from_arrays([pa.array(a, f.type) for a, f in zip(arrays, arrow)], schema=arrow)
+
+        return frame.sortWithinPartitions("_group", "_bucket", "_order").drop("_group").mapInArrow(to_batches, parsed)
+
+    def every_row(folded: Iterator) -> Iterator[list]:
+        for batch, _, folds in folded:
+            yield [*(batch.column(name).to_pylist() for name in names.values()), folds]
+
+    def last_rows(folded: Iterator) -> Iterator[list]:
+        last = None  # the group being folded; its total is known when the next one begins
+        for batch, groups, folds in folded:
+            done = []
+            for key_, group, fold in zip(batch.column("_key").to_pylist(), groups, folds):
+                if last is not None and last[0] != group:
+                    done.append(last[1])
+                last = group, (key_, group[1], fold)
+            yield [list(column) for column in zip(*done)] or [[], [], []]
+        if last is not None:
+            yield [[x] for x in last[1]]
+
+    def before_row(folded: Iterator) -> Iterator[list]:
+        earlier = None
+        for batch, groups, folds in folded:
+            starts = []
+            for group, fold in zip(groups, folds):
+                starts.append(earlier[1] if earlier is not None and earlier[0] == group else None)
+                earlier = group, fold
+            yield [batch.column("_key").to_pylist(), batch.column("_order").to_pylist(), starts]
+
+    result = ", ".join(f"`{n}` {t}" for n, t in types.items()) + f", `{result_name}` {result_type}"
+    # The rows are shuffled once; both passes over them read that same exchange.
     grouped = rows.repartition("_group", "_bucket")
-
-    def in_order(frame: DataFrame) -> DataFrame:
-        return frame.sortWithinPartitions("_group", "_bucket", order)
-
     if not bounds:
-        return in_order(grouped).mapInPandas(lambda it: final(it, False), out_schema)
-
-    # 1. one total per (key, bucket): the fold at each group's last row
-    def totals(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last, names = {}, {}
-        for pdf, folded in _walk(batches, key, value, integral, reducer, False):
-            for k, b, f in zip(pdf[key].tolist(), pdf["_bucket"].tolist(), folded):
-                group = (_canon(k), b)
-                last[group] = f  # sorted input: the last write per group is its total
-                names[group] = None if _canon(k) is _NULL_KEY else k
-        yield pd.DataFrame({
-            key: [names[g] for g in last], "_bucket": [b for _, b in last],
-            "_total": [0 if f is None else f for f in last.values()],
-            "_has_total": [f is not None for f in last.values()],
-        })
-
-    bucket_totals = in_order(grouped).mapInPandas(
-        totals, f"{key} {key_type}, _bucket bigint, _total {result_type}, _has_total boolean"
+        return run(grouped.withColumn("_start", start), result, every_row)
+    totals = run(grouped.withColumn("_start", start), f"_key {types[key]}, _bucket bigint, _total {result_type}", last_rows)
+    # One row for each range: fold the totals themselves, in the order of the ranges.
+    chain = totals.select(
+        F.col("_bucket").alias("_order"), "_key", F.col("_total").alias("_value"), F.lit(0).cast("bigint").alias("_bucket"),
+        F.struct("_key").alias("_group"), start,
     )
-
-    # 2. fold of the earlier buckets' totals of each key (one row per bucket)
-    def earlier(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, acc = None, None
-        for pdf in batches:
-            ks, bs = pdf[key].tolist(), pdf["_bucket"].tolist()
-            ts, hs = pdf["_total"].tolist(), pdf["_has_total"].tolist()
-            starts, has = [], []
-            for k, t, h in zip(ks, ts, hs):
-                if _canon(k) != current:
-                    current, acc = _canon(k), None
-                starts.append(0 if acc is None else acc)
-                has.append(acc is not None)
-                if h:
-                    acc = t if acc is None else reducer(acc, t)
-            yield pd.DataFrame({key: ks, "_bucket": bs, "_start": starts, "_has_start": has})
-
-    starts = (
-        bucket_totals.repartition(key).sortWithinPartitions(key, "_bucket")
-        .mapInPandas(earlier, f"{key} {key_type}, _bucket bigint, _start {result_type}, _has_start boolean")
-    )
-
-    # 3. fold each bucket again from its start value; the join keeps the rows' partitioning
-    #    (a sort-merge join shuffles only the starts, a broadcast join nothing)
-    starts = starts.select(F.struct(F.col(key)).alias("_group"), "_bucket", "_start", "_has_start")
-    seeded = grouped.join(starts, ["_group", "_bucket"], "left")
-    return in_order(seeded).mapInPandas(lambda it: final(it, True), out_schema)
+    starts = run(chain.repartition("_group"), f"_key {types[key]}, _bucket bigint, _start {result_type}", before_row)
+    starts = starts.select(F.struct(F.col("_key").alias(key)).alias("_group"), "_bucket", "_start")
+    # The join keeps the rows' partitioning: only the starts are shuffled or broadcast.
+    return run(grouped.join(starts, ["_group", "_bucket"], "left"), result, every_row)

@@ -218,9 +218,9 @@ def running_sums_fan_out(
 
 
 def rolling_custom_fold(spark: SparkSession, tables_dir: str, reducer=None) -> DataFrame:
-    """Fold each key's values so far with ``reducer`` (default: addition, as the running
-    pair sum does). The reducer must be associative; see ``rolling_fold``."""
+    """Fold each key's values so far with ``reducer``, in order (default: addition, as the
+    running pair sum does, which is associative and so splits hot keys)."""
     import operator
 
     pairs = pairs_table(spark, tables_dir)
-    return rolling_fold(pairs, "k", "seq", "v", reducer or operator.add, result_name="folded")
+    return rolling_fold(pairs, "k", "seq", "v", reducer or operator.add, associative=reducer is None)

@@ -146,11 +146,14 @@ def province_totals_to_topic(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Publish every running total as a message ``dt_province_adds_possibles``; per key,
-    messages are sent in line order."""
+    messages are sent in line order. Without keys (``keyed=False``) they are spread and
+    ordered in the same way, and the key is left out at the end."""
     running = _running_reports(lines)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        msgs = ordered_messages(reports.total_messages(batch, topic, keyed))
+        msgs = ordered_messages(reports.total_messages(batch, topic))
+        if not keyed:
+            msgs = msgs.withColumn("key", F.lit(None).cast("binary"))
         target = f"{path}/batch_id={batch_id}" if path else None
         write_topic(msgs, bootstrap_servers, target, mode="overwrite")
 

@@ -67,23 +67,27 @@ def test_double_text_is_shortest_positional(spark, x):
     assert got == want and float(got) == x
 
 
+def test_double_text_is_the_shortest(spark):
+    values = {2e23: "2" + "0" * 23 + ".0", 1e23: "1" + "0" * 23 + ".0", 0.1 + 0.2: "0.30000000000000004", 2.0**60: "1152921504606847000.0"}
+    df = spark.createDataFrame([(v,) for v in values], "t double")
+    assert {r.t: r.s for r in df.select("t", double_text(F.col("t")).alias("s")).collect()} == values
+
+
 def test_double_text_special_values(spark):
     df = spark.createDataFrame([(math.nan,), (math.inf,), (-math.inf,)], "t double")
     assert [r.s for r in df.select(double_text(F.col("t")).alias("s")).collect()] == ["NaN", "Infinity", "-Infinity"]
 
 
+#: Made up for the test: a correction, a padded day, and lines that cannot be typed.
 REPORTS = [
-    "2020-7-1 beijing 1 2",
-    "2020-7-2 beijing 2 1",
-    "2020-7-3 beijing 1 0",
-    "2020-7-3 tianjin 2 1",
-    "2020-7-1 beijing 3 4",
-    "2020-7-1 beijing -1 0",
-    "2020-07-01 beijing 5 5",
-    "2020-7-1 inner_mongolia 1 1",
-    "dt province adds possibles",
-    "2020-7-1\tbeijing 1 1",
-    " 2020-7-1 beijing 1 1",
+    "2031-3-9 Vell 7 12",
+    "2031-3-9 lower_moor 4 0",
+    "2031-3-9 Vell -2 5",
+    "2031-3-10 Vell 1 1",
+    "2031-03-09 Vell 6 6",
+    "day province adds possibles",
+    "2031-3-9\tVell 1 1",
+    " 2031-3-9 Vell 1 1",
 ]
 
 
@@ -91,23 +95,25 @@ def test_running_totals_and_messages(spark):
     lines = from_rows(spark, REPORTS, "value string")
     good, bad = reports.typed_reports(lines, on_error="reject")
     running = {r.seq: (r.dt, r.province, r.adds, r.possibles) for r in reports.running_totals(good).collect()}
-    assert running[4] == ("2020-7-1", "beijing", 4, 6)
-    assert running[5] == ("2020-7-1", "beijing", 3, 6)
-    assert running[6] == ("2020-07-01", "beijing", 5, 5)
-    assert running[7] == ("2020-7-1", "inner_mongolia", 1, 1)
+    assert running == {
+        0: ("2031-3-9", "Vell", 7, 12),
+        1: ("2031-3-9", "lower_moor", 4, 0),
+        2: ("2031-3-9", "Vell", 5, 17),
+        3: ("2031-3-10", "Vell", 1, 1),
+        4: ("2031-03-09", "Vell", 6, 6),
+    }
     # the heading has no numbers; a tab is no separator (3 fields); a leading space shifts
-    # the fields so that 'beijing' lands in adds
-    assert {r.seq: r.reason for r in bad.collect()} == {8: "adds", 9: "fields", 10: "adds"}
-    assert set(running) == set(range(8))
-    msgs = reports.total_messages(reports.running_totals(good), "yq_report")
+    # the fields so that the province lands in adds
+    assert {r.seq: r.reason for r in bad.collect()} == {5: "adds", 6: "fields", 7: "adds"}
+    msgs = reports.total_messages(reports.running_totals(good), "case_totals")
     values = {r.seq: bytes(r.value).decode() for r in msgs.collect()}
-    assert values[5] == "2020-7-1_beijing_3_6"
+    assert values[2] == "2031-3-9_Vell_5_17"
     totals = {(r.dt, r.province): (r.adds, r.possibles) for r in reports.province_totals(good).collect()}
-    assert totals[("2020-7-1", "beijing")] == (3, 6)
+    assert totals[("2031-3-9", "Vell")] == (5, 17)
 
 
 def test_report_rejects_reasons(spark):
-    lines = from_rows(spark, ["dt province adds possibles", "2020-7-1 beijing 1", "a b 1 x", "a b 1 2\r", None, "a b 99999999999 1"], "value string")
+    lines = from_rows(spark, ["dt province adds possibles", "2031-3-9 Vell 1", "a b 1 x", "a b 1 2\r", None, "a b 99999999999 1"], "value string")
     good, bad = reports.typed_reports(lines, on_error="reject")
     assert {r.seq: r.reason for r in bad.collect()} == {0: "adds", 1: "fields", 2: "possibles", 4: "null", 5: "adds"}
     assert [(r.dt, r.province, r.adds, r.possibles) for r in good.collect()] == [("a", "b", 1, 2)]

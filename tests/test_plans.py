@@ -36,15 +36,15 @@ def test_scan_reads_only_needed_columns(spark, sf):
 def test_word_count_job_writes_one_file(spark, scratch):
     os.makedirs(f"{scratch}/in")
     with open(f"{scratch}/in/a.txt", "w") as fh:
-        fh.write("spark is good spark is nice spark spark spark\n")
+        fh.write("Rain, rain:  go away; Rain, come  back\n")
     with open(f"{scratch}/in/b.txt", "w") as fh:
-        fh.write("is\n")
+        fh.write("go\n")
     for _ in range(2):  # a second run replaces the first output
         words.word_count_job(spark, f"{scratch}/in", f"{scratch}/out")
     files = [f for f in os.listdir(f"{scratch}/out") if f.startswith("part-")]
     assert len(files) == 1
     lines = sorted(open(os.path.join(scratch, "out", files[0])).read().splitlines())
-    assert lines == ["(good,1)", "(is,3)", "(nice,1)", "(spark,5)"]
+    assert lines == ["(,2)", "(Rain,,2)", "(away;,1)", "(back,1)", "(come,1)", "(go,2)", "(rain:,1)"]
 
 
 def test_routes_written_to_their_own_folders(spark, scratch):

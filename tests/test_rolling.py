@@ -80,15 +80,12 @@ def test_split_plan_shuffles_summaries_not_rows(spark):
 
 
 @pytest.mark.parametrize("rows_per_bucket", [10**9, 50])
-@pytest.mark.parametrize("reducer", [operator.add, max, lambda a, b: a * 31 + b if abs(a) < 10**12 else b])
+@pytest.mark.parametrize("reducer", [operator.add, max, operator.sub])
 def test_custom_fold_matches_python(spark, rows_per_bucket, reducer):
     rows = _random_pairs(800, seed=3)
     df = spark.createDataFrame(rows, SCHEMA)
-    if reducer not in (operator.add, max):
-        # non-associative reducers are only exact without splitting
-        if rows_per_bucket != 10**9:
-            pytest.skip("split needs an associative reducer")
-    got = {r.seq: r.folded for r in rolling_fold(df, "k", "seq", "v", reducer, rows_per_bucket=rows_per_bucket).collect()}
+    folded = rolling_fold(df, "k", "seq", "v", reducer, associative=reducer is not operator.sub, rows_per_bucket=rows_per_bucket)
+    got = {r.seq: r.folded for r in folded.collect()}
     acc, want = {}, {}
     for seq, k, v, _ in sorted(rows):
         if v is not None:
@@ -97,6 +94,12 @@ def test_custom_fold_matches_python(spark, rows_per_bucket, reducer):
     assert got == want
 
 
+def test_custom_fold_keeps_large_integers(spark):
+    df = spark.createDataFrame([(1, 1, 2**60 + 1), (2, 1, None), (3, None, 2**60 + 3)], "seq long, k long, v long")
+    got = sorted(map(tuple, rolling_fold(df, "k", "seq", "v", max).collect()))
+    assert got == [(1, 1, 2**60 + 1, 2**60 + 1), (2, 1, None, 2**60 + 1), (3, None, 2**60 + 3, 2**60 + 3)]
+
+
 def test_last_running_equals_grouped_total(spark):
     df = spark.createDataFrame(_random_pairs(), SCHEMA)
     last = pairs.running_sum(df, rows_per_bucket=64).groupBy("k").agg(F.max_by("running", "seq").alias("t"))

@@ -32,10 +32,10 @@ def test_null_line_gives_no_tokens(spark):
     assert tokenize(df, "value", keep=["line_id"]).count() == 0
 
 
-def test_word_count_of_the_sample_sentence(spark):
-    df = spark.createDataFrame([("spark is good spark is nice spark spark spark",)], "value string")
+def test_word_counts_keep_case_marks_and_gaps(spark):
+    df = spark.createDataFrame([("Rain, rain:  go away; Rain, come  back",)], "value string")
     got = {r.word: r.cnt for r in word_counts(df).collect()}
-    assert got == {"spark": 5, "is": 2, "good": 1, "nice": 1}
+    assert got == {"Rain,": 2, "rain:": 1, "": 2, "go": 1, "away;": 1, "come": 1, "back": 1}
     assert long_word_counts(df).count() == 0
 
 
@@ -57,12 +57,15 @@ def test_heavy_hitters_match_exact_counts(spark):
 
 
 def test_user_functions(spark):
+    from decimal import Decimal
+
     from pyspark.sql import functions as F
 
     from rillflow.functions.user import flat_map, value_map
 
-    df = spark.createDataFrame([(1, "spark is good spark"), (2, "")], "line_id long, value string")
-    pairs = flat_map(df, lambda r: [(w, 1) for w in r["value"].split(" ") if w], "word string, one int")
-    assert sorted(map(tuple, pairs.groupBy("word").agg(F.sum("one")).collect())) == [("good", 1), ("is", 1), ("spark", 2)]
-    shout = value_map(lambda s: None if s is None else s.upper() + "!", "string")
-    assert [r.s for r in df.select(shout("value").alias("s")).orderBy("line_id").collect()] == ["SPARK IS GOOD SPARK!", "!"]
+    df = spark.createDataFrame([(1, "two tides, two moons"), (2, ""), (None, "tides")], "line_id long, value string")
+    halves = flat_map(df, lambda r: [(w, Decimal("0.50")) for w in r["value"].split(" ") if w], "word string, half decimal(10,2)")
+    sums = sorted(map(tuple, halves.groupBy("word").agg(F.sum("half")).collect()))
+    assert sums == [("moons", Decimal("0.50")), ("tides", Decimal("0.50")), ("tides,", Decimal("0.50")), ("two", Decimal("1.00"))]
+    next_id = value_map(lambda i: -1 if i is None else i + 2**60, "bigint")
+    assert sorted(r.i for r in df.select(next_id("line_id").alias("i")).collect()) == [-1, 2**60 + 1, 2**60 + 2]
