@@ -7,10 +7,14 @@ and time windows the whitespace-runs rule.
 
 from __future__ import annotations
 
+import textwrap
+import unicodedata
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillflow.functions.render import tuple_text
+from rillflow.functions.user import flat_map, value_map
 from rillflow.operators import rolling as R
 from rillflow.operators.tokenize import longer_than, tokenize
 from rillflow.sources.tables import read_table
@@ -204,3 +208,23 @@ def heavy_hitters(words: DataFrame, word: str = "word", share: float = 0.01, sla
 def heavy_hitter_words(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
     words = tokenize(lines_table(spark, tables_dir), "value", "single_space", pos=None, token="word")
     return heavy_hitters(words, "word", share)
+
+
+def composed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text lines with every accented letter as one character, so that equal words count as equal.
+
+    Unicode composition has no built-in function; it runs as a caller's Python function.
+    """
+    compose = value_map(lambda text: None if text is None else unicodedata.normalize("NFC", text), "string")
+    return read_table(spark, tables_dir, "text_lines").select("line_id", compose("value").alias("value"))
+
+
+def wrapped_lines(spark: SparkSession, tables_dir: str, width: int = 72) -> DataFrame:
+    """Text lines wrapped for display: one row for each part of at most ``width`` characters,
+    numbered from 1. Only a longer word is cut; a line without words has no parts."""
+
+    def parts(line: dict) -> list[tuple]:
+        return [(line["line_id"], i, part) for i, part in enumerate(textwrap.wrap(line["value"] or "", width), 1)]
+
+    lines = read_table(spark, tables_dir, "text_lines").select("line_id", "value")
+    return flat_map(lines, parts, "line_id long, part int, value string")

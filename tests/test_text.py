@@ -69,3 +69,15 @@ def test_user_functions(spark):
     assert sums == [("moons", Decimal("0.50")), ("tides", Decimal("0.50")), ("tides,", Decimal("0.50")), ("two", Decimal("1.00"))]
     next_id = value_map(lambda i: -1 if i is None else i + 2**60, "bigint")
     assert sorted(r.i for r in df.select(next_id("line_id").alias("i")).collect()) == [-1, 2**60 + 1, 2**60 + 2]
+
+
+def test_composed_and_wrapped_lines(spark, scratch):
+    from rillflow.plans import words
+
+    rows = [(1, "cafe\u0301 noir"), (2, None), (3, "one two three " * 20), (4, ""), (4, "x" * 100)]
+    spark.createDataFrame(rows, "line_id long, value string").write.parquet(f"{scratch}/text_lines.parquet")
+    composed = {r.value for r in words.composed_lines(spark, scratch).collect()}
+    assert "caf\u00e9 noir" in composed and None in composed
+    parts = words.wrapped_lines(spark, scratch).orderBy("line_id", "part").collect()
+    assert " ".join(r.value for r in parts if r.line_id == 3) == ("one two three " * 20).strip()
+    assert max(len(r.value) for r in parts) == 72 and [r.part for r in parts if r.line_id == 4] == [1, 2]
