@@ -15,6 +15,7 @@ import unicodedata
 from array import array
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,7 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 _CUT = regex.compile(r"(?<=\S) (?=\S)")
 _BEYOND_LATIN = re.compile("[\u0530-\U0010FFFF]")
 _SEGMENT = 1 << 20
-_WORDS_KEPT = 400_000
+_WORDS_KEPT = 250_000
 
 
 def _byte_letters() -> dict[str, int]:
@@ -69,19 +70,30 @@ class Trie:
         node.word = True
 
 
-class Codec:
-    """One vocabulary, read from the JSON definition of a byte-level BPE tokenizer."""
+class Vocabulary:
+    """The tokens of a byte-level BPE tokenizer, from its JSON definition. Enough to decode."""
 
     def __init__(self, definition: str) -> None:
         spec = json.loads(definition)
-        model, letters = spec["model"], _byte_letters()
-        if model["type"] != "BPE" or (spec.get("pre_tokenizer") or {}).get("type") != "ByteLevel":
+        if spec["model"]["type"] != "BPE" or (spec.get("pre_tokenizer") or {}).get("type") != "ByteLevel":
             raise ValueError("only byte-level BPE tokenizers are supported")
-        raw = lambda token: bytes(letters[c] for c in token)
-        self.ids = {raw(token): i for token, i in model["vocab"].items()}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.bytes = {i: token for token, i in self.ids.items()}
+        letters = _byte_letters()
+        self.bytes = {i: bytes(letters[c] for c in token) for token, i in spec["model"]["vocab"].items()}
         self.bytes |= {i: token.encode() for token, i in self.special.items()}
+
+    def decode(self, ids: list[int]) -> str:
+        return b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace")
+
+
+class Codec(Vocabulary):
+    """A vocabulary with its merges, which encoding needs."""
+
+    def __init__(self, definition: str) -> None:
+        super().__init__(definition)
+        model, letters = json.loads(definition)["model"], _byte_letters()
+        raw = lambda token: bytes(letters[c] for c in token)
+        self.ids = {raw(token): i for token, i in model["vocab"].items()}
         self.merges: dict[tuple[int, int], int] = {}
         self.halves: dict[int, tuple[int, int]] = {}
         for rank, (a, b) in enumerate(model["merges"]):
@@ -230,25 +242,18 @@ class Codec:
         """Drop the encodings kept from earlier texts."""
         self.encoded = {marker: np.int32(i).tobytes() for marker, i in self.special.items()}
         self.borders.clear()
-
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace")
-
-
-_codecs: dict[str, Codec] = {}
+        self.endings.clear()
 
 
-def _codec(definition: str) -> Codec:
-    """The vocabulary of a definition, built once for each Python worker."""
-    if definition not in _codecs:
-        _codecs.clear()
-        _codecs[definition] = Codec(definition)
-    return _codecs[definition]
+@lru_cache(maxsize=1)
+def _built(kind: type[Vocabulary], definition: str) -> Vocabulary:
+    """A vocabulary, built once for each Python worker."""
+    return kind(definition)
 
 
 def _encoder(definition: Broadcast) -> Callable[[pa.Array], list]:
     def compute(texts: pa.Array) -> list:
-        codec = _codec(definition.value)
+        codec = _built(Codec, definition.value)
         ids = codec.encode(texts.fill_null("").to_pylist())
         ends = np.cumsum([0, *map(len, ids)]) // 4
         return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.frombuffer(b"".join(ids), np.int32))]
@@ -281,7 +286,7 @@ def decode(tokens: DataFrame, tokenizer: str | None = None) -> DataFrame:
 
     @F.arrow_udf("string")
     def to_text(ids: pa.Array) -> pa.Array:
-        codec = _codec(definition.value)
+        codec = _built(Vocabulary, definition.value)
         flat, ends = ids.flatten().to_numpy(), np.cumsum([0, *ids.value_lengths().fill_null(0).to_pylist()])
         return pa.array([codec.decode(flat[a:b].tolist()) for a, b in zip(ends, ends[1:])], pa.string())
 
