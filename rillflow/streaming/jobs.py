@@ -61,7 +61,7 @@ def pair_totals(pairs: DataFrame, changelog: str, checkpoint: str, trigger: dict
     """Each key's 64-bit total, emitted in update mode for the keys that changed in a
     micro-batch and kept in a changelog folder (read it with ``changelog.latest``)."""
     totals = pairs.groupBy("k").agg(F.sum(F.col("v").cast("bigint")).alias("total"))
-    return _foreach_batch(totals, batch_writer(changelog), checkpoint, "update", trigger)
+    return _foreach_batch(totals, batch_writer(changelog, ["k"]), checkpoint, "update", trigger)
 
 
 def rolling_pair_sums(pairs: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -169,7 +169,7 @@ def topic_province_totals(
         F.col("offset").alias("seq"), "value"
     )
     totals = reports.province_totals(_valid_reports(lines))
-    return _foreach_batch(totals, batch_writer(changelog), checkpoint, "update", trigger)
+    return _foreach_batch(totals, batch_writer(changelog, ["dt", "province"]), checkpoint, "update", trigger)
 
 
 def topic_report_rejects(messages: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -219,7 +219,7 @@ def word_counts(lines: DataFrame, changelog: str, checkpoint: str, trigger: dict
     """Word counts kept current: update mode, changed words per micro-batch, in a changelog."""
     words = tokenize(lines, "value", "single_space", pos=None, token="word")
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
-    return _foreach_batch(counts, batch_writer(changelog), checkpoint, "update", trigger)
+    return _foreach_batch(counts, batch_writer(changelog, ["word"]), checkpoint, "update", trigger)
 
 
 def windowed_word_counts(

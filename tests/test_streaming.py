@@ -1,6 +1,6 @@
 import datetime as dt
 
-from rillflow.sinks.changelog import latest
+from rillflow.sinks.changelog import batch_writer, latest
 from rillflow.sources.streams import watch_folder
 from rillflow.streaming import jobs
 
@@ -51,6 +51,35 @@ def test_totals_stream_updates_changed_keys(spark, scratch):
     assert sorted(map(tuple, batch1)) == [(100, 108), (200, 854)]
 
 
+def test_changelog_reads_one_snapshot_and_the_batches_after_it(spark, scratch):
+    write = batch_writer(scratch, ["k"], every=2)
+    batch = lambda *rows: spark.createDataFrame(rows, "k string, total bigint").coalesce(1)
+    content = lambda: sorted((r.k or "", r.total) for r in latest(spark, scratch, ["k"]).collect())
+    write(batch(("a", 1), (None, 5)), 0)
+    write(batch(("a", 2), ("b", 1)), 1)
+    assert content() == [("", 5), ("a", 2), ("b", 1)]  # nothing follows the snapshot yet
+    write(batch(("b", None)), 2)
+    assert content() == [("", 5), ("a", 2), ("b", None)]
+    files = latest(spark, scratch, ["k"]).inputFiles()
+    assert {f.split(scratch)[1].rsplit("/", 1)[0] for f in files} == {"/_snapshots/batch_id=1", "/batch_id=2"}
+
+
+def test_changelog_survives_an_interrupted_snapshot_and_replays(spark, scratch):
+    write = batch_writer(scratch, ["k"], every=2)
+    batch = lambda *rows: spark.createDataFrame(rows, "k string, total bigint").coalesce(1)
+    content = lambda: sorted(map(tuple, latest(spark, scratch, ["k"]).collect()))
+    write(batch(("a", 1)), 0)
+    # A snapshot that stopped half-way: rows, but no mark that it is complete.
+    half = batch(("a", 99)).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    half.parquet(f"{scratch}/_snapshots/batch_id=1")
+    assert content() == [("a", 1)]
+    for _ in range(2):
+        write(batch(("b", 2)), 1)
+        assert content() == [("a", 1), ("b", 2)]
+    write(batch(), 2)
+    assert content() == [("a", 1), ("b", 2)]
+
+
 def test_windowed_counts_close_with_the_watermark(spark, scratch):
     inbox, out, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
     schema = "line_id bigint, event_ts timestamp, value string"
