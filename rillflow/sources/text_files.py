@@ -11,8 +11,9 @@ whole and without shuffling the lines:
 2. lines per split are counted with their first id (one row per split, partial aggregates);
 3. a running sum over each file's splits gives every split's count of earlier lines;
 4. the per-split table is joined back on (file, split). It has at most one row per input
-   split, a number bounded before the job runs by the files and their total size, so it is
-   broadcast when that bound is small enough and joined normally otherwise.
+   split, a number bounded before the job runs by the files and their total size, and names
+   files by 128 bits of hashes, so its rows have a fixed size however long the paths are. It
+   is broadcast when that bound is small enough and joined normally otherwise.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# Largest number of input splits whose per-split table is broadcast (about 100 MB).
+# Largest number of input splits whose per-split table is broadcast (100 bytes each, about 100 MB).
 MAX_BROADCAST_SPLITS = 1_000_000
 
 _UNITS = {"": 1, "b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30,
@@ -56,20 +57,23 @@ def read_text_folder(spark: SparkSession, path: str, recursive: bool = True) ->
     """Rows ``file_name`` (path relative to ``path``), ``line_no`` (1-based) and ``value``."""
     root = path.rstrip("/")
     raw = spark.read.option("recursiveFileLookup", str(recursive).lower()).text(root)
+    path_column = F.col("_metadata.file_path")
     lines = raw.select(
-        F.col("_metadata.file_path").alias("_file"),
+        path_column.alias("_file"),
+        F.xxhash64(path_column).alias("_h1"),
+        F.xxhash64(F.lit(1), path_column).alias("_h2"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_rid"),
         "value",
     )
-    blocks = lines.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_first"))
-    earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy("_h1", "_h2", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_first"))
+    earlier = Window.partitionBy("_h1", "_h2").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     starts = blocks.select(
-        "_file", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
+        "_h1", "_h2", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
     )
     if split_bound(spark, root) <= MAX_BROADCAST_SPLITS:
         starts = F.broadcast(starts)
-    numbered = lines.join(starts, ["_file", "_block"])
+    numbered = lines.join(starts, ["_h1", "_h2", "_block"])
     return numbered.select(
         _relative(F.col("_file"), root).alias("file_name"),
         (F.col("_before") + F.col("_rid") - F.col("_first") + 1).cast("bigint").alias("line_no"),
