@@ -16,6 +16,7 @@ from array import array
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -45,29 +46,20 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-class Trie:
-    """Distinct words by shared beginnings; every edge holds as many bytes as no word parts at."""
+def depth_first(words: Iterable[str]) -> Iterator[tuple[str, bytes, int]]:
+    """The trie of distinct words, walked depth first: each word, its bytes, and how many of them
+    lie on the path of the word before.
 
-    __slots__ = ("label", "children", "word")
-
-    def __init__(self, label: bytes = b"") -> None:
-        self.label, self.children, self.word = label, {}, False
-
-    def insert(self, word: bytes) -> None:
-        node, at = self, 0
-        while at < len(word):
-            child = node.children.get(word[at])
-            if child is None:
-                child = node.children[word[at]] = Trie(word[at:])
-            shared = len(child.label)
-            if not word.startswith(child.label, at):
-                shared = next(i for i, b in enumerate(child.label) if word[at + i : at + i + 1] != bytes([b]))
-                upper = Trie(child.label[:shared])
-                child.label = child.label[shared:]
-                upper.children[child.label[0]] = child
-                child = node.children[word[at]] = upper
-            node, at = child, at + shared
-        node.word = True
+    In sorted order a word comes right after those it shares most with, so the sorted words with
+    their shared lengths are the whole trie, without an object for each node.
+    """
+    before = b""
+    for word in sorted(words):
+        path = word.encode()
+        least = min(len(before), len(path))
+        differ = int.from_bytes(before[:least]) ^ int.from_bytes(path[:least])
+        yield word, path, least - (differ.bit_length() + 7) // 8
+        before = path
 
 
 class Vocabulary:
@@ -169,30 +161,25 @@ class Codec(Vocabulary):
         apart = self.borders.get((before, token))
         return self.stays_apart(before, token) if apart is None else apart
 
-    def walk(self, trie: Trie) -> Iterator[tuple[bytes, array]]:
-        """Every word of the trie with its tokens."""
+    def walk(self, words: Iterable[str]) -> Iterator[tuple[str, array]]:
+        """Distinct words with their tokens; what words share at the start is settled once."""
         last = [-1]  # last[n]: the last token of the path's first n bytes, None if not needed so far
-        stack = [(trie, b"")]
-        while stack:
-            node, above = stack.pop()
-            path = above + node.label
-            del last[len(above) + 1 :]
-            last += [None] * len(node.label)
-            for end in range(len(above) + 1, len(path) - 64):  # all but the last ones, so recursion stays flat
-                if last[end] is None:
-                    self._last_token(path, last, end)
-            if node.word:
-                tokens, end = array("i"), len(path)
-                while end:
-                    token = last[end]
-                    if token is None:
-                        token = self._last_token(path, last, end)
-                    tokens.append(token)
-                    end -= self.widths[token]
-                tokens.reverse()
-                yield path, tokens
-            for child in node.children.values():
-                stack.append((child, path))
+        widths = self.widths
+        for word, path, shared in depth_first(words):
+            end = len(path)
+            last[shared + 1 :] = [None] * (end - shared)
+            for early in range(shared + 1, end - 64):  # all but the last ones, so recursion stays flat
+                if last[early] is None:
+                    self._last_token(path, last, early)
+            tokens = array("i")
+            while end:
+                token = last[end]
+                if token is None:
+                    token = self._last_token(path, last, end)
+                tokens.append(token)
+                end -= widths[token]
+            tokens.reverse()
+            yield word, tokens
 
     def pieces(self, text: str) -> Iterator[list[str]]:
         """The pieces of a text, some at a time; a marker is a piece of its own."""
@@ -216,32 +203,26 @@ class Codec(Vocabulary):
 
     def learn(self, pieces: Iterable[str]) -> None:
         """Encode the pieces not met before."""
-        fresh = set(pieces).difference(self.encoded)
-        if fresh:
-            trie = Trie()
-            for piece in fresh:
-                trie.insert(piece.encode())
-            for word, tokens in self.walk(trie):
-                self.encoded[word.decode()] = tokens.tobytes()
+        for word, tokens in self.walk(set(pieces).difference(self.encoded)):
+            self.encoded[word] = tokens.tobytes()
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         """The token ids of each text, as the bytes of 32-bit integers."""
         if len(self.encoded) > _WORDS_KEPT:
             self.forget()
-        cut = [self.pieces(text) for text in texts]
-        if len(texts) > 1:  # one trie for all; a single long text goes a segment at a time
-            cut = [list(text) for text in cut]
-            self.learn(piece for text in cut for pieces in text for piece in pieces)
-        return [b"".join(map(self._joined, text)) for text in cut]
+        if len(texts) == 1:  # possibly a long one: a segment at a time
+            return [b"".join(map(self._learned, self.pieces(texts[0])))]
+        cut = [list(chain.from_iterable(self.pieces(text))) for text in texts]
+        self.learn(chain.from_iterable(cut))
+        return [b"".join(map(self.encoded.__getitem__, pieces)) for pieces in cut]
 
-    def _joined(self, pieces: list[str]) -> bytes:
+    def _learned(self, pieces: list[str]) -> bytes:
         self.learn(pieces)
         return b"".join(map(self.encoded.__getitem__, pieces))
 
     def forget(self) -> None:
         """Drop the encodings kept from earlier texts."""
         self.encoded = {marker: np.int32(i).tobytes() for marker, i in self.special.items()}
-        self.borders.clear()
         self.endings.clear()
 
 
