@@ -55,8 +55,8 @@ TEMPLATES = (
     ("all-rights-reserved", "All rights reserved."),
 )
 #: A line with any of these may begin a notice.
-_CUES = ("licen", "all rights reserved", "hereby granted", "redistribut")
-_CUE_LINE = re.compile(r"[^\r\n]*(?:licen[cs]|all rights reserved|hereby granted|redistribut)[^\r\n]*", re.IGNORECASE)
+_CUE = re.compile("licen|all rights reserved|hereby granted|redistribut", re.IGNORECASE)
+_LINE = re.compile(r"[^\r\n]+")
 _WORD = re.compile(r"\w+(?:[.-]\w+)*")
 #: A template has to save this share of the bytes, and may differ in this share of its words.
 SAVED, DIFFERENT = 0.3, 0.1
@@ -86,12 +86,14 @@ def differences(template: list[str], words: list[str]) -> tuple[list[str], list[
 
 def find_licenses(text: str, templates: tuple = TEMPLATES) -> list[dict]:
     """Notices of a text in order, each with its license and the exact differences in wording."""
-    lower, found, done = text.lower(), [], 0
-    if not any(cue in lower for cue in _CUES):
+    found, done = [], 0
+    if not _CUE.search(text):
         return found
     plain, prepared = _compressor(), _prepared(templates)
     longest = max(len(words) for _, words, _ in prepared)
-    for line in _CUE_LINE.finditer(text):
+    for line in _LINE.finditer(text):
+        if not _CUE.search(line[0]):
+            continue
         # A notice begins with its line or, after other words, with a sentence in it.
         for start in [line.start(), *(line.start() + m.end() for m in re.finditer(r"[.!?]\s+", line[0]))]:
             if start < done:

@@ -28,6 +28,10 @@ def test_positions_and_wrapped_lines():
     assert text[found[1]["start"] : found[1]["end"]] == GPL[:-1]
 
 
+def test_long_lines_take_linear_time():
+    assert names("word " * 400_000 + "\n" + GPL) == ["GPL-3.0"]
+
+
 def test_tables(documents):
     rows = [(1, GPL), (None, GPL), (2, None), (3, ""), (4, "licence " * 20000), (5, f"{GPL}\n{GPL}")]
     found = licenses.scan_licenses(documents(rows, licenses="clash")).collect()
