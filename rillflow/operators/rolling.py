@@ -33,8 +33,6 @@ from pyspark.sql import functions as F
 
 # Target rows per (key, bucket) task slice when the table is large enough to split.
 DEFAULT_ROWS_PER_BUCKET = 4_000_000
-# Most order ranges a key is split into (quantiles computed to place their boundaries).
-QUANTILES = 4096
 
 _BUCKET = "_bucket"
 _GROUP = "_group"
@@ -146,13 +144,13 @@ def bucket_bounds(df: DataFrame, order_column: str, rows_per_bucket: int) -> lis
     when the whole table is one range.
 
     A row count decides whether to split. Only then, one aggregate computes one approximate
-    quantile per boundary (a fixed-size sketch per task, at most ``QUANTILES``). Quantiles,
+    quantile per boundary, so slices keep their size however large the table is. Quantiles,
     unlike equal-width ranges, stay even when the order values are unevenly dense (several
     id ranges far apart, bursts)."""
     n = df.count()
     if n <= rows_per_bucket:
         return None
-    buckets = min(QUANTILES, math.ceil(n / rows_per_bucket))
+    buckets = math.ceil(n / rows_per_bucket)
     probs = [i / buckets for i in range(1, buckets)]
     quantiles = df.agg(
         F.percentile_approx(F.col(order_column).cast("double"), probs, max(10_000, 10 * buckets))

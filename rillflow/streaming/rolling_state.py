@@ -34,6 +34,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 DEFAULT_KEY_BUCKETS = 1024
+# Values travel with a presence flag: pandas would turn integers beside nulls into floats.
+_VALUE, _PRESENT = "_value_", "_present_"
 _BIG = np.iinfo(np.int64).max
 
 
@@ -62,18 +64,6 @@ def _state_names(agg: StreamAgg, i: int) -> list[tuple[str, T.DataType]]:
     return [(f"v{i}", T.LongType()), (f"q{i}", T.LongType()), (f"h{i}", T.BooleanType())]
 
 
-def _int_column(pdf: pd.DataFrame, name: str):
-    """Values of ``name`` as int64 with a presence mask (nullable ints arrive as float64)."""
-    raw = pdf[name].to_numpy()
-    if raw.dtype.kind == "f":
-        present = ~np.isnan(raw)
-        return np.where(present, raw, 0).astype(np.int64), present
-    if raw.dtype == object:
-        present = np.array([x is not None and x is not pd.NA for x in raw], dtype=bool)
-        return np.array([x if p else 0 for x, p in zip(raw, present)], dtype=np.int64), present
-    return raw.astype(np.int64, copy=False), np.ones(len(raw), dtype=bool)
-
-
 def _nullable(values: np.ndarray, missing: np.ndarray) -> pd.arrays.IntegerArray:
     return pd.arrays.IntegerArray(values.astype(np.int64, copy=False), missing)
 
@@ -94,7 +84,7 @@ def _step(agg, i, pdf, gid, first, seqs, prev, out, new):
         out[agg.name] = run
         new[f"n{i}"] = run[last]
         return
-    vals, present = _int_column(pdf, agg.column)
+    vals, present = pdf[_VALUE + agg.column].to_numpy(), pdf[_PRESENT + agg.column].to_numpy()
     if agg.kind == "sum":
         sums = prev[f"s{i}"][gid] + _segmented_cumsum(vals * present, first, gid)
         seen = prev[f"h{i}"][gid] | (_segmented_cumsum(present.astype(np.int64), first, gid) > 0)
@@ -176,7 +166,9 @@ def rolling_stream(
         for i, a in enumerate(aggs):
             _step(a, i, pdf, gid, first, seqs, prev, out, new)
         touched = group_keys.assign(**new)
-        merged = pd.concat([stored, touched], ignore_index=True).drop_duplicates(keys, keep="last")
+        # An empty frame without the summary columns would turn them into floats.
+        merged = pd.concat([stored, touched], ignore_index=True) if len(stored) else touched
+        merged = merged.drop_duplicates(keys, keep="last")
         # plain Python values: NumPy scalars inside object columns would be stored as null
         state.update(tuple(
             [merged[k].astype(group_keys[k].dtype).tolist() for k in keys]
@@ -184,7 +176,10 @@ def rolling_stream(
         ))
         yield pd.DataFrame({c: out[c] for c in names})
 
-    needed = list(dict.fromkeys(keys + order + passthrough + [a.column for a in aggs if a.column]))
+    needed = list(dict.fromkeys(keys + order + passthrough))
+    for c in dict.fromkeys(a.column for a in aggs if a.column):
+        needed.append(F.coalesce(F.col(c).cast("bigint"), F.lit(0)).alias(_VALUE + c))
+        needed.append(F.col(c).isNotNull().alias(_PRESENT + c))
     bucketed = df.select(*needed, F.pmod(F.xxhash64(*keys), F.lit(key_buckets)).alias("_key_bucket"))
     return bucketed.groupBy("_key_bucket").applyInPandasWithState(
         update, T.StructType(out_fields), state_schema, "append", GroupStateTimeout.NoTimeout

@@ -38,6 +38,17 @@ def test_summary_stream_matches_expected_rows(spark, scratch):
     assert got[10] == (5, 118, 10, 7, 65, 2)
 
 
+def test_large_integers_stay_exact_beside_nulls(spark, scratch):
+    inbox, out, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
+    wide, big = "seq bigint, k int, v bigint, tag string", 2**60 + 1
+    schema = spark.createDataFrame([], wide).schema
+    for part in ([(1, 100, big, "a"), (2, 100, None, "b")], [(3, 100, None, "c"), (4, 100, 1, "d")]):
+        _drop(spark, part, wide, inbox)
+        jobs.run_to_end(jobs.rolling_pair_summary(watch_folder(spark, inbox, schema), out, ckpt))
+    got = {r.seq: (r.running_sum, r.min_v, r.max_v) for r in spark.read.parquet(out).collect()}
+    assert got == {1: (big, big, big), 2: (big, big, big), 3: (big, big, big), 4: (big + 1, 1, big)}
+
+
 def test_totals_stream_updates_changed_keys(spark, scratch):
     inbox, log, ckpt = f"{scratch}/in", f"{scratch}/log", f"{scratch}/ckpt"
     schema = spark.createDataFrame([], SCHEMA).schema
