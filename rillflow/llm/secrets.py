@@ -18,18 +18,27 @@ from rillflow.llm.columns import add_columns
 from rillflow.session import new_work_dir
 from rillflow.sources.tables import read_table
 
+_BREAK = r"(?:[\"'+,;\x20\t]*+(?:[\r\n]|\\+[rn])[\s\"'#>*|]*+)++"
+#: A private key from its heading to its END line. If that is missing, to the last line of
+#: base64: long lines, then a short one and a checksum. Line breaks may be escaped, as in JSON.
+_PRIVATE_KEY = (
+    r"(-----BEGIN [A-Z0-9 ]{0,40}PRIVATE KEY(?: BLOCK)?-----(?:"
+    r"[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z0-9 ]{0,40}PRIVATE KEY(?: BLOCK)?-----"
+    rf"|(?:{_BREAK}[A-Za-z-]+:\x20[^\r\n\\]*+)*+(?:(?:{_BREAK}|\x20+)[A-Za-z0-9+/=]{{16,}}+)*+"
+    rf"(?:{_BREAK}[A-Za-z0-9+/=]++(?=[\"'\x20\t]*+(?:[\r\n\\]|\Z))){{0,2}}))"
+)
 #: Kinds of secrets in order of precedence: a pattern and the least length of its last group.
 RULES = {
     "assign": (r"(?ai)(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)", 6),
     "access": (r"(AKIA[A-Z0-9]+)", 20),
     "hex": (r"([0-9a-f]{24,})", 24),
-    "private_key": (r"(-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----)", 1),
+    "private_key": (_PRIVATE_KEY, 1),
 }
 #: A text without any of these (in lower case) has no match of the rule.
 _NEEDED = {
     "assign": ("passw", "secret", "token", "apikey", "api_key"),
     "access": ("akia",),
-    "private_key": ("private key-----",),
+    "private_key": ("private key",),
 }
 _BASE = ("assign", "access", "hex")
 _FINDINGS = "array<struct<kind:string,start:int,end:int>>"

@@ -64,3 +64,22 @@ def test_masking_and_empty_tables(documents, scratch):
     texts = {r.doc_id: r.text for r in secrets.without_secrets(docs, scratch).collect()}
     assert texts == {1: '<assign>" and <access>; é token:short <assign>', 2: None, 3: "clean"}
     assert secrets.scan_secrets(documents([]), scratch).count() == 0
+
+
+def test_no_part_of_a_private_key_is_left(documents, scratch):
+    # Key material made up for the test.
+    lines = [f"{n}Qx+/aZ" * 8 for n in range(5)] + ["Zm9v+w=="]
+    head, tail = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    info = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,00AA", ""]
+    whole = ["\n".join([head, *lines, tail]), "\r\n".join([head, *info, *lines, tail]), "\\n".join([head, *lines, tail])]
+    whole += ["\n    ".join([head, *lines, tail]), " ".join([head, *lines, tail]), "\n".join([head, *info, *lines])]
+    whole += ["\\n".join([head, *lines]), "\n".join([head, *lines[:2], lines[2][:5]]), head]
+    whole += ["\n".join([head, *lines, tail]).replace("RSA PRIVATE KEY", "PGP PRIVATE KEY BLOCK")]
+    texts = [f'before "{key}"\nand after' for key in whole] + [f"{whole[0]}\n{whole[5]}\n\n{whole[0]}"]
+    masked = secrets.without_secrets(documents(list(enumerate(texts))), scratch).collect()
+    expected = ['before "<private_key>"\nand after'] * len(whole) + ["<private_key>\n<private_key>\n\n<private_key>"]
+    assert [r.text for r in sorted(masked, key=lambda r: r.doc_id)] == expected
+
+
+def test_many_headings_take_linear_time():
+    assert len(secrets.find_secrets("-----BEGIN PRIVATE KEY----- - " * 50_000)) == 50_000
