@@ -1,13 +1,15 @@
 """Score documents by the pseudo-likelihood of a masked language model.
 
-A small network predicts each word from the two words on either side. Every partition of the
-corpus trains it on masked words of all its documents, and the weights are averaged. A
-document's score is the sum of the log-probabilities of all its words.
+A small network predicts each word from the two words on either side. Frequent words have an
+output of their own. The others share outputs, and a table with the count of every word found
+in the corpus tells how likely each of them is within its output. Every partition trains the
+network on masked words of all its documents, and the weights are averaged. A document's score is the sum of the log-probabilities of all its words.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,29 +17,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillflow.llm.columns import add_columns
-from rillflow.llm.words import NON_ALPHANUMERIC, chunks, split_words
+from rillflow.llm.words import NON_ALPHANUMERIC, Words, chunks, split_words
+from rillflow.session import saved
 from rillflow.sources.tables import read_table
 
-#: Words are hashed into GROUPS x MEMBERS ids; a group is predicted first, then its member.
-GROUPS, MEMBERS = 32, 64
+#: The network has GROUPS x MEMBERS outputs; a group is predicted first, then its member.
+GROUPS, MEMBERS = 64, 64
+#: So many outputs, the last ones, are shared by all words that have none of their own.
+SHARED = 512
 WIDTH = 16
 SIDES = (-2, -1, 1, 2)
 #: One word in so many is masked in training.
 MASKED = 7
-_VOCABULARY = GROUPS * MEMBERS
+_OUTPUTS = GROUPS * MEMBERS
+_OWN = _OUTPUTS - SHARED
 _SHAPES = {
-    "words": (_VOCABULARY + 1, WIDTH),  # the last one stands for the text's edge
+    "words": (_OUTPUTS + 1, WIDTH),  # the last one stands for the text's edge
     "places": (len(SIDES), WIDTH),
     "groups": (GROUPS, WIDTH),
     "group_bias": (GROUPS, 1),
-    "members": (_VOCABULARY, WIDTH),
-    "member_bias": (_VOCABULARY, 1),
+    "members": (_OUTPUTS, WIDTH),
+    "member_bias": (_OUTPUTS, 1),
 }
 _SIZE = sum(a * b for a, b in _SHAPES.values())
 
 Weights = dict[str, np.ndarray]
 
 
+class Model(NamedTuple):
+    """What training yields; ``vocabulary`` (``word``, ``n``) grows with the corpus, the rest does not."""
+
+    weights: np.ndarray
+    #: Sorted hashes of the words with an output of their own.
+    frequent: np.ndarray
+    #: How many words of the corpus fell to each shared output.
+    shared: np.ndarray
+    #: The count of every other word.
+    vocabulary: DataFrame
+
+
 def _unpack(flat: np.ndarray) -> Weights:
     """Views of one array as the network's parts."""
     parts, at = {}, 0
@@ -48,7 +66,7 @@ def _unpack(flat: np.ndarray) -> Weights:
 
 
 def initial_weights(counts: np.ndarray) -> np.ndarray:
-    """A network that knows how frequent each word is, and nothing of context yet."""
+    """A network that knows how frequent each output is, and nothing of context yet."""
     flat = np.random.default_rng(23).normal(0, 0.1, _SIZE)
     w = _unpack(flat)
     w["places"][:] = 1
@@ -58,18 +76,26 @@ def initial_weights(counts: np.ndarray) -> np.ndarray:
     return flat.astype(np.float32)
 
 
-def contexts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The id of every word, the ids beside it, and the words' bounds by text."""
-    words = split_words(texts, NON_ALPHANUMERIC)
-    ids = (words.hashes % np.uint64(_VOCABULARY)).astype(np.int32)
+def outputs(hashes: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """The network's output for each word."""
+    ids = (hashes % np.uint64(SHARED)).astype(np.int32) + _OWN
+    if len(frequent):
+        at = np.minimum(np.searchsorted(frequent, hashes), len(frequent) - 1).astype(np.int32)
+        ids = np.where(frequent[at] == hashes, at, ids)
+    return ids
+
+
+def contexts(words: Words, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The output of every word, the outputs beside it, and its place in its text."""
+    ids = outputs(words.hashes, frequent)
     counts = np.diff(words.first)
     place = np.arange(len(ids)) - np.repeat(words.first[:-1], counts)
     length = np.repeat(counts, counts)
-    beside = np.full((len(ids), len(SIDES)), _VOCABULARY, np.int32)
+    beside = np.full((len(ids), len(SIDES)), _OUTPUTS, np.int32)
     for k, side in enumerate(SIDES):
         inside = np.flatnonzero((place + side >= 0) & (place + side < length))
         beside[inside, k] = ids[inside + side]
-    return ids, beside, words.first
+    return ids, beside, place
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
@@ -118,7 +144,10 @@ def train_step(flat: np.ndarray, seen: np.ndarray, ids: np.ndarray, beside: np.n
     back *= 1 - hidden**2
     for k in range(len(SIDES)):
         d["places"][k] = (back * w["words"][beside[:, k]]).sum(0)
-        np.add.at(d["words"], beside[:, k], back * w["places"][k])
+        order = np.argsort(beside[:, k], kind="stable")
+        sums = beside[order, k]
+        first = np.flatnonzero(np.diff(sums, prepend=-1))
+        d["words"][sums[first]] += np.add.reduceat((back * w["places"][k])[order], first)
     slope /= len(ids)
     seen += slope**2
     flat -= rate * slope / np.sqrt(seen)
@@ -144,62 +173,112 @@ def _rows(values: np.ndarray) -> pa.RecordBatch:
     )
 
 
-def train(docs: DataFrame, *, text: str = "text", rate: float = 0.05, batch: int = 2048) -> np.ndarray:
-    """Weights trained on all documents: word counts first, then every partition's masked words.
-
-    What partitions gather is summed by Spark and has a fixed size each, so it grows with the
-    corpus, while the driver gets one network.
-    """
-    texts = docs.select(text)
+def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
+    """How often each word (``word``, its hash) occurs in all texts (``n``)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(_VOCABULARY)
         for part in _slices(batches):
-            words = split_words(part, NON_ALPHANUMERIC).hashes % np.uint64(_VOCABULARY)
-            total += np.bincount(words.astype(np.int64), minlength=_VOCABULARY)
-        yield _rows(total)
+            found, times = np.unique(split_words(part, NON_ALPHANUMERIC).hashes, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times.astype(np.int64))], ["word", "n"])
+
+    return docs.select(text).mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
-    start = initial_weights(_summed(texts.mapInArrow(count, "place int, value double"), _VOCABULARY))
-    first = docs.sparkSession.sparkContext.broadcast(start)
+
+def _frequent(counts: DataFrame) -> tuple[pa.Table, int]:
+    """The most frequent words, as many as have outputs of their own, and the number of all words.
+
+    Words are taken by steps of frequency, so that no task has to sort them.
+    """
+    step = F.floor(F.log2("n") * 16)
+    steps = counts.groupBy(step.alias("step")).agg(F.count("*").alias("words"), F.sum("n").alias("n")).collect()
+    least, left = float("inf"), _OWN
+    for row in sorted(steps, reverse=True):
+        left -= row.words
+        if left < 0:
+            break
+        least = row.step
+    return counts.where(step >= F.lit(float(least))).toArrow(), sum(row.n for row in steps)
+
+
+def train(docs: DataFrame, *, text: str = "text", rate: float = 0.05, batch: int = 2048) -> Model:
+    """A model trained on all documents, after counting their words.
+
+    The driver gets the frequent words and one network.
+    """
+    counts = saved(count_words(docs, text), "word-counts")
+    top, total = _frequent(counts)
+    hashes = top["word"].to_numpy().view(np.uint64)
+    order = np.argsort(hashes)
+    frequent = hashes[order]
+    own = docs.sparkSession.createDataFrame(top.select(["word"]))
+    vocabulary = counts.join(F.broadcast(own), "word", "left_anti")
+    place = F.pmod("word", F.lit(SHARED)).cast("int").alias("place")
+    shared = _summed(vocabulary.select(place, F.col("n").cast("double").alias("value")), SHARED)
+    known = np.zeros(_OUTPUTS)
+    known[: len(frequent)], known[_OWN:] = top["n"].to_numpy()[order], shared
+    state = np.append(initial_weights(known), np.full(_SIZE, 1e-6, np.float32))
+    if total:
+        state = _round(docs.select(text), state, frequent, 0, rate, batch)
+    return Model(state[:_SIZE], frequent, shared, vocabulary)
+
+
+def _round(texts: DataFrame, state: np.ndarray, frequent: np.ndarray, turn: int, rate: float, batch: int) -> np.ndarray:
+    """Train on the words whose turn it is; weights and step sizes are averaged over the tasks."""
+    sent = texts.sparkSession.sparkContext.broadcast((state, frequent))
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        flat, seen, words = first.value.copy(), np.full(_SIZE, 1e-6, np.float32), 0
+        state, frequent = sent.value
+        state, words = state.copy(), 0
         for part in _slices(batches):
-            ids, beside, _ = contexts(part)
-            masked = np.arange(len(ids) % MASKED, len(ids), MASKED)
+            ids, beside, place = contexts(split_words(part, NON_ALPHANUMERIC), frequent)
+            masked = np.flatnonzero(place % MASKED == turn)
             for at in range(0, len(masked), batch):
                 some = masked[at : at + batch]
-                train_step(flat, seen, ids[some], beside[some], rate)
+                train_step(state[:_SIZE], state[_SIZE:], ids[some], beside[some], rate)
             words += len(masked)
         if words:
-            yield _rows(np.append(flat * float(words), words))
+            yield _rows(np.append(state * float(words), words))
 
-    total = _summed(texts.mapInArrow(learn, "place int, value double"), _SIZE + 1)
-    return (total[:-1] / total[-1]).astype(np.float32) if total[-1] else start
+    total = _summed(texts.mapInArrow(learn, "place int, value double"), 2 * _SIZE + 1)
+    return (total[:-1] / total[-1]).astype(np.float32) if total[-1] else state
 
 
-def score_likelihood(docs: DataFrame, weights: np.ndarray, *, text: str = "text") -> DataFrame:
+def score_likelihood(docs: DataFrame, model: Model, *, text: str = "text", keep_text: bool = True) -> DataFrame:
     """Add ``n_words`` and ``log_likelihood``, the sum over all words of the whole text.
 
-    A text without words, or null, has 0 of both.
+    A text without words, or null, has 0 of both. A word that the corpus lacks counts as seen
+    once. Without ``keep_text`` the result lacks the texts, which saves writing them.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(weights)
+    sent = docs.sparkSession.sparkContext.broadcast(model[:3])
 
     def compute(texts: pa.Array) -> list:
-        ids, beside, first = contexts(texts)
-        w, total = _unpack(sent.value), np.zeros(len(ids) + 1)
+        weights, frequent, shared = sent.value
+        words = split_words(texts, NON_ALPHANUMERIC)
+        ids, beside, _ = contexts(words, frequent)
+        w, total = _unpack(weights), np.zeros(len(ids) + 1)
         for at in range(0, len(ids), 1 << 15):
             some = slice(at, at + (1 << 15))
             total[1:][some] = log_probabilities(w, ids[some], beside[some])
+        rare = np.flatnonzero(ids >= _OWN)
+        total[1:][rare] -= np.log(shared[ids[rare] - _OWN] + 1)
         total = np.cumsum(total)
-        return [np.diff(first), total[first[1:]] - total[first[:-1]]]
+        ends = pa.array(np.searchsorted(rare, words.first).astype(np.int32))
+        lists = pa.ListArray.from_arrays(ends, pa.array(words.hashes[rare].view(np.int64)))
+        return [np.diff(words.first), total[words.first[1:]] - total[words.first[:-1]], lists]
 
-    return add_columns(docs, "n_words long, log_likelihood double", compute, text)
+    rows = docs.withColumn("_row", F.monotonically_increasing_id())
+    rows = add_columns(rows, "n_words long, log_likelihood double, _rare array<long>", compute, text)
+    rows = saved(rows if keep_text else rows.drop(text), "likelihood")
+    # Frequent words are not looked up, so no word has more than a small share of these rows.
+    rare = rows.select("_row", F.explode("_rare").alias("word")).join(model.vocabulary.where("n > 1"), "word")
+    more = rare.groupBy("_row").agg(F.sum(F.log("n")).alias("_more"))
+    whole = F.col("log_likelihood") + F.coalesce("_more", F.lit(0.0))
+    return rows.drop("_rare").join(more, "_row", "left").withColumn("log_likelihood", whole).drop("_row", "_more")
 
 
 def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's log-likelihood, in all and for each word."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    scored = score_likelihood(docs, train(docs))
+    scored = score_likelihood(docs, train(docs), keep_text=False)
     each = F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words"))
     return scored.select("doc_id", "n_words", "log_likelihood", each.alias("per_word"))
