@@ -2,8 +2,9 @@
 
 A small network predicts each word from the two words on either side. Frequent words have an
 output of their own. The others share outputs, and a table with the count of every word found
-in the corpus tells how likely each of them is within its output. Every partition trains the
-network on masked words of all its documents, and the weights are averaged. A document's score is the sum of the log-probabilities of all its words.
+in the corpus tells how likely each of them is within its output. Training takes several
+rounds, until every word has been masked once; each round starts from the averaged weights of
+the one before. A document's score is the sum of the log-probabilities of all its words.
 """
 
 from __future__ import annotations
@@ -27,8 +28,10 @@ GROUPS, MEMBERS = 64, 64
 SHARED = 512
 WIDTH = 16
 SIDES = (-2, -1, 1, 2)
-#: One word in so many is masked in training.
-MASKED = 7
+#: One word in so many is masked in a round of training, and there are as many rounds.
+MASKED = 4
+#: A training task gets so many words at least, or its steps would be too few to learn from.
+TASK_WORDS = 4_000_000
 _OUTPUTS = GROUPS * MEMBERS
 _OWN = _OUTPUTS - SHARED
 _SHAPES = {
@@ -201,9 +204,10 @@ def _frequent(counts: DataFrame) -> tuple[pa.Table, int]:
 
 
 def train(docs: DataFrame, *, text: str = "text", rate: float = 0.05, batch: int = 2048) -> Model:
-    """A model trained on all documents, after counting their words.
+    """A model trained on every word of all documents, after counting them.
 
-    The driver gets the frequent words and one network.
+    Small partitions are trained on together, so the result hardly depends on how the
+    documents are dealt out. The driver gets the frequent words and one network.
     """
     counts = saved(count_words(docs, text), "word-counts")
     top, total = _frequent(counts)
@@ -217,8 +221,9 @@ def train(docs: DataFrame, *, text: str = "text", rate: float = 0.05, batch: int
     known = np.zeros(_OUTPUTS)
     known[: len(frequent)], known[_OWN:] = top["n"].to_numpy()[order], shared
     state = np.append(initial_weights(known), np.full(_SIZE, 1e-6, np.float32))
-    if total:
-        state = _round(docs.select(text), state, frequent, 0, rate, batch)
+    texts = docs.select(text).coalesce(max(1, total // TASK_WORDS))
+    for turn in range(MASKED if total else 0):
+        state = _round(texts, state, frequent, turn, rate, batch)
     return Model(state[:_SIZE], frequent, shared, vocabulary)
 
 

@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from rillflow.llm import likelihood
 from rillflow.llm.words import NON_ALPHANUMERIC, split_words
@@ -17,9 +18,10 @@ def contexts(texts, frequent):
     return likelihood.contexts(split_words(pa.array(texts, pa.string()), NON_ALPHANUMERIC), frequent)
 
 
-def test_context_beats_frequencies(documents):
+@pytest.mark.parametrize("partitions", [2, 150])
+def test_context_beats_frequencies(documents, partitions):
     docs = documents(list(enumerate(sentences(3000, 1))))
-    model = likelihood.train(docs.repartition(2), rate=0.1)
+    model = likelihood.train(docs.repartition(partitions), rate=0.1)
     new = sentences(50, 2)
     rng = random.Random(3)
     mixed = [" ".join(rng.sample(t.split(), 80)) for t in new]
