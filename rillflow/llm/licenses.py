@@ -1,14 +1,16 @@
 """Find license notices by how well each template helps to compress a block of text.
 
-With a license as its dictionary, Zstandard needs few bytes for a block that repeats it. The
-template that saves most is compared word by word, which tells licenses apart whose wording
-differs in a version or a clause.
+Every word that is typical of notices is aligned with the same word of the templates. With a
+license as its dictionary, Zstandard needs few bytes for a block that repeats it. The templates
+are compared word by word, those that save most first, which tells licenses apart whose
+wording differs in a version or a clause.
 """
 
 from __future__ import annotations
 
 import difflib
 import re
+from bisect import bisect_right
 from functools import lru_cache
 
 import pyarrow as pa
@@ -19,6 +21,46 @@ from pyspark.sql import functions as F
 from rillflow.llm.columns import add_columns
 from rillflow.sources.tables import read_table
 
+#: What licenses are called in a sentence, by SPDX identifier.
+_NAMES = {
+    "MIT": ("MIT License",),
+    "ISC": ("ISC License",),
+    "BSD": ("BSD License",),
+    "BSD-2-Clause": ("BSD 2-Clause License", "2-Clause BSD License"),
+    "BSD-3-Clause": ("BSD 3-Clause License", "3-Clause BSD License"),
+    "Apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"),
+    "MPL-2.0": ("Mozilla Public License, version 2.0", "Mozilla Public License 2.0", "Mozilla Public License, v. 2.0"),
+    "CC-BY-4.0": ("Creative Commons Attribution 4.0 International License",),
+    "CC-BY-SA-4.0": ("Creative Commons Attribution-ShareAlike 4.0 International License",),
+    "CC-BY-NC-4.0": ("Creative Commons Attribution-NonCommercial 4.0 International License",),
+}
+_GNU = (
+    ("GPL", "General", "2", "2.0"),
+    ("GPL", "General", "3", "3.0"),
+    ("LGPL", "Lesser General", "2.1", "2.1"),
+    ("LGPL", "Lesser General", "3", "3.0"),
+    ("AGPL", "Affero General", "3", "3.0"),
+)
+for _short, _kind, _version, _full in _GNU:
+    _called = f"GNU {_kind} Public License"
+    _NAMES[f"{_short}-{_full}"] = tuple(
+        dict.fromkeys(
+            [f"{_called}{v}" for n in (_version, _full) for v in (f", version {n}", f" v{n}", f" {n}")]
+            + [f"{_short}v{_version} License", f"{_short}-{_full} License"]
+        )
+    )
+
+
+def _short_notices() -> list[tuple[str, str]]:
+    """The words that every sentence naming a license has, whatever is licensed and how."""
+    found = []
+    for spdx, names in _NAMES.items():
+        found += [(spdx, f"under {before}{name}") for name in names for before in ("", "the ", "a ", "the terms of the ")]
+        bare = {spdx, spdx.replace("GPL-", "GPLv").removesuffix(".0")} if "GPL" in spdx else {spdx}
+        found += [(spdx, f"{before} {name}") for name in sorted(bare) for before in ("licensed under", "license", "SPDX-License-Identifier:")]
+    return found
+
+
 #: Notices by SPDX identifier, where one exists.
 TEMPLATES = (
     ("MIT", "Released under the MIT License."),
@@ -53,10 +95,32 @@ TEMPLATES = (
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("all-rights-reserved", "All rights reserved."),
+    *(
+        (
+            f"{short}-{full}-or-later",
+            f"This program is free software; you can redistribute it and/or modify it under the terms of the GNU {kind} "
+            f"Public License as published by the Free Software Foundation; either version {version} of the License, or "
+            "(at your option) any later version.",
+        )
+        for short, kind, version, full in _GNU
+        if (short, version) != ("GPL", "3")
+    ),
+    (
+        "MPL-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
+        "not distributed with this file, You can obtain one at",
+    ),
+    (
+        "ISC",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ),
+    *_short_notices(),
 )
-#: A line with any of these may begin a notice.
-_CUE = re.compile("licen|all rights reserved|hereby granted|redistribut", re.IGNORECASE)
-_LINE = re.compile(r"[^\r\n]+")
+#: Words that are aligned with the same word of a template.
+_CUE = re.compile(r"\b(?:[\w-]*licens\w*|under|rights(?=\s+reserved)|hereby(?=\s+granted)|redistribut\w+)\b", re.IGNORECASE)
+#: Words that tell one license from another: these have to be the same.
+_NAMING = re.compile(r"\d|^(?:general|lesser|affero|public|mozilla|apache|mit|isc|bsd|by|by-.*|attribution.*)$")
 _WORD = re.compile(r"\w+(?:[.-]\w+)*")
 #: A template has to save this share of the bytes, and may differ in this share of its words.
 SAVED, DIFFERENT = 0.3, 0.1
@@ -68,10 +132,18 @@ def _compressor(**options: object) -> zstandard.ZstdCompressor:
 
 
 @lru_cache(maxsize=4)
-def _prepared(templates: tuple) -> list[tuple]:
-    """Each template's name, words, and a compressor that knows it."""
-    raw = lambda text: zstandard.ZstdCompressionDict(text.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    return [(name, _WORD.findall(text.lower()), _compressor(dict_data=raw(text))) for name, text in templates]
+def _prepared(templates: tuple) -> dict[str, list[tuple]]:
+    """By cue word: the templates that have it, its place, and a compressor that knows the template."""
+    found = {}
+    for name, text in templates:
+        text = text.lower()
+        spans = list(_WORD.finditer(text))
+        words, starts = [m[0] for m in spans], [m.start() for m in spans]
+        known = _compressor(dict_data=zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
+        for cue in _CUE.finditer(text):
+            at = bisect_right(starts, cue.start()) - 1
+            found.setdefault(words[at], []).append((name, words, frozenset(words), at, known))
+    return found
 
 
 def differences(template: list[str], words: list[str]) -> tuple[list[str], list[str]]:
@@ -87,37 +159,37 @@ def differences(template: list[str], words: list[str]) -> tuple[list[str], list[
 def find_licenses(text: str, templates: tuple = TEMPLATES) -> list[dict]:
     """Notices of a text in order, each with its license and the exact differences in wording."""
     found, done = [], 0
-    if not _CUE.search(text):
+    cues = [m.start() for m in _CUE.finditer(text)]
+    if not cues:
         return found
     plain, prepared = _compressor(), _prepared(templates)
-    longest = max(len(words) for _, words, _ in prepared)
-    for line in _LINE.finditer(text):
-        if not _CUE.search(line[0]):
+    spans = list(_WORD.finditer(text))
+    starts = [m.start() for m in spans]
+    longest = max(len(words) for same in prepared.values() for _, words, *_ in same)
+    for cue in cues:
+        at = bisect_right(starts, cue) - 1
+        if at < done:
             continue
-        # A notice begins with its line or, after other words, with a sentence in it.
-        for start in [line.start(), *(line.start() + m.end() for m in re.finditer(r"[.!?]\s+", line[0]))]:
-            if start < done:
-                continue
-            spans = []
-            for m in _WORD.finditer(text, start):
-                spans.append((m[0].lower(), m.end()))
-                if len(spans) == longest:
-                    break
-            best = None
-            for name, words, compressor in prepared:
-                block = text[start : spans[min(len(words), len(spans)) - 1][1]].lower().encode() if spans else b""
-                if len(spans) >= (1 - DIFFERENT) * len(words) and block:
-                    share = 1 - len(compressor.compress(block)) / len(plain.compress(block))
-                    if best is None or (share, len(words)) > best[:2]:
-                        best = share, len(words), name, words
-            if best and best[0] >= SAVED:
-                share, size, name, words = best
-                cut = spans[:size]
-                missing, added = differences(words, [w for w, _ in cut])
-                # A version or another number has to be the same.
-                if len(missing) <= DIFFERENT * size and not any(re.search(r"\d", w) for w in missing):
-                    done = cut[-1][1]
-                    found.append({"license": name, "start": start, "end": done, "saved": share, "missing": missing, "added": added})
+        low = max(done, at - longest)
+        near = [m[0].lower() for m in spans[low : at + longest]]
+        ranked = []
+        for name, words, distinct, place, known in prepared.get(near[at - low], ()):
+            first = max(at - place, low)
+            cut = near[first - low : at - place + len(words) - low]
+            # Short templates allow no difference, which is seen at once.
+            if cut == words or (DIFFERENT * len(words) >= 1 and len(distinct.difference(cut)) <= DIFFERENT * len(words)):
+                block = text[starts[first] : spans[first + len(cut) - 1].end()].lower().encode()
+                size = len(plain.compress(block))
+                ranked.append((size - len(known.compress(block)), len(words), size, first, name, words, cut))
+        for saved, _, size, first, name, words, cut in sorted(ranked, key=lambda r: r[:2], reverse=True):
+            missing, added = differences(words, cut)
+            # A few words are too short to compress, so the exact wording is enough.
+            alike = saved >= SAVED * size and len(missing) <= DIFFERENT * len(words)
+            if not missing + added or (alike and not any(map(_NAMING.search, missing + added))):
+                done = first + len(cut)
+                end = spans[done - 1].end()
+                found.append({"license": name, "start": starts[first], "end": end, "saved": saved / size, "missing": missing, "added": added})
+                break
     return found
 
 

@@ -21,6 +21,29 @@ def test_differences_decide():
     assert names("They hold a driving licence under no such terms, all rights and duties aside.") == []
 
 
+def test_common_wordings_are_found():
+    header = (
+        "This {} is free software; you can redistribute it and/or\n# modify it under the terms of the GNU {} Public\n"
+        "# License as published by the Free Software Foundation; either\n# version {} of the License, or (at your option) any later version."
+    )
+    wordings = {
+        "Licensed under the MIT License": "MIT",
+        "This project is licensed under the MIT License - see the file LICENSE": "MIT",
+        "and the code, released under the terms of the MIT license, is free": "MIT",
+        "// SPDX-License-Identifier: MIT": "MIT",
+        "Copyright 2031 Acme, all rights reserved": "all-rights-reserved",
+        "It is distributed under the Apache License 2.0": "Apache-2.0",
+        "Our tools are available under the GNU Affero General Public License v3.0": "AGPL-3.0",
+        "licensed under GPLv2": "GPL-2.0",
+        header.format("program", "General", "2"): "GPL-2.0-or-later",
+        header.format("program", "General", "3"): "GPL-3.0-or-later",
+        header.format("library", "Lesser General", "2.1"): "LGPL-2.1-or-later",
+        header.format("program", "Affero General", "3"): "AGPL-3.0-or-later",
+    }
+    assert {text: names(text) for text in wordings} == {text: [name] for text, name in wordings.items()}
+    assert names("He works under the general, with a license to fish and all his rights.") == []
+
+
 def test_positions_and_wrapped_lines():
     text = f"é first\n{licenses.TEMPLATES[1][1].replace('including', 'including' + chr(10))}\n{GPL}"
     found = licenses.find_licenses(text)
