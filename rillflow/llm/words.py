@@ -20,6 +20,16 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)  # odd, so it has an inverse modulo 2**64
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
 
+class Spans(NamedTuple):
+    """Where the words of some texts lie: word ``j`` is ``data[start[j]:stop[j]]``, and the words
+    of text ``i`` are those from ``first[i]`` up to ``first[i + 1]``."""
+
+    data: np.ndarray
+    start: np.ndarray
+    stop: np.ndarray
+    first: np.ndarray
+
+
 class Words(NamedTuple):
     """The words of some texts, in order: ``hashes[first[i]:first[i + 1]]`` are those of text i."""
 
@@ -62,6 +72,7 @@ def _powers(base: np.uint64, count: int, known: dict[np.uint64, np.ndarray] = {}
 _LOWER = np.arange(256)
 _LOWER[0x41:0x5B] += 32
 _BYTE_VALUES = mix(_LOWER.astype(np.uint64) + np.uint64(1))
+_EXACT_VALUES = mix(np.arange(256).astype(np.uint64) + np.uint64(1))
 
 
 def chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, pa.Array]]:
@@ -78,13 +89,14 @@ def chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, pa
         start = stop
 
 
-def split_words(texts: pa.Array, separator: np.ndarray) -> Words:
-    """Hash every word of every text; a null text has no words."""
+def word_spans(texts: pa.Array, separator: np.ndarray) -> Spans:
+    """Find every word of every text; a null text has no words."""
     texts = texts.cast(pa.large_string()).fill_null("")
     ends = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, texts.offset * 8)
     low, high = int(ends[0]), int(ends[-1])
     if high == low:
-        return Words(np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64))
+        none = np.zeros(0, np.int64)
+        return Spans(np.zeros(0, np.uint8), none, none, np.zeros(len(texts) + 1, np.int64))
     data = np.frombuffer(texts.buffers()[2], np.uint8, high - low, low)
     inside = ~separator[data]
     begins = inside.copy()
@@ -94,12 +106,40 @@ def split_words(texts: pa.Array, separator: np.ndarray) -> Words:
     finishes = inside.copy()
     finishes[:-1] &= ~inside[1:] | begins[1:]
     start, stop = np.flatnonzero(begins), np.flatnonzero(finishes) + 1
+    return Spans(data, start, stop, np.searchsorted(start, ends - low))
+
+
+def hash_words(spans: Spans, lower: bool = True) -> Words:
+    """Hash every word, with A-Z lower-cased unless ``lower`` is off."""
+    data, start, stop, first = spans
+    if not len(data):
+        return Words(np.zeros(0, np.uint64), first)
     # Sums of byte value times BASE**position: a difference of two of them, shifted back to
     # position 0, depends on the word alone.
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * _powers(_BASE, len(data)), out=sums[1:])
-    hashes = mix((sums[stop] - sums[start]) * _powers(_INVERSE, len(data))[start])
-    return Words(hashes, np.searchsorted(start, ends - low))
+    np.cumsum((_BYTE_VALUES if lower else _EXACT_VALUES)[data] * _powers(_BASE, len(data)), out=sums[1:])
+    return Words(mix((sums[stop] - sums[start]) * _powers(_INVERSE, len(data))[start]), first)
+
+
+def split_words(texts: pa.Array, separator: np.ndarray) -> Words:
+    """Hash every word of every text; a null text has no words."""
+    return hash_words(word_spans(texts, separator))
+
+
+def joined_words(spans: Spans, keep: np.ndarray) -> pa.Array:
+    """Every text again with only the words marked in ``keep``, joined by single spaces."""
+    kept = np.flatnonzero(keep)
+    text = np.searchsorted(spans.first, kept, "right") - 1
+    followed = np.zeros(len(kept), bool)
+    followed[:-1] = text[1:] == text[:-1]
+    sizes = spans.stop[kept] - spans.start[kept] + followed
+    at, _ = expand_ranges(spans.start[kept], spans.start[kept] + sizes)
+    data = spans.data[np.minimum(at, len(spans.data) - 1)] if len(at) else np.zeros(0, np.uint8)
+    ends = np.append(0, np.cumsum(sizes))
+    data[ends[1:][followed] - 1] = 0x20
+    offsets = ends[np.searchsorted(text, np.arange(len(spans.first)))]
+    buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, buffers).cast(pa.string())
 
 
 def shingle_hashes(words: Words, size: int) -> Words:
