@@ -28,7 +28,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 # Target rows per (key, bucket) task slice when the table is large enough to split.
@@ -44,8 +44,9 @@ class RollingAgg:
 
     ``kind`` is one of ``count_rows`` (rows so far, nulls included), ``count``, ``sum``
     (64-bit), ``min``, ``max``, ``min_by`` and ``max_by`` (the earliest row holding the
-    extreme value, as a struct of the value, the order columns and ``payload``), or ``first``
-    (the key's first row, as a struct of the order columns and ``payload``).
+    extreme value, as a struct of the value, the order columns and ``payload``), ``first``
+    (the key's first row, as a struct of the order columns and ``payload``), or ``previous``
+    (likewise the row before the current one).
     """
 
     kind: str
@@ -86,13 +87,17 @@ def first(name: str, payload: Sequence[str]) -> RollingAgg:
     return RollingAgg("first", name, None, tuple(payload))
 
 
+def previous(name: str, payload: Sequence[str]) -> RollingAgg:
+    return RollingAgg("previous", name, None, tuple(payload))
+
+
 def _input(agg: RollingAgg, order: Sequence[str]) -> Column:
     """The per-row value each aggregate folds."""
     if agg.kind == "count_rows":
         return F.lit(1).cast("bigint")
     c = F.col(agg.column) if agg.column else None
     if agg.kind == "count":
-        return F.when(c.isNotNull(), F.lit(1)).cast("bigint")
+        return c.isNotNull().cast("bigint")
     if agg.kind == "sum":
         return c.cast("bigint")
     if agg.kind in ("min", "max"):
@@ -104,7 +109,7 @@ def _input(agg: RollingAgg, order: Sequence[str]) -> Column:
         # The earliest row wins a tie, so order columns are negated inside a max.
         fields = [c.alias("value")] + [(-F.col(o)).alias(o) for o in order]
         return F.when(c.isNotNull(), F.struct(*fields, *[F.col(p).alias(p) for p in agg.payload]))
-    if agg.kind == "first":
+    if agg.kind in ("first", "previous"):
         return F.struct(*[F.col(o).alias(o) for o in order], *[F.col(p).alias(p) for p in agg.payload])
     raise ValueError(f"unknown rolling aggregate {agg.kind!r}")
 
@@ -118,6 +123,13 @@ def _fold(agg: RollingAgg, c: Column) -> Column:
     return F.max(c)
 
 
+def _over(agg: RollingAgg, c: Column, window: WindowSpec) -> Column:
+    """``agg`` over the rows of an ordered window up to the current row."""
+    if agg.kind == "previous":
+        return F.lag(c).over(window)
+    return _fold(agg, c).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+
 def _combine(agg: RollingAgg, earlier: Column, local: Column) -> Column:
     """Combine the summary of earlier buckets with a row's in-bucket result."""
     if agg.kind in ("count_rows", "count"):
@@ -126,9 +138,20 @@ def _combine(agg: RollingAgg, earlier: Column, local: Column) -> Column:
         return F.when(earlier.isNull(), local).when(local.isNull(), earlier).otherwise(earlier + local)
     if agg.kind in ("min", "min_by", "first"):
         return F.least(earlier, local)
+    if agg.kind == "previous":
+        return F.coalesce(local, earlier)
     return F.greatest(earlier, local)
 
 
+def _merge(agg: RollingAgg, earlier: Column, later: Column) -> Column:
+    """One summary of two, either of which may be null."""
+    if agg.kind in ("count_rows", "count", "sum"):
+        return F.coalesce(earlier + later, earlier, later)
+    if agg.kind in ("min", "min_by", "first"):
+        return F.least(earlier, later)
+    return F.greatest(earlier, later)
+
+
 def _finish(agg: RollingAgg, c: Column, order: Sequence[str]) -> Column:
     """Undo the order negation of ``max_by`` so callers see the real order values."""
     if agg.kind != "max_by":
@@ -191,32 +214,53 @@ def rolling(
     inputs = {a.name: _input(a, order) for a in aggs}
     if bounds is None:
         bounds = bucket_bounds(df, order[0], rows_per_bucket)
-    frame = (Window.unboundedPreceding, Window.currentRow)
-
     if not bounds:
-        w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(*frame)
+        w = Window.partitionBy(*keys).orderBy(*order)
         base = df.select("*", *[v.alias("_in_" + n) for n, v in inputs.items()])
-        out = base.select(
+        return base.select(
             *df.columns,
-            *[_finish(a, _fold(a, F.col("_in_" + a.name)).over(w), order).alias(a.name) for a in aggs],
+            *[_finish(a, _over(a, F.col("_in_" + a.name), w), order).alias(a.name) for a in aggs],
         )
-        return out
+    return _rolling_in_buckets(df, keys, order, aggs, bounds, None)[0]
+
+
+def rolling_on(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    aggs: Sequence[RollingAgg],
+    before: DataFrame | None,
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+) -> tuple[DataFrame, DataFrame]:
+    """``rolling`` that goes on from the summaries of earlier rows.
 
+    ``before`` holds one row of summaries per key, as an earlier call returned them. Returns the
+    rows of ``df`` with their aggregates, and the new summaries of the keys in ``df``.
+    """
+    bounds = bucket_bounds(df, order[0], rows_per_bucket)
+    return _rolling_in_buckets(df, list(keys), list(order), aggs, bounds, before)
+
+
+def _rolling_in_buckets(
+    df: DataFrame,
+    keys: list[str],
+    order: list[str],
+    aggs: Sequence[RollingAgg],
+    bounds: list[float] | None,
+    before: DataFrame | None,
+) -> tuple[DataFrame, DataFrame]:
     # One never-null grouping column: a struct of the keys compares null fields as equal, so
     # the join below can use plain equality on the very column the rows were shuffled by.
-    base = with_buckets(df, order[0], bounds).select(
-        *df.columns,
-        F.struct(*[F.col(k) for k in keys]).alias(_GROUP),
-        _BUCKET,
-        *[v.alias("_in_" + n) for n, v in inputs.items()],
-    )
+    group = F.struct(*[F.col(k) for k in keys]).alias(_GROUP)
+    bucketed = with_buckets(df, order[0], bounds) if bounds else df.withColumn(_BUCKET, F.lit(0).cast("bigint"))
+    base = bucketed.select(*df.columns, group, _BUCKET, *[_input(a, order).alias("_in_" + a.name) for a in aggs])
     # 1. running result inside each (key, bucket)
-    w_local = Window.partitionBy(_GROUP, _BUCKET).orderBy(*order).rowsBetween(*frame)
+    w_local = Window.partitionBy(_GROUP, _BUCKET).orderBy(*order)
     local = base.select(
         *df.columns,
         _GROUP,
         _BUCKET,
-        *[_fold(a, F.col("_in_" + a.name)).over(w_local).alias("_local_" + a.name) for a in aggs],
+        *[_over(a, F.col("_in_" + a.name), w_local).alias("_local_" + a.name) for a in aggs],
     )
     # 2. one summary row per (key, bucket)
     summaries = base.groupBy(_GROUP, _BUCKET).agg(
@@ -229,13 +273,23 @@ def rolling(
         _BUCKET,
         *[_fold(a, F.col("_sum_" + a.name)).over(w_prev).alias("_prev_" + a.name) for a in aggs],
     )
+    totals = summaries.groupBy(_GROUP).agg(*[_fold(a, F.col("_sum_" + a.name)).alias(a.name) for a in aggs])
+    if before is not None:
+        carried = before.select(group, *[F.col(a.name).alias("_carried_" + a.name) for a in aggs])
+
+        def onto(rows: DataFrame, prefix: str, *kept: str) -> DataFrame:
+            merged = [_merge(a, F.col("_carried_" + a.name), F.col(prefix + a.name)).alias(prefix + a.name) for a in aggs]
+            return rows.join(carried, _GROUP, "left").select(_GROUP, *kept, *merged)
+
+        earlier, totals = onto(earlier, "_prev_", _BUCKET), onto(totals, "")
     # 4. add the earlier buckets' summary to each row's local result; the rows keep the
     #    partitioning of step 1, so only the summaries are shuffled for this join
     joined = local.join(earlier, [_GROUP, _BUCKET], "left")
-    return joined.select(
+    rows = joined.select(
         *df.columns,
         *[
             _finish(a, _combine(a, F.col("_prev_" + a.name), F.col("_local_" + a.name)), order).alias(a.name)
             for a in aggs
         ],
     )
+    return rows, totals.select(*[F.col(_GROUP)[k].alias(k) for k in keys], *[a.name for a in aggs])

@@ -194,10 +194,11 @@ def running_sums_fan_out(
     csv_path: str,
     make_receiver,
     rows_path: str | None = None,
+    receivers: int = 8,
 ) -> None:
     """Compute running key sums once and deliver them to every sink: a text folder of
     ``(k,running)`` lines and a CSV folder of ``k,running`` (both replacing earlier output),
-    ``k, running`` lines sent through a per-task receiver (``open``/``process``/``close``,
+    ``k, running`` lines dealt over ``receivers`` of the caller's (``open``/``process``/``close``,
     rows ``seq, line``), and optionally the rows themselves as Parquet at ``rows_path``."""
     running = running_sum(pairs)
 
@@ -209,7 +210,7 @@ def running_sums_fan_out(
 
     def to_receiver(df: DataFrame) -> None:
         line = F.concat_ws(", ", value_text(F.col("k")), value_text(F.col("running")))
-        write_partitions(df.select("seq", line.alias("line")), make_receiver)
+        write_partitions(df.select("seq", line.alias("line")), make_receiver, keys=["seq"], targets=receivers)
 
     sinks = [to_text, to_csv, to_receiver]
     if rows_path:

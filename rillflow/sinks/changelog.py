@@ -50,10 +50,11 @@ def _batches(spark: SparkSession, path: str, first: int) -> list[str]:
     return list(itertools.takewhile(lambda folder: fs.exists(hadoop_path(f"{folder}/_SUCCESS")), folders))
 
 
-def latest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """The latest row per key across all batches written by ``batch_writer``."""
-    snapshot = max(_snapshots(spark, path), default=-1)
-    after = _batches(spark, path, snapshot + 1)
+def latest(spark: SparkSession, path: str, keys: Sequence[str], before: int | None = None) -> DataFrame:
+    """The latest row per key across all batches written by ``batch_writer``, or across those
+    with a smaller id than ``before``."""
+    snapshot = max((i for i in _snapshots(spark, path) if before is None or i < before), default=-1)
+    after = _batches(spark, path, snapshot + 1)[: None if before is None else before - snapshot - 1]
     log = spark.read.option("basePath", path).parquet(*after) if after else None
     if snapshot >= 0:
         base = f"{path}/_snapshots"

@@ -1,6 +1,6 @@
 """Key-value store upserts: one pipelined batch of ``SET key value`` per task.
 
-A client factory returns an object with ``set_many(pairs)`` and ``close()``; later writes
+A client factory takes the number of its task and returns an object with ``set_many(pairs)`` and ``close()``; later writes
 replace earlier ones. ``redis_client`` adapts a Redis server when the ``redis`` package is
 installed. Rows must hold one row per key (the latest), so the store ends in the same state
 whatever order tasks run in and however often a batch is replayed.
@@ -10,15 +10,19 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 
-def upsert_kv(df: DataFrame, make_client: Callable[[], object], key: str = "key", value: str = "value",
-              batch: int = 500) -> None:
-    """Write ``key -> value`` for every row, one client per task, pipelined in batches."""
+def upsert_kv(df: DataFrame, make_client: Callable[[int], object], key: str = "key", value: str = "value",
+              batch: int = 500, shards: int | None = None) -> None:
+    """Write ``key -> value`` for every row, one client per task, pipelined in batches.
+
+    With ``shards`` there are so many tasks, and a key always goes to the one with the same
+    number, for stores that are split by key."""
 
     def run(rows):
-        client = make_client()
+        client = make_client(TaskContext.get().partitionId())
         try:
             pending = []
             for row in rows:
@@ -31,10 +35,11 @@ def upsert_kv(df: DataFrame, make_client: Callable[[], object], key: str = "key"
         finally:
             client.close()
 
-    df.select(key, value).foreachPartition(run)
+    pairs = df.select(key, value)
+    (pairs.repartition(shards, key) if shards else pairs).foreachPartition(run)
 
 
-def kv_batch_upserter(make_client: Callable[[], object], key: str = "key", value: str = "value"):
+def kv_batch_upserter(make_client: Callable[[int], object], key: str = "key", value: str = "value"):
     """A ``foreachBatch`` function upserting each micro-batch into the store."""
 
     def write(batch_df: DataFrame, batch_id: int) -> None:
@@ -61,23 +66,3 @@ class RedisClient:
 
     def close(self) -> None:
         self._conn.close()
-
-
-class SqliteStore:
-    """A key-value store in one SQLite file with last-write-wins ``SET``: a stand-in for a
-    networked store in tests and single-machine runs. The file must be on storage every
-    task can reach."""
-
-    def __init__(self, path: str, table: str = "kv"):
-        import sqlite3
-
-        self._conn = sqlite3.connect(path, timeout=60)
-        self._table = table
-        self._conn.execute(f"CREATE TABLE IF NOT EXISTS {table} (key TEXT PRIMARY KEY, value TEXT)")
-
-    def set_many(self, pairs) -> None:
-        with self._conn:
-            self._conn.executemany(f"INSERT OR REPLACE INTO {self._table} (key, value) VALUES (?, ?)", pairs)
-
-    def close(self) -> None:
-        self._conn.close()

@@ -9,14 +9,25 @@ retried task or a replayed micro-batch leaves no duplicates.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 
-def write_partitions(df: DataFrame, make_writer: Callable[[], object], epoch_id: int = 0) -> None:
-    """Send every row of ``df`` through a writer opened once per task."""
+def write_partitions(
+    df: DataFrame,
+    make_writer: Callable[[], object],
+    epoch_id: int = 0,
+    keys: Sequence[str] = (),
+    targets: int | None = None,
+) -> None:
+    """Send every row of ``df`` through a writer opened once per task.
+
+    With ``keys`` there are ``targets`` tasks, and rows with equal keys always go to the one with
+    the same number. Writers that keep a file or database for each number then never share one."""
+    if keys:
+        df = df.repartition(targets, *keys)
 
     def run(rows):
         ctx = TaskContext.get()
@@ -33,3 +44,14 @@ def write_partitions(df: DataFrame, make_writer: Callable[[], object], epoch_id:
             writer.close(error)
 
     df.foreachPartition(run)
+
+
+def partition_batch_writer(
+    make_writer: Callable[[], object], keys: Sequence[str] = (), targets: int | None = None
+) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that sends each micro-batch through such writers."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_partitions(batch, make_writer, batch_id, keys, targets)
+
+    return write

@@ -18,17 +18,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rillflow.operators import rolling as R
 from rillflow.operators.ingest import READING_LINE, REPORT_LINE, parse_lines
 from rillflow.operators.tokenize import longer_than, tokenize
 from rillflow.plans import reports, temperature
 from rillflow.plans.words import LONG_WORD
 from rillflow.sinks.changelog import batch_writer
 from rillflow.sinks.fanout import fan_out_batches
-from rillflow.sinks.jdbc import jdbc_batch_upserter
+from rillflow.sinks.jdbc import create_if_missing, jdbc_batch_upserter
 from rillflow.sinks.keyvalue import upsert_kv
+from rillflow.sinks.partitions import write_partitions
 from rillflow.sinks.topic import ordered_messages, write_topic
+from rillflow.session import is_complete
 from rillflow.sources.streams import decode_messages
-from rillflow.streaming.rolling_state import StreamAgg, rolling_stream
+from rillflow.streaming.running import running_batches
 
 
 def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
@@ -55,6 +58,30 @@ def _foreach_batch(df: DataFrame, fn: Callable, checkpoint: str, mode: str, trig
     return _start(df.writeStream.outputMode(mode).foreachBatch(fn), checkpoint, trigger)
 
 
+def _running(
+    df: DataFrame,
+    keys: list[str],
+    order: list[str],
+    aggs: list[R.RollingAgg],
+    emit: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    trigger: dict | None,
+    **kw,
+) -> StreamingQuery:
+    """Running aggregates, whose summaries are kept beside the checkpoint."""
+    write = running_batches(keys, order, aggs, f"{checkpoint.rstrip('/')}-summaries", emit, **kw)
+    return _foreach_batch(df, write, checkpoint, "append", trigger)
+
+
+def _to_folders(out: str, *columns: str) -> Callable[[DataFrame, int], None]:
+    """Writes each micro-batch to a folder of its own, so that a replay rewrites it."""
+
+    def write(rows: DataFrame, batch_id: int) -> None:
+        rows.selectExpr(*columns).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+
+    return write
+
+
 # --- keyed pairs --------------------------------------------------------------------------
 
 def pair_totals(pairs: DataFrame, changelog: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -64,27 +91,33 @@ def pair_totals(pairs: DataFrame, changelog: str, checkpoint: str, trigger: dict
     return _foreach_batch(totals, batch_writer(changelog, ["k"]), checkpoint, "update", trigger)
 
 
-def rolling_pair_sums(pairs: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """One running key sum per arriving row, appended to Parquet files at ``out``."""
-    running = rolling_stream(pairs, ["k"], ["seq"], [StreamAgg("sum", "running", "v")])
-    return _append_files(running.select("seq", "k", "running"), out, checkpoint, trigger)
+def rolling_pair_sums(pairs: DataFrame, out: str, checkpoint: str, trigger: dict | None = None, **kw) -> StreamingQuery:
+    """One running key sum per arriving row, written to Parquet files at ``out``."""
+    emit = _to_folders(out, "seq", "k", "running")
+    return _running(pairs, ["k"], ["seq"], [R.sum_("v", "running")], emit, checkpoint, trigger, **kw)
 
 
-def rolling_pair_summary(pairs: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def rolling_pair_summary(pairs: DataFrame, out: str, checkpoint: str, trigger: dict | None = None, **kw) -> StreamingQuery:
     """Each arriving row with its key's running count, sum, min and max and their rows."""
-    aggs = [
-        StreamAgg("count_rows", "n_rows"),
-        StreamAgg("sum", "running_sum", "v"),
-        StreamAgg("min_by", "min", "v"),
-        StreamAgg("max_by", "max", "v"),
-    ]
-    running = rolling_stream(pairs, ["k"], ["seq"], aggs)
-    out_df = running.select(
-        "seq", "k", "n_rows", "running_sum",
-        F.col("min_value").alias("min_v"), F.col("max_value").alias("max_v"),
-        F.col("min_seq").alias("min_seq"), F.col("max_seq").alias("max_seq"),
+    aggs = [R.count_rows("n_rows"), R.sum_("v", "running_sum"), R.min_by("v", "_min"), R.max_by("v", "_max")]
+    emit = _to_folders(
+        out, "seq", "k", "n_rows", "running_sum",
+        "_min.value AS min_v", "_max.value AS max_v", "_min.seq AS min_seq", "_max.seq AS max_seq",
     )
-    return _append_files(out_df, out, checkpoint, trigger)
+    return _running(pairs, ["k"], ["seq"], aggs, emit, checkpoint, trigger, **kw)
+
+
+def rolling_pair_extremes(pairs: DataFrame, out: str, checkpoint: str, trigger: dict | None = None, **kw) -> StreamingQuery:
+    """Each arriving row with its key's first row so far and the whole rows that hold its smallest
+    and largest value. On a tie the earliest row holds it; until a key has a value, there is none."""
+    aggs = [R.first("_first", ["tag"]), R.min_by("v", "_min", ["tag"]), R.max_by("v", "_max", ["tag"])]
+    held = [
+        f"_{kind}.{field} AS {kind}_{name}"
+        for kind in ("min", "max")
+        for field, name in (("value", "v"), ("seq", "seq"), ("tag", "tag"))
+    ]
+    emit = _to_folders(out, "seq", "k", "_first.tag AS first_tag", *held)
+    return _running(pairs, ["k"], ["seq"], aggs, emit, checkpoint, trigger, **kw)
 
 
 # --- case reports -------------------------------------------------------------------------
@@ -94,29 +127,70 @@ def _valid_reports(lines: DataFrame) -> DataFrame:
     return parsed.filter(F.col("_reason").isNull()).select("seq", "dt", "province", "adds", "possibles")
 
 
-def running_province_totals(lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """One row per valid report line with its (dt, province) running totals."""
-    return _append_files(_running_reports(lines), out, checkpoint, trigger)
+_REPORT_SUMS = [R.sum_("adds", "_a"), R.sum_("possibles", "_p")]
+_REPORT_TOTALS = ["seq", *reports.KEYS, "_a AS adds", "_p AS possibles"]
 
 
-def _running_reports(lines: DataFrame) -> DataFrame:
-    rows = _valid_reports(lines).withColumnRenamed("adds", "_a").withColumnRenamed("possibles", "_p")
-    aggs = [StreamAgg("sum", "adds", "_a"), StreamAgg("sum", "possibles", "_p")]
-    running = rolling_stream(rows, reports.KEYS, ["seq"], aggs)
-    return running.select("seq", "dt", "province", "adds", "possibles")
+def running_province_totals(lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None, **kw) -> StreamingQuery:
+    """One row per valid report line with its (dt, province) running totals."""
+    emit = _to_folders(out, *_REPORT_TOTALS)
+    return _running(_valid_reports(lines), reports.KEYS, ["seq"], _REPORT_SUMS, emit, checkpoint, trigger, **kw)
 
 
 def province_totals_to_db(
     lines: DataFrame, url: str, table: str, checkpoint: str, props: dict | None = None, trigger: dict | None = None
 ) -> StreamingQuery:
     """Keep a database table of (dt, province) totals current: update-mode totals, one bulk
-    upsert per micro-batch. The table must have a unique key on (dt, province)."""
+    upsert per micro-batch. An existing table needs a unique key on (dt, province) and is used as
+    it is; a missing one is created."""
+    create_if_missing(lines.sparkSession, url, table, reports.TABLE_COLUMNS, reports.KEYS, props)
     totals = reports.province_totals(_valid_reports(lines))
     return _foreach_batch(totals, jdbc_batch_upserter(url, table, reports.KEYS, props), checkpoint, "update", trigger)
 
 
+def province_totals_takeover(
+    lines: DataFrame,
+    stored: Callable[[], DataFrame | None],
+    make_writer: Callable[[], object],
+    checkpoint: str,
+    targets: int = 8,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Go on from the totals that an earlier job has left in a table.
+
+    ``stored`` reads that table (``dt, province, adds, possibles``), or returns None if there is
+    none yet. It is called once in the life of a checkpoint, and its content is saved beside it.
+    What is written are always whole totals: those saved plus those of the stream so far. So
+    neither a repeated micro-batch nor a restart counts anything twice, though the table has
+    changed meanwhile. Each task of a micro-batch opens one writer (see ``write_partitions``),
+    which must replace rows by (dt, province) and may create the table; its errors fail the job.
+    """
+    base = f"{checkpoint.rstrip('/')}-taken-over"
+    spark = lines.sparkSession
+    if not is_complete(spark, base):
+        before = stored()
+        if before is None:
+            before = spark.createDataFrame([], "dt string, province string, adds long, possibles long")
+        before.select(*reports.KEYS, "adds", "possibles").write.mode("overwrite").parquet(base)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        before = batch.sparkSession.read.parquet(base).withColumnsRenamed({"adds": "_a", "possibles": "_p"})
+        whole = {
+            "adds": F.col("adds") + F.coalesce("_a", F.lit(0)),
+            "possibles": F.col("possibles") + F.coalesce("_p", F.lit(0)),
+        }
+        rows = batch.join(before, reports.KEYS, "left").withColumns(whole).drop("_a", "_p")
+        write_partitions(rows, make_writer, batch_id, reports.KEYS, targets)
+
+    return _foreach_batch(reports.province_totals(_valid_reports(lines)), write, checkpoint, "update", trigger)
+
+
 def province_totals_to_kv(
-    lines: DataFrame, make_client: Callable[[], object], checkpoint: str, trigger: dict | None = None
+    lines: DataFrame,
+    make_client: Callable[[int], object],
+    checkpoint: str,
+    shards: int | None = None,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
     """Keep a key-value store of ``dt_province -> adds_possibles`` current. Within a batch,
     when two (dt, province) pairs share a key text, the one with the later line wins, as it
@@ -131,7 +205,7 @@ def province_totals_to_kv(
     def write(batch: DataFrame, batch_id: int) -> None:
         kv = reports.total_key_values(batch)
         latest = kv.groupBy("key").agg(F.max_by("value", "seq").alias("value"))
-        upsert_kv(latest, make_client)
+        upsert_kv(latest, make_client, shards=shards)
 
     return _foreach_batch(totals, write, checkpoint, "update", trigger)
 
@@ -148,16 +222,15 @@ def province_totals_to_topic(
     """Publish every running total as a message ``dt_province_adds_possibles``; per key,
     messages are sent in line order. Without keys (``keyed=False``) they are spread and
     ordered in the same way, and the key is left out at the end."""
-    running = _running_reports(lines)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        msgs = ordered_messages(reports.total_messages(batch, topic))
+        msgs = ordered_messages(reports.total_messages(batch.selectExpr(*_REPORT_TOTALS), topic))
         if not keyed:
             msgs = msgs.withColumn("key", F.lit(None).cast("binary"))
         target = f"{path}/batch_id={batch_id}" if path else None
         write_topic(msgs, bootstrap_servers, target, mode="overwrite")
 
-    return _foreach_batch(running, write, checkpoint, "append", trigger)
+    return _running(_valid_reports(lines), reports.KEYS, ["seq"], _REPORT_SUMS, write, checkpoint, trigger)
 
 
 def topic_province_totals(
@@ -187,6 +260,33 @@ def decoded_topic(messages: DataFrame, out: str, checkpoint: str, trigger: dict
     return _append_files(decode_messages(messages), out, checkpoint, trigger)
 
 
+def deduplicated_topic(
+    messages: DataFrame, out: str, checkpoint: str, within: str = "30 seconds", trigger: dict | None = None, **kw
+) -> StreamingQuery:
+    """Messages without redeliveries, written unchanged to ``out``.
+
+    A message is a redelivery if its partition held one with the same key and value before it, and
+    its time is at most ``within`` after that of the last of these, dropped ones included, or
+    before it. As times may go back, no content is ever forgotten; what is kept for each is a digest
+    with the offset and time of its last message.
+    """
+    def part(name: str):
+        # The size keeps null apart from empty, and the key from the value.
+        size = F.concat(F.coalesce(F.octet_length(name).cast("string"), F.lit("null")), F.lit(":"))
+        return F.concat(F.encode(size, "UTF-8"), F.coalesce(name, F.lit(b"")))
+
+    rows = messages.select("partition", "offset", "timestamp", "key", "value")
+    rows = rows.withColumn("_content", F.unhex(F.sha2(F.concat(part("key"), part("value")), 256)))
+    write = _to_folders(out, "partition", "offset", "timestamp", "key", "value")
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        again = F.col("timestamp") <= F.col("_before.timestamp") + F.expr(f"INTERVAL {within}")
+        write(batch.where(~F.coalesce(again, F.lit(False))), batch_id)
+
+    last = R.previous("_before", ["timestamp"])
+    return _running(rows, ["partition", "_content"], ["offset"], [last], emit, checkpoint, trigger, **kw)
+
+
 # --- temperature readings -----------------------------------------------------------------
 
 def screen_readings(lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -243,11 +343,11 @@ def windowed_word_counts(
     return _append_files(out_df, out, checkpoint, trigger)
 
 
-def running_long_words(lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def running_long_words(lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None, **kw) -> StreamingQuery:
     """For each long-word occurrence on the stream, how often the word has occurred so far."""
     words = longer_than(tokenize(lines, "value", keep=["line_id"], token="word"), "word", LONG_WORD)
-    running = rolling_stream(words, ["word"], ["line_id", "pos"], [StreamAgg("count_rows", "cnt")])
-    return _append_files(running.select("line_id", "pos", "word", "cnt"), out, checkpoint, trigger)
+    emit = _to_folders(out, "line_id", "pos", "word", "cnt")
+    return _running(words, ["word"], ["line_id", "pos"], [R.count_rows("cnt")], emit, checkpoint, trigger, **kw)
 
 
 def ingest_lines(lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:

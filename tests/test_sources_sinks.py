@@ -1,15 +1,20 @@
+import datetime as dt
+import json
 import os
-import sqlite3
+import random
 import uuid
 
+import pytest
+
 from pyspark.sql import types as T
 
 from rillflow.sinks.files import write_csv, write_text
-from rillflow.sinks.jdbc import execute, upsert_jdbc
-from rillflow.sinks.keyvalue import SqliteStore, upsert_kv
+from rillflow.sinks.archive import write_archive
+from rillflow.sinks.jdbc import create_if_missing, execute, upsert_jdbc
+from rillflow.sinks.keyvalue import upsert_kv
 from rillflow.sinks.partitions import write_partitions
+from rillflow.sources.archive import MESSAGES, read_archive
 from rillflow.sources.jdbc import read_jdbc_query, read_jdbc_ranges, read_jdbc_table
-from rillflow.sources.sqlite import SqliteRowWriter, read_sqlite_table
 from rillflow.sources.streams import decode_messages
 from rillflow.sources.text_files import read_text_folder
 
@@ -60,17 +65,19 @@ def test_jdbc_reads_keep_nulls_and_duplicates(spark):
     assert sorted(map(tuple, q.collect())) == [(2, "b"), (2, "b"), (3, None), (9, "d")]
 
 
-def test_jdbc_upsert_is_idempotent(spark):
+def test_jdbc_upsert_into_a_created_and_then_an_existing_table(spark):
     url = _derby(spark)
-    execute(spark, url, ['CREATE TABLE YQ ("dt" VARCHAR(40) NOT NULL, "province" VARCHAR(40) NOT NULL, '
-                         '"adds" BIGINT, "possibles" BIGINT, PRIMARY KEY ("dt", "province"))'])
+    columns = {"dt": "VARCHAR(40)", "province": "VARCHAR(40)", "adds": "BIGINT", "possibles": "BIGINT"}
+    keys, fields = ["dt", "province"], "dt string, province string, adds long, possibles long"
     props = {"createTableColumnTypes": "dt VARCHAR(40), province VARCHAR(40)"}
-    b1 = spark.createDataFrame([("2020-7-1", "beijing", 4, 6), ("2020-7-3", "tianjin", 2, 1)], "dt string, province string, adds long, possibles long")
-    b2 = spark.createDataFrame([("2020-7-1", "beijing", 3, 6)], "dt string, province string, adds long, possibles long")
-    for batch in (b1, b2, b2):  # the second batch is delivered twice
-        upsert_jdbc(batch, url, "YQ", ["dt", "province"], props)
-    got = sorted(map(tuple, spark.read.jdbc(url, "YQ").collect()))
-    assert got == [("2020-7-1", "beijing", 3, 6), ("2020-7-3", "tianjin", 2, 1)]
+    first = [("2031-3-9", "Nordmark", 12, 0), ("2031-3-9", "Ost_see", None, 7)]
+    second = [("2031-3-9", "Nordmark", -4, 1), ("2031-3-09", "Nordmark", 5, 5)]
+    created = []
+    for batch in (first, second, second):  # the second batch is delivered twice
+        created.append(create_if_missing(spark, url, "TOTALS", columns, keys))
+        upsert_jdbc(spark.createDataFrame(batch, fields), url, "TOTALS", keys, props)
+    assert created == [True, False, False]
+    assert set(map(tuple, spark.read.jdbc(url, "TOTALS").collect())) == {first[1], *second}
 
 
 def test_decode_replaces_invalid_bytes(spark):
@@ -81,28 +88,100 @@ def test_decode_replaces_invalid_bytes(spark):
     assert got == [None if v is None else v.decode("utf-8", "replace") for v in raw]
 
 
-def test_partition_writer_and_sqlite_reader_round_trip(spark, scratch):
-    os.makedirs(scratch, exist_ok=True)
-    db = f"{scratch}/t.db"
-    con = sqlite3.connect(db)
-    con.execute("CREATE TABLE pairs (seq INTEGER PRIMARY KEY, k INTEGER, v INTEGER, tag TEXT)")
-    con.close()
-    rows = [(i, i % 3, None if i % 5 == 0 else i, None if i % 7 == 0 else f"t{i}") for i in range(200)]
-    df = spark.createDataFrame(rows, "seq bigint, k int, v int, tag string").repartition(4)
-    for _ in range(2):  # a retried job leaves no duplicates
-        write_partitions(df, lambda: SqliteRowWriter(db, "pairs", ["seq", "k", "v", "tag"]))
-    back = read_sqlite_table(spark, db, "pairs", "seq BIGINT, k INT, v INT, tag STRING", parts=3)
-    assert sorted(map(tuple, back.collect())) == rows
-
-
-def test_key_value_upsert_last_write_wins(spark, scratch):
-    os.makedirs(scratch, exist_ok=True)
-    path = f"{scratch}/kv.db"
-    SqliteStore(path).close()
-    upsert_kv(spark.createDataFrame([("2020-7-1_beijing", "4_6")], "key string, value string"), lambda: SqliteStore(path))
-    upsert_kv(spark.createDataFrame([("2020-7-1_beijing", "3_6"), ("x", "1_1")], "key string, value string"), lambda: SqliteStore(path))
-    got = sorted(map(tuple, read_sqlite_table(spark, path, "kv", "key STRING, value STRING").collect()))
-    assert got == [("2020-7-1_beijing", "3_6"), ("x", "1_1")]
+def _line_file_writer(folder):
+    """A writer that keeps a file of lines for each task number."""
+
+    class LineFile:
+        def open(self, number, epoch):
+            os.makedirs(folder, exist_ok=True)
+            self.path, self.lines = f"{folder}/{number}-{epoch}", []
+            return True
+
+        def process(self, row):
+            if row.k == 13:
+                raise ValueError("no such key")
+            self.lines.append(json.dumps([row.k, row.v]))
+
+        def close(self, error):
+            if error is None:
+                with open(self.path, "w") as file:
+                    file.write("\n".join(self.lines))
+
+    return LineFile
+
+
+def test_writers_get_each_key_under_the_same_number(spark, scratch):
+    writer = _line_file_writer(scratch)
+    rows = [(i % 40, i) for i in range(1000) if i % 40 != 13]
+    df = spark.createDataFrame(rows, "k int, v int")
+    for epoch in (0, 1):
+        write_partitions(df.where(f"v % 2 = {epoch}"), writer, epoch, keys=["k"], targets=3)
+    found, homes = [], {}
+    for name in os.listdir(scratch):
+        with open(f"{scratch}/{name}") as file:
+            for k, v in map(json.loads, file):
+                found.append((k, v))
+                homes.setdefault(k, set()).add(name.split("-")[0])
+    assert sorted(found) == sorted(rows)
+    assert all(len(numbers) == 1 for numbers in homes.values()) and len(set.union(*homes.values())) == 3
+    with pytest.raises(Exception, match="no such key"):
+        write_partitions(spark.createDataFrame([(13, 1)], "k int, v int"), writer, 2)
+
+
+def test_key_value_upsert_sends_a_key_to_its_shard(spark, scratch):
+    def client(shard):
+        class Store:
+            def set_many(self, pairs):
+                for key, value in pairs:
+                    os.makedirs(f"{scratch}/{shard}", exist_ok=True)
+                    with open(f"{scratch}/{shard}/{key}", "w") as file:
+                        file.write(value)
+
+            def close(self):
+                pass
+
+        return Store()
+
+    for values in ({f"k{i}": f"{i}" for i in range(30)}, {"k3": "new", "x": "1"}):
+        upsert_kv(spark.createDataFrame(list(values.items()), "key string, value string"), client, shards=4)
+    stored = {}
+    for shard in os.listdir(scratch):
+        for key in os.listdir(f"{scratch}/{shard}"):
+            assert key not in stored
+            with open(f"{scratch}/{shard}/{key}") as file:
+                stored[key] = file.read()
+    assert stored == {**{f"k{i}": f"{i}" for i in range(30)}, "k3": "new", "x": "1"}
+
+
+def _messages(first, last):
+    rnd = random.Random(first)
+    some = lambda: rnd.choice([None, b"", b"\xff\x00", rnd.randbytes(rnd.randint(1, 3000))])
+    start = dt.datetime(2031, 3, 1, 0, 0, 0, 7)
+    return [(i % 3, i, start + dt.timedelta(microseconds=i), some(), some()) for i in range(first, last)]
+
+
+def test_archive_returns_every_message_once_for_any_number_of_parts(spark, scratch):
+    rows = _messages(0, 6000)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")  # many blocks in each file
+    try:
+        assert write_archive(spark.createDataFrame(rows, MESSAGES).repartition(2), scratch) == 6000
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    for parts in (1, 3, 16):
+        got = read_archive(spark, scratch, parts)
+        assert got.rdd.getNumPartitions() == parts
+        assert sorted(map(tuple, got.collect()), key=lambda r: r[1]) == rows
+
+
+def test_archive_stream_reads_new_files_once_across_restarts(spark, scratch):
+    from rillflow.streaming import jobs
+
+    inbox, out = f"{scratch}/in", f"{scratch}/out"
+    for first in (0, 100, 200):
+        write_archive(spark.createDataFrame(_messages(first, first + 100), MESSAGES), inbox)
+        jobs.run_to_end(jobs.ingest_lines(read_archive(spark, inbox, 3, stream=True), out, f"{scratch}/checkpoint"))
+    got = [r.offset for r in spark.read.parquet(out).select("offset").collect()]
+    assert sorted(got) == list(range(300))
 
 
 def test_text_and_csv_sinks(spark, scratch):

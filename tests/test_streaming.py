@@ -9,6 +9,14 @@ F3 = [(1, 200, 66, "a"), (2, 100, 65, "b"), (3, 200, 66, "c"), (4, 200, 56, "d")
 SCHEMA = "seq bigint, k int, v int, tag string"
 
 
+def _run(spark, scratch, batches, schema, start):
+    """Feed ``batches`` one by one, with a restart of the job before each."""
+    fields = spark.createDataFrame([], schema).schema
+    for batch in batches:
+        _drop(spark, batch, schema, f"{scratch}/in")
+        jobs.run_to_end(start(watch_folder(spark, f"{scratch}/in", fields), f"{scratch}/out", f"{scratch}/ckpt"))
+
+
 def _drop(spark, rows, schema, inbox):
     spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(inbox)
 
@@ -149,3 +157,112 @@ def test_summary_stream_matches_brute_force_over_many_keys(spark, scratch):
     got = {r.seq: (r.n_rows, r.running_sum, r.min_v, r.min_seq, r.max_v, r.max_seq)
            for r in spark.read.parquet(out).collect()}
     assert got == want
+
+
+def _extremes(rows):
+    state, result = {}, {}
+    for seq, k, v, tag in rows:
+        first, low, high = state.get(k, (tag, None, None))
+        if v is not None:
+            low = (v, seq, tag) if low is None or v < low[0] else low
+            high = (v, seq, tag) if high is None or v > high[0] else high
+        state[k] = first, low, high
+        result[seq] = (k, first, *(low or (None,) * 3), *(high or (None,) * 3))
+    return result
+
+
+def test_extremes_hold_whole_rows_and_a_busy_key_is_split(spark, scratch):
+    import random
+
+    rnd = random.Random(2)
+    rows = [(i, rnd.choice([1, 1, 1, 2, 3]), rnd.choice([None, 0, 5, -5, 2**31 - 1]), rnd.choice([None, "a", "é"])) for i in range(900)]
+    job = lambda stream, out, ckpt: jobs.rolling_pair_extremes(stream, out, ckpt, rows_per_bucket=50)
+    _run(spark, scratch, [rows[:1], rows[1:400], rows[400:]], SCHEMA, job)
+    got = {r.seq: r[1:-1] for r in spark.read.parquet(f"{scratch}/out").collect()}
+    assert got == _extremes(rows)
+
+
+def test_a_micro_batch_delivered_again_changes_nothing(spark, scratch):
+    from rillflow.operators import rolling as R
+    from rillflow.streaming.running import running_batches
+
+    seen = {}
+    emit = lambda rows, batch_id: seen.setdefault(batch_id, []).append(sorted((r.seq, r.total) for r in rows.collect()))
+    write = running_batches(["k"], ["seq"], [R.sum_("v", "total")], scratch, emit)
+    batches = [spark.createDataFrame(rows, SCHEMA) for rows in (F3[:3], F3[3:5], F3[5:])]
+    for i in (0, 0, 1, 2, 1, 2):
+        write(batches[i], i)
+    assert seen[1] == [[(4, 188), (5, 854)]] * 2 and seen[2] == [[(6, 98), (7, 108)]] * 2
+
+
+def test_redeliveries_are_compared_with_the_last_equal_message(spark, scratch):
+    t = lambda s: dt.datetime(2031, 3, 1, tzinfo=dt.timezone.utc) + dt.timedelta(seconds=s)
+    a, schema = b"a", "partition int, offset long, timestamp timestamp, key binary, value binary"
+    rows = [
+        (0, 1, t(0), None, a),
+        (0, 2, t(30), None, a),  # dropped, and compared with the next one
+        (1, 2, t(30), None, a),  # another partition
+        (0, 3, t(60), None, a),  # dropped: 30 s after the one just dropped
+        (0, 4, t(60), b"", a),  # an empty key is another one than none
+        (0, 5, t(91), None, a),
+        (0, 6, t(10), None, a),  # dropped: before the last one
+        (0, 7, t(41), None, a),
+        (0, 8, t(41), None, None),
+        (0, 9, t(42), None, b""),
+        (0, 10, t(42), None, None),  # dropped
+    ]
+    _run(spark, scratch, [rows[:2], rows[2:4], rows[4:7], rows[7:]], schema, jobs.deduplicated_topic)
+    got = spark.read.parquet(f"{scratch}/out").collect()
+    kept = [rows[i] for i in (0, 2, 4, 5, 7, 8, 9)]
+    assert sorted((r.partition, r.offset) for r in got) == sorted(r[:2] for r in kept)
+
+
+def test_takeover_goes_on_from_stored_totals(spark, scratch):
+    import json
+    import os
+
+    table = f"{scratch}/table"
+
+    def writer():
+        class Rows:
+            def open(self, number, epoch):
+                os.makedirs(table, exist_ok=True)
+                return True
+
+            def process(self, row):
+                with open(f"{table}/{row.dt} {row.province}", "w") as file:
+                    json.dump([row.dt, row.province, row.adds, row.possibles], file)
+
+            def close(self, error):
+                pass
+
+        return Rows()
+
+    def content():
+        rows = []
+        for name in os.listdir(table) if os.path.isdir(table) else ():
+            with open(f"{table}/{name}") as file:
+                rows.append(tuple(json.load(file)))
+        return spark.createDataFrame(rows, "dt string, province string, adds long, possibles long") if rows else None
+
+    job = lambda stream, _, ckpt: jobs.province_totals_takeover(stream, content, writer, ckpt, targets=2)
+    batches = [[(1, "d a 1 1"), (2, "d b 5 0"), (3, "bad")], [(4, "d a -3 2")], [(5, "d a 1 1"), (6, "e a 7 7")]]
+    _run(spark, f"{scratch}/one", batches, "seq long, value string", job)
+    want = {("d", "a", -1, 4), ("d", "b", 5, 0), ("e", "a", 7, 7)}
+    assert set(map(tuple, content().collect())) == want
+    # A second job, with a checkpoint of its own, adds to what the first has left.
+    _run(spark, f"{scratch}/two", [[(7, "d a 10 0")], [(8, "f f 1 1")]], "seq long, value string", job)
+    assert set(map(tuple, content().collect())) == {("d", "a", 9, 4), ("d", "b", 5, 0), ("e", "a", 7, 7), ("f", "f", 1, 1)}
+
+
+def test_word_counts_from_a_growing_folder_of_text_files(spark, scratch):
+    import os
+
+    from rillflow.sources.streams import watch_text_folder
+
+    os.makedirs(f"{scratch}/in")
+    for name, text in (("a.txt", "lo la\nlo"), ("b.txt", "lo\r\nLo\n")):
+        with open(f"{scratch}/in/{name}", "w", newline="") as file:
+            file.write(text)
+        jobs.run_to_end(jobs.word_counts(watch_text_folder(spark, f"{scratch}/in"), f"{scratch}/log", f"{scratch}/ckpt"))
+    assert {r.word: r.cnt for r in latest(spark, f"{scratch}/log", ["word"]).collect()} == {"lo": 3, "la": 1, "Lo": 1}
