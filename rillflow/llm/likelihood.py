@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +33,11 @@ SIDES = (-2, -1, 1, 2)
 MASKED = 4
 #: A training task gets so many words at least, or its steps would be too few to learn from.
 TASK_WORDS = 4_000_000
+#: Words of one group that are trained on together.
+BLOCK = 32
+#: How training tasks send what they learned, and how many of them are averaged at once.
+PIECES, FAN_IN = 16, 64
+_LEARNED = "task long, piece long, words double, weights binary"
 _OUTPUTS = GROUPS * MEMBERS
 _OWN = _OUTPUTS - SHARED
 _SHAPES = {
@@ -101,56 +107,86 @@ def contexts(words: Words, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return ids, beside, place
 
 
-def _softmax(scores: np.ndarray) -> np.ndarray:
-    scores = np.exp(scores - scores.max(1, keepdims=True))
-    return scores / scores.sum(1, keepdims=True)
-
-
 def _hidden(w: Weights, beside: np.ndarray) -> np.ndarray:
-    return np.tanh(sum(w["words"][beside[:, k]] * w["places"][k] for k in range(len(SIDES))))
+    return np.tanh(sum((w["words"] * w["places"][k])[beside[:, k]] for k in range(len(SIDES))))
 
 
-def _by_group(ids: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    order = np.argsort(ids, kind="stable")
+def _by_group(ids: np.ndarray) -> tuple[np.ndarray, list[tuple[slice, slice]]]:
+    """An order of the words by group, and for each group its words in that order and its members."""
+    order = np.argsort(ids.astype(np.int16), kind="stable")
     bounds = np.searchsorted(ids[order], np.arange(GROUPS + 1) * MEMBERS)
-    for g in range(GROUPS):
-        if bounds[g] < bounds[g + 1]:
-            yield g, order[bounds[g] : bounds[g + 1]]
+    parts = [(slice(bounds[g], bounds[g + 1]), slice(g * MEMBERS, (g + 1) * MEMBERS)) for g in range(GROUPS)]
+    return order, [part for part in parts if part[0].start < part[0].stop]
 
 
 def log_probabilities(w: Weights, ids: np.ndarray, beside: np.ndarray) -> np.ndarray:
     """Of each word, given the words beside it."""
-    hidden = _hidden(w, beside)
-    result = np.log(_softmax(hidden @ w["groups"].T + w["group_bias"].T)[np.arange(len(ids)), ids // MEMBERS])
-    for g, rows in _by_group(ids):
-        own = slice(g * MEMBERS, (g + 1) * MEMBERS)
-        chance = _softmax(hidden[rows] @ w["members"][own].T + w["member_bias"][own].T)
-        result[rows] += np.log(chance[np.arange(len(rows)), ids[rows] % MEMBERS])
+
+    def chosen(scores: np.ndarray, which: np.ndarray) -> np.ndarray:
+        scores -= scores.max(0)
+        picked = scores[which, np.arange(len(which))]
+        return picked - np.log(np.exp(scores, out=scores).sum(0))
+
+    order, parts = _by_group(ids)
+    hidden, ids = _hidden(w, beside[order]), ids[order]
+    found = chosen(w["groups"] @ hidden.T + w["group_bias"], ids // MEMBERS)
+    for rows, own in parts:
+        found[rows] += chosen(w["members"][own] @ hidden[rows].T + w["member_bias"][own], ids[rows] % MEMBERS)
+    result = np.empty_like(found)
+    result[order] = found
     return result
 
 
+def _blocks(ids: np.ndarray, parts: list[tuple[slice, slice]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Deals words in order of their group into blocks of ``BLOCK`` cells, each of one group: the
+    cell of every word, the group of every block, and the first block of every group."""
+    sizes = np.array([rows.stop - rows.start for rows, _ in parts])
+    groups = np.array([own.start // MEMBERS for _, own in parts])
+    blocks = -(-sizes // BLOCK)
+    first = np.cumsum(blocks) - blocks
+    cells = np.arange(len(ids)) + np.repeat(first * BLOCK - (np.cumsum(sizes) - sizes), sizes)
+    return cells, np.repeat(groups, blocks), first
+
+
+def _softmax(scores: np.ndarray, axis: int = 0) -> np.ndarray:
+    """Along an axis, in place."""
+    scores -= scores.max(axis, keepdims=True)
+    np.exp(scores, out=scores)
+    scores /= scores.sum(axis, keepdims=True)
+    return scores
+
+
 def train_step(flat: np.ndarray, seen: np.ndarray, ids: np.ndarray, beside: np.ndarray, rate: float) -> None:
     """Move the weights towards predicting some masked words, with adaptive steps."""
     w, slope = _unpack(flat), np.zeros_like(flat)
     d = _unpack(slope)
+    order, parts = _by_group(ids)
+    ids, beside = ids[order], beside[order]
     hidden = _hidden(w, beside)
-    error = _softmax(hidden @ w["groups"].T + w["group_bias"].T)
-    error[np.arange(len(ids)), ids // MEMBERS] -= 1
-    d["groups"][:], d["group_bias"][:, 0] = error.T @ hidden, error.sum(0)
-    back = error @ w["groups"]
-    for g, rows in _by_group(ids):
-        own = slice(g * MEMBERS, (g + 1) * MEMBERS)
-        error = _softmax(hidden[rows] @ w["members"][own].T + w["member_bias"][own].T)
-        error[np.arange(len(rows)), ids[rows] % MEMBERS] -= 1
-        d["members"][own], d["member_bias"][own, 0] = error.T @ hidden[rows], error.sum(0)
-        back[rows] += error @ w["members"][own]
+    error = _softmax(w["groups"] @ hidden.T + w["group_bias"])
+    error[ids // MEMBERS, np.arange(len(ids))] -= 1
+    d["groups"][:], d["group_bias"][:, 0] = error @ hidden, error.sum(1)
+    back = error.T @ w["groups"]
+    # All groups at once, in blocks of equal size. The bias is the weight of a column of ones;
+    # cells without a word are all zero, so they change nothing.
+    cells, groups, first = _blocks(ids, parts)
+    inputs = np.zeros((len(groups) * BLOCK, WIDTH + 1), np.float32)
+    inputs[cells, :WIDTH], inputs[cells, WIDTH] = hidden, 1
+    inputs = inputs.reshape(-1, BLOCK, WIDTH + 1)
+    members = np.hstack([w["members"], w["member_bias"]]).reshape(GROUPS, MEMBERS, -1)[groups]
+    error = _softmax(members @ inputs.transpose(0, 2, 1), axis=1)
+    error[cells // BLOCK, ids % MEMBERS, cells % BLOCK] -= 1
+    sums, own = np.add.reduceat(error @ inputs, first), groups[first]
+    d["members"].reshape(GROUPS, MEMBERS, -1)[own] = sums[:, :, :WIDTH]
+    d["member_bias"].reshape(GROUPS, MEMBERS)[own] = sums[:, :, WIDTH]
+    back += (error.transpose(0, 2, 1) @ members).reshape(-1, WIDTH + 1)[cells, :WIDTH]
     back *= 1 - hidden**2
     for k in range(len(SIDES)):
-        d["places"][k] = (back * w["words"][beside[:, k]]).sum(0)
-        order = np.argsort(beside[:, k], kind="stable")
-        sums = beside[order, k]
-        first = np.flatnonzero(np.diff(sums, prepend=-1))
-        d["words"][sums[first]] += np.add.reduceat((back * w["places"][k])[order], first)
+        d["places"][k] = np.einsum("ij,ij->j", back, w["words"][beside[:, k]])
+    # What reaches each word, summed over all places where it stands beside a masked one.
+    reached = back[:, None] * w["places"]
+    at = beside[:, :, None] * WIDTH + np.arange(WIDTH, dtype=np.int32)
+    d["words"][:] = np.bincount(at.ravel(), reached.ravel(), w["words"].size).reshape(-1, WIDTH)
     slope /= len(ids)
     seen += slope**2
     flat -= rate * slope / np.sqrt(seen)
@@ -170,12 +206,6 @@ def _summed(rows: DataFrame, size: int) -> np.ndarray:
     return result
 
 
-def _rows(values: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [pa.array(np.arange(len(values), dtype=np.int32)), pa.array(values.astype(float))], ["place", "value"]
-    )
-
-
 def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
     """How often each word (``word``, its hash) occurs in all texts (``n``)."""
 
@@ -221,13 +251,35 @@ def train(docs: DataFrame, *, text: str = "text", rate: float = 0.05, batch: int
     known = np.zeros(_OUTPUTS)
     known[: len(frequent)], known[_OWN:] = top["n"].to_numpy()[order], shared
     state = np.append(initial_weights(known), np.full(_SIZE, 1e-6, np.float32))
-    texts = docs.select(text).coalesce(max(1, total // TASK_WORDS))
+    tasks = max(1, total // TASK_WORDS)
+    texts = docs.select(text).coalesce(tasks)
     for turn in range(MASKED if total else 0):
-        state = _round(texts, state, frequent, turn, rate, batch)
+        state = _round(texts, tasks, state, frequent, turn, rate, batch)
     return Model(state[:_SIZE], frequent, shared, vocabulary)
 
 
-def _round(texts: DataFrame, state: np.ndarray, frequent: np.ndarray, turn: int, rate: float, batch: int) -> np.ndarray:
+def _averaged(found: DataFrame, tasks: int) -> np.ndarray | None:
+    """The mean of what the tasks learned, weighted by their words.
+
+    Each sends its weights in ``PIECES``. A task adds up one piece of at most ``FAN_IN`` others, so
+    none gets more to do however many there are, and the driver gets one network.
+    """
+
+    def mean(sent: pa.Table) -> pa.Table:
+        words = sent["words"].to_numpy()
+        pieces = np.stack([np.frombuffer(b, np.float32) for b in sent["weights"].to_pylist()])
+        weights = (words @ pieces / words.sum()).astype(np.float32)
+        task = sent["task"][0].as_py() // FAN_IN
+        return pa.table({"task": [task], "piece": sent["piece"][:1], "words": [words.sum()], "weights": [weights.tobytes()]})
+
+    while tasks > 1:
+        found = found.groupBy("piece", F.floor(F.col("task") / FAN_IN)).applyInArrow(mean, _LEARNED)
+        tasks = -(-tasks // FAN_IN)
+    rows = sorted(found.select("piece", "weights").collect())
+    return np.concatenate([np.frombuffer(row.weights, np.float32) for row in rows]) if rows else None
+
+
+def _round(texts: DataFrame, tasks: int, state: np.ndarray, frequent: np.ndarray, turn: int, rate: float, batch: int) -> np.ndarray:
     """Train on the words whose turn it is; weights and step sizes are averaged over the tasks."""
     sent = texts.sparkSession.sparkContext.broadcast((state, frequent))
 
@@ -242,10 +294,13 @@ def _round(texts: DataFrame, state: np.ndarray, frequent: np.ndarray, turn: int,
                 train_step(state[:_SIZE], state[_SIZE:], ids[some], beside[some], rate)
             words += len(masked)
         if words:
-            yield _rows(np.append(state * float(words), words))
+            pieces = [piece.tobytes() for piece in np.array_split(state, PIECES)]
+            task = np.full(PIECES, TaskContext.get().partitionId())
+            columns = {"task": task, "piece": np.arange(PIECES), "words": np.full(PIECES, float(words)), "weights": pieces}
+            yield pa.RecordBatch.from_pydict(columns)
 
-    total = _summed(texts.mapInArrow(learn, "place int, value double"), 2 * _SIZE + 1)
-    return (total[:-1] / total[-1]).astype(np.float32) if total[-1] else state
+    learned = _averaged(texts.mapInArrow(learn, _LEARNED), tasks)
+    return state if learned is None else learned
 
 
 def score_likelihood(docs: DataFrame, model: Model, *, text: str = "text", keep_text: bool = True) -> DataFrame:

@@ -28,7 +28,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: A word that holds a digit and at least five letters, digits or joining marks.
-_IDENTIFIER = re.compile(r"(?<![^\s(\"'<=:])(?=[^\s\d]{0,40}\d)[A-Za-z0-9][A-Za-z0-9_./#@-]{3,62}[A-Za-z0-9](?![^\s.,;:!?)\"'>])")
+_IDENTIFIER = re.compile(r"(?<![^\s(\"'<=:])(?=[A-Za-z_./#@-]*+\d)[A-Za-z0-9][A-Za-z0-9_./#@-]{3,}[A-Za-z0-9](?![^\s.,;:!?)\"'>])")
 _CONTEXT = re.compile(r"\w+")
 
 
@@ -60,6 +60,16 @@ def known_formats(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
+def _words_before(text: str, end: int) -> list[str]:
+    """The two words before a place, or fewer at the start of the text."""
+    size = 80
+    while True:
+        found = _CONTEXT.findall(text, max(0, end - size), end)
+        if len(found) > 2 or size >= end:  # the first one may be cut
+            return found[-2:]
+        size *= 4
+
+
 def mentions(text: str, known: list[tuple[str, int, int]]) -> list[dict]:
     """Known data and identifier-like words, each with the two words before it."""
     spans = [(start, end, True) for _, start, end in known]
@@ -72,7 +82,7 @@ def mentions(text: str, known: list[tuple[str, int, int]]) -> list[dict]:
             spans.append((*m.span(), False))
     result = []
     for start, end, seed in spans:
-        before = _CONTEXT.findall(text, max(0, start - 80), start)[-2:]
+        before = _words_before(text, start)
         if len(before) == 2:
             pattern = " ".join(before).lower()
             result.append({"pattern": pattern, "value": text[start:end], "seed": seed, "start": start, "end": end})
@@ -118,16 +128,19 @@ def find_personal_data(docs: DataFrame, *, text: str = "text", **bootstrap: floa
     through context. A null or empty text has none; repeated rows count once in the scores.
     Only spans and contexts are kept between steps, never whole texts.
     """
-    found = add_columns(docs, f"known {_SPANS}, mentions {_MENTIONS}", _scan, text).drop(text)
-    found = saved(found.withColumn("_row", F.monotonically_increasing_id()), "pii-mentions")
-    each = found.select("_row", F.inline("mentions"))
+    others = [c for c in docs.columns if c.lower() not in (text.lower(), "personal")]
+    packed = docs.select(F.struct(F.lit(0), *others).alias("row"), F.col(text).alias("text"))
+    found = add_columns(packed, f"known {_SPANS}, mentions {_MENTIONS}", _scan).drop("text")
+    found = saved(found.withColumn("number", F.monotonically_increasing_id()), "pii-mentions")
+    each = found.select("number", F.inline("mentions"))
     edges = saved(each.groupBy("pattern", "value").agg(F.max("seed").alias("seed")), "pii-edges")
     accepted = score_patterns(edges, **bootstrap)
     span = F.struct(F.lit("identifier").alias("kind"), "start", "end")
-    new = each.where("NOT seed").join(accepted, "pattern").groupBy("_row")
+    new = each.where("NOT seed").join(accepted, "pattern").groupBy("number")
     new = new.agg(F.array_sort(F.collect_list(span)).alias("new"))
     every = F.concat("known", F.coalesce("new", F.array().cast(_SPANS)))
-    return found.join(new, "_row", "left").withColumn("personal", every).drop("_row", "known", "mentions", "new")
+    rows = found.join(new, "number", "left")
+    return rows.select(*(F.col("row")[c].alias(c) for c in others), every.alias("personal"))
 
 
 def _joined(spans: Column) -> Column:

@@ -106,9 +106,10 @@ def with_length(docs: DataFrame) -> DataFrame:
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that score at least ``THRESHOLD``, with their own columns."""
-    docs_ = with_length(docs)
-    packed = docs_.select(F.struct(*docs.columns).alias("_row"), "text", "_length")
-    return score_quality(packed, train(docs_, labels, "_length"), "_length").where(F.col("score") >= THRESHOLD).select("_row.*")
+    given = [c for c in docs.columns if c.lower() == "n_chars"]
+    packed = with_length(docs.select(F.struct(*docs.columns).alias("_row"), "text", *given))
+    machine = train(with_length(docs), labels, "_length")
+    return score_quality(packed, machine, "_length").where(F.col("score") >= THRESHOLD).select("_row.*")
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -69,7 +69,8 @@ def update_ledger(contents: DataFrame, ledger: str) -> DataFrame:
     """Scan the contents (``blob``, ``text``) that ``ledger`` lacks under the current rules.
 
     ``ledger`` is a folder on shared storage, made on first use. A scan that fails adds
-    nothing, and the next run scans what is missing. Returns the ledger under these rules.
+    nothing, and the next run scans what is missing. Returns the ledger under these rules, with
+    one row for each content, even if runs at the same time have added it twice.
     """
     spark, version = contents.sparkSession, rules_version()
     spark.createDataFrame([], _LEDGER).write.mode("append").parquet(ledger)
@@ -78,7 +79,7 @@ def update_ledger(contents: DataFrame, ledger: str) -> DataFrame:
     unseen = contents.dropDuplicates(["blob"]).join(known.select("blob"), "blob", "left_anti")
     scanned = add_columns(unseen, f"findings {_FINDINGS}", _scan)
     scanned.select("blob", F.lit(version).alias("rules"), "findings").write.mode("append").parquet(ledger)
-    return spark.read.schema(_LEDGER).parquet(ledger).where(F.col("rules") == version)
+    return spark.read.schema(_LEDGER).parquet(ledger).where(F.col("rules") == version).dropDuplicates(["blob"])
 
 
 def scan_secrets(docs: DataFrame, ledger: str, *, text: str = "text") -> DataFrame:
@@ -98,8 +99,8 @@ def scan_secrets(docs: DataFrame, ledger: str, *, text: str = "text") -> DataFra
 
 
 def without_secrets(docs: DataFrame, ledger: str) -> DataFrame:
-    """``docs`` with every secret in ``text`` masked by its kind."""
-    found = scan_secrets(docs, ledger)
+    """``docs`` with every secret in ``text`` masked by its kind; all other columns stay."""
+    found = scan_secrets(docs.select(F.struct(*docs.columns).alias("row"), "text"), ledger)
     masked = F.aggregate(
         F.array_sort("secrets", lambda a, b: b["end"] - a["end"]),
         F.struct(F.col("text").alias("text"), F.lit(2**31 - 1).alias("from")),
@@ -116,7 +117,8 @@ def without_secrets(docs: DataFrame, ledger: str) -> DataFrame:
         ),
         lambda done: done["text"],
     )
-    return found.withColumn("text", F.when(F.size("secrets") > 0, masked).otherwise(F.col("text"))).select(docs.columns)
+    text = F.when(F.size("secrets") > 0, masked).otherwise(F.col("text"))
+    return found.select(*(text.alias(c) if c.lower() == "text" else F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def _joined(spans: Column) -> Column:

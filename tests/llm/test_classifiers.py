@@ -45,6 +45,8 @@ def test_odd_texts_get_scores(documents, taught):
     docs, labels = taught
     kept = quality.good_documents(docs, labels)
     assert kept.columns == docs.columns and kept.count() == 400
+    named = quality.good_documents(documents([(1, "w1 w2 w3 w4")], _length="mine", _row="mine"), labels)
+    assert all(r._length == r._row == "mine" for r in named.collect())
     scored = quality.with_length(documents(ODD, score="clash"))
     machine = quality.train(quality.with_length(docs), labels, "_length")
     assert all(0 <= r.score <= 1 for r in quality.score_quality(scored, machine, "_length").collect())

@@ -1,3 +1,4 @@
+import hashlib
 import re
 
 from hypothesis import given, settings
@@ -46,7 +47,8 @@ def test_contexts_find_identifiers_without_a_known_format(documents):
     rows = [(i, f"Please write me at person{i}@mail.example or stay.") for i in range(12)]
     rows += [(100 + i, f"Please write me at handle_{i}77 some day.") for i in range(4)]
     rows += [(200, "The part number was AB-12345 here."), (201, None), (202, ""), (None, "me at xyz_99x"), (100, "write me at handle_077")]
-    found = pii.find_personal_data(documents(rows, known="clash")).collect()
+    found = pii.find_personal_data(documents(rows, known="clash", new="clash")).collect()
+    assert {(r.known, r.new) for r in found} == {("clash", "clash")}
     kinds = sorted((str(r.doc_id), [s.kind for s in r.personal]) for r in found)
     expected = [(str(i), ["email"]) for i in range(12)] + [(str(100 + i), ["identifier"]) for i in range(4)]
     expected += [("200", []), ("201", []), ("202", []), ("None", ["identifier"]), ("100", ["identifier"])]
@@ -59,4 +61,15 @@ def test_report_over_tables(spark, tables):
     for row in pii.personal_data_report(spark, f"{tables}/sf0.01").collect():
         expected = [f"{k}:{a}:{b}" for k, a, b in plain(docs[row.doc_id])]
         assert row.spans.split(",")[: len(expected)] == (expected or [row.spans.split(",")[0]][: len(expected)])
-        assert row.n_email == sum(e.startswith("email") for e in expected)
+        assert row.base_sha256 == hashlib.sha256(",".join(expected).encode()).hexdigest()
+        for kind in PLAIN:
+            assert row[f"n_{kind}"] == sum(e.startswith(kind) for e in expected)
+
+
+def test_long_identifiers_and_far_contexts_count():
+    # Made up for the test.
+    long = "x" * 50 + "_" + "7" * 60
+    text = "write" + " " * 500 + "me" + "." * 400 + " at " + long
+    (found,) = pii.mentions(text, [])
+    assert (found["pattern"], found["value"]) == ("me at", long)
+    assert pii.mentions("a" * 1_000_000 + "=" + "b=" * 300_000, []) == []

@@ -83,3 +83,29 @@ def test_no_part_of_a_private_key_is_left(documents, scratch):
 
 def test_many_headings_take_linear_time():
     assert len(secrets.find_secrets("-----BEGIN PRIVATE KEY----- - " * 50_000)) == 50_000
+
+
+def test_a_content_added_twice_to_the_ledger_repeats_no_row(spark, documents, scratch):
+    docs = documents([(1, TEXTS[0]), (2, TEXTS[1])])
+    secrets.scan_secrets(docs, scratch).collect()
+    spark.createDataFrame(spark.read.parquet(scratch).collect(), secrets._LEDGER).write.mode("append").parquet(scratch)
+    found = secrets.scan_secrets(docs, scratch).collect()
+    assert {r.doc_id: spans(r) for r in found} == {1: plain(TEXTS[0]), 2: plain(TEXTS[1])} and len(found) == 2
+
+
+def test_masking_keeps_a_column_named_secrets(documents, scratch):
+    row = secrets.without_secrets(documents([(1, TEXTS[0])], secrets="mine"), scratch).first()
+    assert row.secrets == "mine" and row.text.startswith("<assign>")
+
+
+def test_report_over_tables(spark, tables):
+    import hashlib
+
+    docs = {r.doc_id: r.text for r in spark.read.parquet(f"{tables}/sf0.01/documents.parquet").collect()}
+    rows = secrets.secrets_report(spark, f"{tables}/sf0.01").collect()
+    assert len(rows) == len(docs)
+    for row in rows:
+        base = plain(docs[row.doc_id])
+        count = lambda kind: sum(k == kind for k, _, _ in base)
+        assert (row.n_assign, row.n_access, row.n_hex) == (count("assign"), count("access"), count("hex"))
+        assert row.base_sha256 == hashlib.sha256(",".join(f"{k}:{a}:{b}" for k, a, b in base).encode()).hexdigest()
