@@ -35,6 +35,8 @@ MASKED = 4
 TASK_WORDS = 4_000_000
 #: Words of one group that are trained on together.
 BLOCK = 32
+#: Keeps sums of powers from being 0.
+_LEAST = np.float32(1e-37)
 #: How training tasks send what they learned, and how many of them are averaged at once.
 PIECES, FAN_IN = 16, 64
 _LEARNED = "task long, piece long, words double, weights binary"
@@ -94,93 +96,108 @@ def outputs(hashes: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     return ids
 
 
-def contexts(words: Words, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The output of every word, the outputs beside it, and its place in its text."""
-    ids = outputs(words.hashes, frequent)
-    counts = np.diff(words.first)
-    place = np.arange(len(ids)) - np.repeat(words.first[:-1], counts)
-    length = np.repeat(counts, counts)
-    beside = np.full((len(ids), len(SIDES)), _OUTPUTS, np.int32)
+def neighbours(ids: np.ndarray, first: np.ndarray, some: np.ndarray) -> np.ndarray:
+    """The outputs of the words beside some of the words; texts start at ``first``."""
+    text = np.searchsorted(first, some, "right") - 1
+    start, stop = first[text], first[text + 1]
+    beside = np.full((len(some), len(SIDES)), _OUTPUTS, np.int32)
     for k, side in enumerate(SIDES):
-        inside = np.flatnonzero((place + side >= 0) & (place + side < length))
-        beside[inside, k] = ids[inside + side]
-    return ids, beside, place
+        inside = np.flatnonzero((some + side >= start) & (some + side < stop))
+        beside[inside, k] = ids[some[inside] + side]
+    return beside
+
+
+def contexts(words: Words, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The output of every word, and the outputs beside it."""
+    ids = outputs(words.hashes, frequent)
+    return ids, neighbours(ids, words.first, np.arange(len(ids)))
+
 
+def _inputs(w: Weights, beside: np.ndarray) -> np.ndarray:
+    """What the network makes of the words beside each word, and a column of ones for the bias."""
+    inputs = np.ones((len(beside), WIDTH + 1), np.float32)
+    np.tanh(sum((w["words"] * w["places"][k])[beside[:, k]] for k in range(len(SIDES))), out=inputs[:, :WIDTH])
+    return inputs
 
-def _hidden(w: Weights, beside: np.ndarray) -> np.ndarray:
-    return np.tanh(sum((w["words"] * w["places"][k])[beside[:, k]] for k in range(len(SIDES))))
 
+def _choices(weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    """Weights and bias of the outputs to choose from (first axis but one), in one array.
 
-def _by_group(ids: np.ndarray) -> tuple[np.ndarray, list[tuple[slice, slice]]]:
-    """An order of the words by group, and for each group its words in that order and its members."""
+    Inputs lie between -1 and 1. The bias is lowered so that no score can exceed 0, which changes
+    no probability and lets scores be raised to powers as they are.
+    """
+    most = (bias + np.abs(weights).sum(-1, keepdims=True)).max(-2, keepdims=True)
+    return np.concatenate([weights, bias - most], -1)
+
+
+def _softmax(scores: np.ndarray, axis: int = 0) -> np.ndarray:
+    """Along an axis, in place, for scores of at most 0."""
+    np.exp(scores, out=scores)
+    scores /= scores.sum(axis, keepdims=True) + _LEAST
+    return scores
+
+
+def _by_group(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order of the words by group, and where each group starts and ends in it."""
     order = np.argsort(ids.astype(np.int16), kind="stable")
-    bounds = np.searchsorted(ids[order], np.arange(GROUPS + 1) * MEMBERS)
-    parts = [(slice(bounds[g], bounds[g + 1]), slice(g * MEMBERS, (g + 1) * MEMBERS)) for g in range(GROUPS)]
-    return order, [part for part in parts if part[0].start < part[0].stop]
+    return order, np.searchsorted(ids[order], np.arange(GROUPS + 1) * MEMBERS)
+
+
+def _blocks(ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Deals words in order of their group into blocks of ``BLOCK`` cells, each of one group: the
+    cell of every word, and the group of every block."""
+    blocks = -(-np.diff(bounds) // BLOCK)
+    first = np.cumsum(blocks) - blocks
+    cells = np.arange(len(ids)) + np.repeat(first * BLOCK - bounds[:-1], np.diff(bounds))
+    return cells, np.repeat(np.arange(GROUPS), blocks)
 
 
 def log_probabilities(w: Weights, ids: np.ndarray, beside: np.ndarray) -> np.ndarray:
     """Of each word, given the words beside it."""
 
     def chosen(scores: np.ndarray, which: np.ndarray) -> np.ndarray:
-        scores -= scores.max(0)
         picked = scores[which, np.arange(len(which))]
-        return picked - np.log(np.exp(scores, out=scores).sum(0))
-
-    order, parts = _by_group(ids)
-    hidden, ids = _hidden(w, beside[order]), ids[order]
-    found = chosen(w["groups"] @ hidden.T + w["group_bias"], ids // MEMBERS)
-    for rows, own in parts:
-        found[rows] += chosen(w["members"][own] @ hidden[rows].T + w["member_bias"][own], ids[rows] % MEMBERS)
+        return picked - np.log(np.exp(scores, out=scores).sum(0) + _LEAST)
+
+    order, bounds = _by_group(ids)
+    inputs, ids = _inputs(w, beside[order]), ids[order]
+    found = chosen(_choices(w["groups"], w["group_bias"]) @ inputs.T, ids // MEMBERS)
+    members = _choices(w["members"].reshape(GROUPS, MEMBERS, -1), w["member_bias"].reshape(GROUPS, MEMBERS, 1))
+    for g in np.flatnonzero(np.diff(bounds)):
+        rows = slice(bounds[g], bounds[g + 1])
+        found[rows] += chosen(members[g] @ inputs[rows].T, ids[rows] % MEMBERS)
     result = np.empty_like(found)
     result[order] = found
     return result
 
 
-def _blocks(ids: np.ndarray, parts: list[tuple[slice, slice]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Deals words in order of their group into blocks of ``BLOCK`` cells, each of one group: the
-    cell of every word, the group of every block, and the first block of every group."""
-    sizes = np.array([rows.stop - rows.start for rows, _ in parts])
-    groups = np.array([own.start // MEMBERS for _, own in parts])
-    blocks = -(-sizes // BLOCK)
-    first = np.cumsum(blocks) - blocks
-    cells = np.arange(len(ids)) + np.repeat(first * BLOCK - (np.cumsum(sizes) - sizes), sizes)
-    return cells, np.repeat(groups, blocks), first
-
-
-def _softmax(scores: np.ndarray, axis: int = 0) -> np.ndarray:
-    """Along an axis, in place."""
-    scores -= scores.max(axis, keepdims=True)
-    np.exp(scores, out=scores)
-    scores /= scores.sum(axis, keepdims=True)
-    return scores
-
-
 def train_step(flat: np.ndarray, seen: np.ndarray, ids: np.ndarray, beside: np.ndarray, rate: float) -> None:
     """Move the weights towards predicting some masked words, with adaptive steps."""
     w, slope = _unpack(flat), np.zeros_like(flat)
     d = _unpack(slope)
-    order, parts = _by_group(ids)
+    order, bounds = _by_group(ids)
     ids, beside = ids[order], beside[order]
-    hidden = _hidden(w, beside)
-    error = _softmax(w["groups"] @ hidden.T + w["group_bias"])
+    inputs = _inputs(w, beside)
+    groups = _choices(w["groups"], w["group_bias"])
+    error = _softmax(groups @ inputs.T)
     error[ids // MEMBERS, np.arange(len(ids))] -= 1
-    d["groups"][:], d["group_bias"][:, 0] = error @ hidden, error.sum(1)
+    sums = error @ inputs
+    d["groups"][:], d["group_bias"][:, 0] = sums[:, :WIDTH], sums[:, WIDTH]
     back = error.T @ w["groups"]
-    # All groups at once, in blocks of equal size. The bias is the weight of a column of ones;
-    # cells without a word are all zero, so they change nothing.
-    cells, groups, first = _blocks(ids, parts)
-    inputs = np.zeros((len(groups) * BLOCK, WIDTH + 1), np.float32)
-    inputs[cells, :WIDTH], inputs[cells, WIDTH] = hidden, 1
-    inputs = inputs.reshape(-1, BLOCK, WIDTH + 1)
-    members = np.hstack([w["members"], w["member_bias"]]).reshape(GROUPS, MEMBERS, -1)[groups]
-    error = _softmax(members @ inputs.transpose(0, 2, 1), axis=1)
+    # The members of all groups at once, in blocks of equal size. The inputs of cells without a
+    # word are all zero, so they change nothing.
+    cells, group = _blocks(ids, bounds)
+    dealt = np.zeros((len(group) * BLOCK, WIDTH + 1), np.float32)
+    dealt[cells] = inputs
+    dealt = dealt.reshape(-1, BLOCK, WIDTH + 1)
+    members = _choices(w["members"].reshape(GROUPS, MEMBERS, -1), w["member_bias"].reshape(GROUPS, MEMBERS, 1))[group]
+    error = _softmax(members @ dealt.transpose(0, 2, 1), axis=1)
     error[cells // BLOCK, ids % MEMBERS, cells % BLOCK] -= 1
-    sums, own = np.add.reduceat(error @ inputs, first), groups[first]
-    d["members"].reshape(GROUPS, MEMBERS, -1)[own] = sums[:, :, :WIDTH]
-    d["member_bias"].reshape(GROUPS, MEMBERS)[own] = sums[:, :, WIDTH]
-    back += (error.transpose(0, 2, 1) @ members).reshape(-1, WIDTH + 1)[cells, :WIDTH]
-    back *= 1 - hidden**2
+    of_group = (group == np.arange(GROUPS)[:, None]).astype(np.float32)
+    sums = (of_group @ (error @ dealt).reshape(len(group), -1)).reshape(_OUTPUTS, -1)
+    d["members"][:], d["member_bias"][:, 0] = sums[:, :WIDTH], sums[:, WIDTH]
+    back += (error.transpose(0, 2, 1) @ members[:, :, :WIDTH]).reshape(-1, WIDTH)[cells]
+    back *= 1 - inputs[:, :WIDTH] ** 2
     for k in range(len(SIDES)):
         d["places"][k] = np.einsum("ij,ij->j", back, w["words"][beside[:, k]])
     # What reaches each word, summed over all places where it stands beside a masked one.
@@ -252,12 +269,26 @@ def train(docs: DataFrame, *, text: str = "text", rate: float = 0.05, batch: int
     known[: len(frequent)], known[_OWN:] = top["n"].to_numpy()[order], shared
     state = np.append(initial_weights(known), np.full(_SIZE, 1e-6, np.float32))
     tasks = max(1, total // TASK_WORDS)
-    texts = docs.select(text).coalesce(tasks)
-    for turn in range(MASKED if total else 0):
-        state = _round(texts, tasks, state, frequent, turn, rate, batch)
+    if total:
+        texts = saved(_encoded(docs.select(text), frequent), "word-outputs").coalesce(tasks)
+        for turn in range(MASKED):
+            state = _round(texts, tasks, state, turn, rate, batch)
     return Model(state[:_SIZE], frequent, shared, vocabulary)
 
 
+def _encoded(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """The output of every word, two bytes each, and where texts start, in a row for each slice."""
+    sent = texts.sparkSession.sparkContext.broadcast(frequent)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _slices(batches):
+            words = split_words(part, NON_ALPHANUMERIC)
+            ids = outputs(words.hashes, sent.value).astype(np.uint16)
+            yield pa.RecordBatch.from_pydict({"ids": [ids.tobytes()], "first": [words.first.astype(np.int64).tobytes()]})
+
+    return texts.mapInArrow(encode, "ids binary, first binary")
+
+
 def _averaged(found: DataFrame, tasks: int) -> np.ndarray | None:
     """The mean of what the tasks learned, weighted by their words.
 
@@ -279,19 +310,19 @@ def _averaged(found: DataFrame, tasks: int) -> np.ndarray | None:
     return np.concatenate([np.frombuffer(row.weights, np.float32) for row in rows]) if rows else None
 
 
-def _round(texts: DataFrame, tasks: int, state: np.ndarray, frequent: np.ndarray, turn: int, rate: float, batch: int) -> np.ndarray:
+def _round(texts: DataFrame, tasks: int, state: np.ndarray, turn: int, rate: float, batch: int) -> np.ndarray:
     """Train on the words whose turn it is; weights and step sizes are averaged over the tasks."""
-    sent = texts.sparkSession.sparkContext.broadcast((state, frequent))
+    sent = texts.sparkSession.sparkContext.broadcast(state)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        state, frequent = sent.value
-        state, words = state.copy(), 0
-        for part in _slices(batches):
-            ids, beside, place = contexts(split_words(part, NON_ALPHANUMERIC), frequent)
+        state, words = sent.value.copy(), 0
+        for part in (row for rows in batches for row in rows.to_pylist()):
+            ids, first = np.frombuffer(part["ids"], np.uint16).astype(np.int32), np.frombuffer(part["first"], np.int64)
+            place = np.arange(len(ids)) - np.repeat(first[:-1], np.diff(first))
             masked = np.flatnonzero(place % MASKED == turn)
             for at in range(0, len(masked), batch):
                 some = masked[at : at + batch]
-                train_step(state[:_SIZE], state[_SIZE:], ids[some], beside[some], rate)
+                train_step(state[:_SIZE], state[_SIZE:], ids[some], neighbours(ids, first, some), rate)
             words += len(masked)
         if words:
             pieces = [piece.tobytes() for piece in np.array_split(state, PIECES)]
@@ -314,10 +345,10 @@ def score_likelihood(docs: DataFrame, model: Model, *, text: str = "text", keep_
     def compute(texts: pa.Array) -> list:
         weights, frequent, shared = sent.value
         words = split_words(texts, NON_ALPHANUMERIC)
-        ids, beside, _ = contexts(words, frequent)
+        ids, beside = contexts(words, frequent)
         w, total = _unpack(weights), np.zeros(len(ids) + 1)
-        for at in range(0, len(ids), 1 << 15):
-            some = slice(at, at + (1 << 15))
+        for at in range(0, len(ids), 1 << 14):
+            some = slice(at, at + (1 << 14))
             total[1:][some] = log_probabilities(w, ids[some], beside[some])
         rare = np.flatnonzero(ids >= _OWN)
         total[1:][rare] -= np.log(shared[ids[rare] - _OWN] + 1)

@@ -59,7 +59,7 @@ def test_score_is_the_sum_over_all_words(spark, documents):
     found = sorted(found, key=order)
     assert [r.n_words for r in found] == [5, 0, 0, 40000, 40000, 0]
     for row, (_, text) in zip(found, rows):
-        ids, beside, _ = contexts([text], frequent)
+        ids, beside = contexts([text], frequent)
         hidden = np.tanh(sum(w["words"][beside[:, k]] * w["places"][k] for k in range(4)))
         total = 0.0
         for h, i in zip(hidden[:100], ids[:100]):
