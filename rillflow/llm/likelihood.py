@@ -90,9 +90,13 @@ def initial_weights(counts: np.ndarray) -> np.ndarray:
 def outputs(hashes: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     """The network's output for each word."""
     ids = (hashes % np.uint64(SHARED)).astype(np.int32) + _OWN
-    if len(frequent):
-        at = np.minimum(np.searchsorted(frequent, hashes), len(frequent) - 1).astype(np.int32)
-        ids = np.where(frequent[at] == hashes, at, ids)
+    # Frequent words are sorted, so those with the same first 16 bits stand together.
+    top = (frequent >> np.uint64(48)).astype(np.int64)
+    first = np.searchsorted(top, np.arange(1 << 16))
+    at = first[(hashes >> np.uint64(48)).astype(np.int64)]
+    for step in range(np.bincount(top).max() if len(top) else 0):
+        same = np.flatnonzero(frequent.take(at + step, mode="clip") == hashes)
+        ids[same] = np.minimum(at[same] + step, len(frequent) - 1)
     return ids
 
 
@@ -116,7 +120,7 @@ def contexts(words: Words, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray
 def _inputs(w: Weights, beside: np.ndarray) -> np.ndarray:
     """What the network makes of the words beside each word, and a column of ones for the bias."""
     inputs = np.ones((len(beside), WIDTH + 1), np.float32)
-    np.tanh(sum((w["words"] * w["places"][k])[beside[:, k]] for k in range(len(SIDES))), out=inputs[:, :WIDTH])
+    inputs[:, :WIDTH] = np.tanh(sum(w["words"].take(beside[:, k], 0) * w["places"][k] for k in range(len(SIDES))))
     return inputs
 
 
@@ -199,14 +203,17 @@ def train_step(flat: np.ndarray, seen: np.ndarray, ids: np.ndarray, beside: np.n
     back += (error.transpose(0, 2, 1) @ members[:, :, :WIDTH]).reshape(-1, WIDTH)[cells]
     back *= 1 - inputs[:, :WIDTH] ** 2
     for k in range(len(SIDES)):
-        d["places"][k] = np.einsum("ij,ij->j", back, w["words"][beside[:, k]])
+        d["places"][k] = np.einsum("ij,ij->j", back, w["words"].take(beside[:, k], 0))
     # What reaches each word, summed over all places where it stands beside a masked one.
     reached = back[:, None] * w["places"]
     at = beside[:, :, None] * WIDTH + np.arange(WIDTH, dtype=np.int32)
     d["words"][:] = np.bincount(at.ravel(), reached.ravel(), w["words"].size).reshape(-1, WIDTH)
     slope /= len(ids)
-    seen += slope**2
-    flat -= rate * slope / np.sqrt(seen)
+    size = np.square(slope)
+    seen += size
+    slope /= np.sqrt(seen, out=size)
+    slope *= rate
+    flat -= slope
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
