@@ -25,12 +25,12 @@ from rillflow.plans import reports, temperature
 from rillflow.plans.words import LONG_WORD
 from rillflow.sinks.changelog import batch_writer
 from rillflow.sinks.fanout import fan_out_batches
-from rillflow.sinks.jdbc import create_if_missing, jdbc_batch_upserter
+from rillflow.sinks.jdbc import create_if_missing, jdbc_batch_upserter, upsert_jdbc
 from rillflow.sinks.keyvalue import upsert_kv
 from rillflow.sinks.partitions import write_partitions
 from rillflow.sinks.topic import ordered_messages, write_topic
 from rillflow.session import is_complete
-from rillflow.sources.streams import decode_messages
+from rillflow.sources.streams import decode_messages, utf8_text
 from rillflow.streaming.running import running_batches
 
 
@@ -255,6 +255,54 @@ def topic_report_rejects(messages: DataFrame, out: str, checkpoint: str, trigger
     return _append_files(rejects, out, checkpoint, trigger)
 
 
+#: The table of offices' reports. Keys are kept in hexadecimal, which every database compares exactly.
+OFFICE_COLUMNS = {
+    "partition": "INT",
+    "key_hex": "VARCHAR(1000)",
+    "offset": "BIGINT",
+    "timestamp": "TIMESTAMP",
+    "dt": "VARCHAR(200)",
+    "province": "VARCHAR(200)",
+    "adds": "INT",
+    "possibles": "INT",
+}
+
+
+def office_reports_to_db(
+    messages: DataFrame, url: str, table: str, rejects: str, checkpoint: str, props: dict | None = None,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Keep a database table of the latest valid report of each partition and message key.
+
+    A valid report inserts or replaces its key's row, a null value deletes it, and a malformed
+    value changes nothing and goes to ``rejects``. Messages without a key are skipped. Only a key's
+    last change in a micro-batch reaches the database, in one statement for all keys, so a batch
+    delivered again leaves the table as it was. A missing table is created.
+    """
+    ids = ["partition", "key_hex"]
+    text_types = ", ".join(f"{c} {kind}" for c, kind in OFFICE_COLUMNS.items() if kind.startswith("VARCHAR"))
+    props = {"createTableColumnTypes": text_types, **(props or {})}
+    create_if_missing(messages.sparkSession, url, table, OFFICE_COLUMNS, ids, props)
+    keyed = messages.where("key IS NOT NULL").select(
+        "partition", F.hex("key").alias("key_hex"), "offset", "timestamp", utf8_text(F.col("value")).alias("value")
+    )
+    parsed = parse_lines(keyed, REPORT_LINE, keep=[*ids, "offset", "timestamp"])
+
+    def apply_changes(batch: DataFrame, batch_id: int) -> None:
+        changes = batch.where("_reason IS NULL OR value IS NULL").withColumn("deleted", F.col("value").isNull())
+        fields = [c for c in OFFICE_COLUMNS if c not in ids] + ["deleted"]
+        last = changes.groupBy(*ids).agg(F.max_by(F.struct(*fields), "offset").alias("_last"))
+        # Rows to delete have no texts; some database drivers refuse null as a text's value.
+        rows = last.select(*ids, "_last.*").na.fill("", ["dt", "province"])
+        upsert_jdbc(rows, url, table, ids, props, deleted="deleted")
+
+    def reject(batch: DataFrame, batch_id: int) -> None:
+        bad = batch.where("_reason IS NOT NULL AND value IS NOT NULL")
+        _to_folders(rejects, "partition", "offset", "value", "_reason AS reason")(bad, batch_id)
+
+    return _foreach_batch(parsed, fan_out_batches([apply_changes, reject]), checkpoint, "append", trigger)
+
+
 def decoded_topic(messages: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Messages with key and value decoded as text, appended to ``out``."""
     return _append_files(decode_messages(messages), out, checkpoint, trigger)

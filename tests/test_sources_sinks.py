@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from rillflow.sinks.files import write_csv, write_text
 from rillflow.sinks.archive import write_archive
-from rillflow.sinks.jdbc import create_if_missing, execute, upsert_jdbc
+from rillflow.sinks.jdbc import create_if_missing, execute, repair_jdbc, upsert_jdbc
 from rillflow.sinks.keyvalue import upsert_kv
 from rillflow.sinks.partitions import write_partitions
 from rillflow.sources.archive import MESSAGES, read_archive
@@ -80,6 +80,19 @@ def test_jdbc_upsert_into_a_created_and_then_an_existing_table(spark):
     assert set(map(tuple, spark.read.jdbc(url, "TOTALS").collect())) == {first[1], *second}
 
 
+def test_jdbc_repair_writes_only_wrong_rows(spark, scratch):
+    url, fields = _derby(spark), "id long, a long, b long"
+    columns = {"id": "BIGINT", "a": "BIGINT", "b": "BIGINT"}
+    create_if_missing(spark, url, "T", columns, ["id"])
+    upsert_jdbc(spark.createDataFrame([(1, 1, 1), (2, 2, None), (3, None, 3), (9, 9, 9)], fields), url, "T", ["id"])
+    right = [(1, 1, 1), (2, 2, None), (3, 0, 3), (4, None, None)]
+    found = repair_jdbc(spark.createDataFrame(right, fields), url, "T", ["id"])
+    assert found.columns == ["id", "stored_a", "stored_b", "a", "b"]
+    assert set(map(tuple, found.collect())) == {(3, None, 3, 0, 3), (4, None, None, None, None)}
+    assert set(map(tuple, spark.read.jdbc(url, "T").collect())) == {*right, (9, 9, 9)}
+    assert repair_jdbc(spark.createDataFrame(right, fields), url, "T", ["id"]).isEmpty()
+
+
 def test_decode_replaces_invalid_bytes(spark):
     raw = [b"2031-3-1 a 1 2", b"\xff\xfe2031-3", b"caf\xc3\xa9", None]
     df = spark.createDataFrame([(0, i, None, None if v is None else bytearray(v), None) for i, v in enumerate(raw)],

@@ -255,6 +255,39 @@ def test_takeover_goes_on_from_stored_totals(spark, scratch):
     assert set(map(tuple, content().collect())) == {("d", "a", 9, 4), ("d", "b", 5, 0), ("e", "a", 7, 7), ("f", "f", 1, 1)}
 
 
+def test_office_table_follows_replacements_and_deletions(spark, scratch):
+    import uuid
+
+    url = f"jdbc:derby:memory:o{uuid.uuid4().hex[:8]};create=true"
+    t = dt.datetime(2031, 3, 1, tzinfo=dt.timezone.utc)
+    rows = [
+        (0, 1, t, b"a", b"2031-3-1 nord 1 2"),
+        (0, 2, t, b"", b"2031-3-1 nord 3 4"),  # an empty key is a key
+        (1, 1, t, b"a", b"2031-3-1 sued 5 6"),
+        (0, 3, t, b"A", b"2031-3-1 ost 7 8"),
+        (0, 4, t, b"a", None),
+        (0, 5, t, b"A", b"2031-3-1 ost x 8"),  # malformed: changes nothing
+        (0, 6, t, None, b"2031-3-1 west 1 1"),
+        (0, 7, t, b"a", b"2031-3-2 nord -1 0"),  # again after its deletion
+        (1, 2, t, b"a", None),
+        (1, 3, t, b"b", None),  # nothing to delete
+        (0, 8, t, b"\xff", b"2031-3-2 \xff 1 1 more"),
+    ]
+    schema = "partition int, offset long, timestamp timestamp, key binary, value binary"
+    for i, cuts in enumerate(([0, 11], [0, 3, 5, 8, 11], range(12))):
+        job = lambda stream, out, ckpt: jobs.office_reports_to_db(stream, url, f"OFFICES{i}", out, ckpt)
+        _run(spark, f"{scratch}/{i}", [rows[a:b] for a, b in zip(cuts, cuts[1:])], schema, job)
+        got = spark.read.jdbc(url, f"OFFICES{i}").drop("timestamp").collect()
+        assert set(map(tuple, got)) == {
+            (0, "", 2, "2031-3-1", "nord", 3, 4),
+            (0, "41", 3, "2031-3-1", "ost", 7, 8),
+            (0, "61", 7, "2031-3-2", "nord", -1, 0),
+            (0, "FF", 8, "2031-3-2", "\ufffd", 1, 1),
+        }
+        rejects = spark.read.parquet(f"{scratch}/{i}/out").collect()
+        assert [(r.partition, r.offset, r.reason) for r in rejects] == [(0, 5, "adds")]
+
+
 def test_word_counts_from_a_growing_folder_of_text_files(spark, scratch):
     import os
 
