@@ -2,7 +2,8 @@
 
 Every slice of the corpus gets a suffix array: the places where a benchmark passage could
 begin, sorted by the words that follow. All passages of the benchmark are then located by
-binary search, and neighbouring hits grow into the longest stretches a benchmark item covers.
+binary search, and neighbouring hits grow into the stretches that a benchmark item covers. In
+each stretch, the longest verbatim match is found with its place in the document and the item.
 """
 
 from __future__ import annotations
@@ -17,13 +18,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillflow.llm.columns import add_columns
-from rillflow.llm.words import NON_ALPHANUMERIC, expand_ranges, split_words
+from rillflow.llm.words import NON_ALPHANUMERIC, expand_ranges, run_hashes, running_sums, split_words
 from rillflow.session import shared_dir
 from rillflow.sources.tables import read_table
 
 #: Benchmark text held by a task at once; a larger benchmark is searched in several passes.
 BLOCK_BYTES = 32 << 20
-_MATCHES = "n_words long, n_hit long, matches array<struct<item:string,start:int,words:int>>"
+#: Words of documents and items compared at once when looking for longest matches.
+COMPARED_WORDS = 2 << 20
+_MATCHES = (
+    "n_words long, n_hit long, matches array<struct<item:string,start:int,words:int,"
+    "match_start:int,match_words:int,item_start:int>>"
+)
+
+
+class Items(NamedTuple):
+    """All words of the benchmark: those of item ``i`` are from ``first[i]`` to ``first[i + 1]``."""
+
+    sums: np.ndarray
+    first: np.ndarray
+    place: np.ndarray  # of each word in its text
+    left: np.ndarray  # words from each one to the end of its text
 
 
 class Passages(NamedTuple):
@@ -36,6 +51,7 @@ class Passages(NamedTuple):
     owners: np.ndarray
     items: list[str]
     window: int
+    words: Items
 
 
 def _keys(ranks: np.ndarray) -> np.ndarray:
@@ -45,9 +61,11 @@ def _keys(ranks: np.ndarray) -> np.ndarray:
 
 def passages(ids: pa.Array, texts: pa.Array, window: int) -> Passages:
     """Every run of ``window`` consecutive words of every item; shorter items whole."""
-    words = split_words(texts, NON_ALPHANUMERIC)
-    vocabulary, ranks = np.unique(words.hashes, return_inverse=True)
     names, owner = np.unique(np.array(ids.fill_null("").to_pylist(), object), return_inverse=True)
+    order = np.argsort(owner, kind="stable")  # the texts of an item stand together
+    owner = owner[order]
+    words = split_words(texts.take(pa.array(order)), NON_ALPHANUMERIC)
+    vocabulary, ranks = np.unique(words.hashes, return_inverse=True)
     counts = np.diff(words.first)
     item = np.repeat(np.arange(len(counts)), counts)
     place = np.arange(len(item)) - words.first[:-1][item]
@@ -61,19 +79,62 @@ def passages(ids: pa.Array, texts: pa.Array, window: int) -> Passages:
     size[which] = lengths
     pairs = np.unique(np.stack([which, owner[item[starts]]], 1), axis=0)
     first = np.searchsorted(pairs[:, 0], np.arange(len(keys) + 1))
-    return Passages(vocabulary, keys, size, first, pairs[:, 1], list(names), window)
+    texts_of = words.first[np.searchsorted(owner, np.arange(len(names) + 1))]
+    whole = Items(running_sums(words.hashes), texts_of, place, counts[item] - place)
+    return Passages(vocabulary, keys, size, first, pairs[:, 1], list(names), window, whole)
+
+
+def longest_matches(
+    hashes: np.ndarray, begin: np.ndarray, length: np.ndarray, item: np.ndarray, items: Items
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The longest run of words that each stretch shares with its item, the first of equal ones.
+
+    Returns its first word, its length, and its place in the item's text. The length is found by
+    bisection: if no run of some length is shared, no longer one is. The whole stretch is tried
+    first, which settles all but repetitive texts.
+    """
+    sums = running_sums(hashes)
+    start, size, place = np.zeros((3, len(begin)), np.int64)
+    cost = np.cumsum(length + np.diff(items.first)[item]) // COMPARED_WORDS
+    for part in np.split(np.arange(len(begin)), np.flatnonzero(np.diff(cost)) + 1):
+        high = length[part].copy()
+        trial = high.copy()
+        while len(part):
+            ours, stretch = expand_ranges(begin[part], begin[part] + length[part] - trial + 1)
+            theirs, other = expand_ranges(items.first[item[part]], items.first[item[part] + 1])
+            fits = items.left[theirs] >= trial[other]
+            theirs, other = theirs[fits], other[fits]
+            # The number of the stretch keeps runs of different stretches apart.
+            wanted = run_hashes(sums, ours, trial[stretch]) + stretch.astype(np.uint64)
+            known = run_hashes(items.sums, theirs, trial[other]) + other.astype(np.uint64)
+            order = np.argsort(known, kind="stable")
+            at = np.searchsorted(known[order], wanted)
+            equal = np.flatnonzero(at < len(known))
+            equal = equal[known[order[at[equal]]] == wanted[equal]]
+            shared, first = np.unique(stretch[equal], return_index=True)
+            start[part[shared]] = ours[equal[first]]
+            size[part[shared]] = trial[shared]
+            place[part[shared]] = items.place[theirs[order[at[equal[first]]]]]
+            failed = np.ones(len(part), bool)
+            failed[shared] = False
+            high[failed] = trial[failed] - 1
+            open_ = size[part] < high
+            part, high = part[open_], high[open_]
+            trial = (size[part] + high + 1) // 2
+    return start, size, place
 
 
-def search(texts: pa.Array, p: Passages) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def search(texts: pa.Array, p: Passages) -> tuple[np.ndarray, ...]:
     """Occurrences of passages in a slice of documents.
 
-    Returns the words per document's bounds, then the first word, length and item of every
-    stretch of words covered by passages of one item, in order of the words.
+    Returns the words per document's bounds, then for every stretch of words covered by passages
+    of one item, in order of the words: its first word, length and item, and its longest match
+    (see ``longest_matches``).
     """
     words = split_words(texts, NON_ALPHANUMERIC)
     none = np.zeros(0, np.int64)
     if not len(p.keys) or not len(words.hashes):
-        return words.first, none, none, none
+        return words.first, *[none] * 6
     total = len(words.hashes)
     rank = np.minimum(np.searchsorted(p.vocabulary, words.hashes), len(p.vocabulary) - 1)
     known = p.vocabulary[rank] == words.hashes
@@ -100,20 +161,21 @@ def search(texts: pa.Array, p: Passages) -> tuple[np.ndarray, np.ndarray, np.nda
     order = np.lexsort((begin, item, doc))
     begin, end, item, doc = begin[order], (begin + length)[order], item[order], doc[order]
     if not len(begin):
-        return words.first, none, none, none
+        return words.first, *[none] * 6
     group = np.concatenate([[0], np.cumsum((item[1:] != item[:-1]) | (doc[1:] != doc[:-1]))])
     reach = np.maximum.accumulate(end + group * total) - group * total
     fresh = np.ones(len(begin), bool)
     fresh[1:] = (group[1:] != group[:-1]) | (begin[1:] > reach[:-1])
     heads = np.flatnonzero(fresh)
     tails = np.append(heads[1:], len(begin)) - 1
-    return words.first, begin[heads], reach[tails] - begin[heads], item[heads]
+    begin, length, item = begin[heads], reach[tails] - begin[heads], item[heads]
+    return words.first, begin, length, item, *longest_matches(words.hashes, begin, length, item, p.words)
 
 
 def _find(block: Broadcast) -> Callable[[pa.Array], list]:
     def compute(texts: pa.Array) -> list:
         p = block.value
-        first, begin, length, item = search(texts, p)
+        first, begin, length, item, match, size, place = search(texts, p)
         change = np.zeros(int(first[-1]) + 1, np.int64)
         np.add.at(change, begin, 1)
         np.add.at(change, begin + length, -1)
@@ -124,8 +186,11 @@ def _find(block: Broadcast) -> Callable[[pa.Array], list]:
                 pa.array([p.items[i] for i in item], pa.string()),
                 pa.array(begin - first[doc], pa.int32()),
                 pa.array(length, pa.int32()),
+                pa.array(match - first[doc], pa.int32()),
+                pa.array(size, pa.int32()),
+                pa.array(place, pa.int32()),
             ],
-            ["item", "start", "words"],
+            ["item", "start", "words", "match_start", "match_words", "item_start"],
         )
         # Stretches are ordered by document, so each document's are consecutive.
         lists = pa.ListArray.from_arrays(
@@ -165,7 +230,9 @@ def find_contamination(
     Words are lower-cased runs of letters, digits and non-ASCII characters. A passage is
     ``window`` consecutive words of an item, or a whole shorter item. Added columns:
     ``n_words``; ``n_hit``, the words inside any occurring passage; ``matches``, for each
-    item the stretches its passages cover (first word and number of words).
+    item the stretches its passages cover (``start``, ``words``), and in each the longest run of
+    words that stands in the item verbatim (``match_start``, ``match_words``, and ``item_start``,
+    its place in the item's text). Words are numbered from 0.
 
     A null or empty text has no words and no matches; an item without words matches nothing;
     items of one id count as one item, and a null id is the id ``''``. Repeated documents are
@@ -215,5 +282,5 @@ def contamination_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.size(items).cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", items), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
-        F.array_max(F.transform("matches", lambda m: m["words"])).alias("longest_match"),
+        F.array_max(F.transform("matches", lambda m: m["match_words"])).alias("longest_match"),
     )

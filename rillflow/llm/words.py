@@ -121,6 +121,18 @@ def hash_words(spans: Spans, lower: bool = True) -> Words:
     return Words(mix((sums[stop] - sums[start]) * _powers(_INVERSE, len(data))[start]), first)
 
 
+def running_sums(hashes: np.ndarray) -> np.ndarray:
+    """Sums from which ``run_hashes`` takes the hash of any run of words at once."""
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * _powers(_BASE, len(hashes)), out=sums[1:])
+    return sums
+
+
+def run_hashes(sums: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """A hash of the ``size`` words from each ``start``, the same wherever they stand."""
+    return mix((sums[start + size] - sums[start]) * _powers(_INVERSE, len(sums))[start])
+
+
 def split_words(texts: pa.Array, separator: np.ndarray) -> Words:
     """Hash every word of every text; a null text has no words."""
     return hash_words(word_spans(texts, separator))

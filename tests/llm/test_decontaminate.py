@@ -70,6 +70,39 @@ def test_equals_brute_force(spark, documents):
         assert found(result) == brute_force(DOCS, ITEMS, window)
 
 
+def common_run(a, b):
+    """The length of the longest run of words in both."""
+    runs = {tuple(b[i:j]) for i in range(len(b)) for j in range(i + 1, len(b) + 1)}
+    return max((j - i for i in range(len(a)) for j in range(i + 1, len(a) + 1) if tuple(a[i:j]) in runs), default=0)
+
+
+@pytest.mark.parametrize("compared", [1, 2 << 20])
+def test_longest_verbatim_matches_and_their_places(compared, monkeypatch):
+    import numpy as np
+    import pyarrow as pa
+
+    monkeypatch.setattr(decontaminate, "COMPARED_WORDS", compared)
+    items = [(i, t) for i, t in ITEMS if t] + [(7, "x y z x y z x y w x y z x q")]
+    docs = [t for _, t in DOCS] + ["q x y z x y z x y z x y z x y w x y", "ab " * 5 + "é " + "ab " * 11]
+    for window in (10, 3):
+        p = decontaminate.passages(*(pa.array([str(r[k]) for r in items]) for k in (0, 1)), window)
+        first, *stretches = decontaminate.search(pa.array(docs), p)
+        assert len(stretches[0]) > 5
+        for begin, length, item, start, size, place in zip(*stretches):
+            doc = np.searchsorted(first, begin, "right") - 1
+            text, at = words(docs[doc]), begin - first[doc]
+            texts = [words(t) for i, t in items if str(i) == p.items[item]]
+            assert size == max(common_run(text[at : at + length], t) for t in texts)
+            found = text[start - first[doc] :][:size]
+            assert begin <= start <= begin + length - size and any(t[place : place + size] == found for t in texts)
+
+
+def test_repeated_words_match_no_longer_than_the_item(spark, documents):
+    items = spark.createDataFrame([(1, "ab " * 12)], "item_id long, text string")
+    (row,) = decontaminate.find_contamination(documents([(1, "ab " * 40)]), items).collect()
+    assert [tuple(m) for m in row.matches] == [("1", 0, 40, 0, 12, 0)]
+
+
 def test_large_benchmarks_are_searched_in_blocks(spark, documents, monkeypatch):
     monkeypatch.setattr(decontaminate, "BLOCK_BYTES", 100)
     items = spark.createDataFrame(ITEMS, "item_id long, text string")
