@@ -44,6 +44,24 @@ def test_common_wordings_are_found():
     assert names("He works under the general, with a license to fish and all his rights.") == []
 
 
+def test_parts_of_licenses_are_found():
+    parts = {
+        "the software is provided 'as is', without warranty of any kind, express or implied, including but not limited to "
+        "the warranties of merchantability, fitness for a particular purpose and noninfringement. In no event shall the "
+        "authors be liable for any claim, damages or other liability, whether in an action of contract, tort or "
+        "otherwise, arising from, out of or in connection with the software or the use or other dealings in the software": "MIT",
+        " * 3. Neither the name of the copyright holder nor the names of its\n *    contributors may be used to endorse or "
+        "promote products derived\n *    from this software without specific prior written permission.": "BSD-3-Clause",
+        "// Distributed under the Boost Software License, Version 1.0. (See the file)": "BSL-1.0",
+        "This program and the accompanying materials are made\navailable under the terms of the Eclipse Public License 2.0\n"
+        "which is available at some place": "EPL-2.0",
+        "This is free and unencumbered software released into the public domain.": "Unlicense",
+    }
+    assert {text: names(text) for text in parts} == {text: [name] for text, name in parts.items()}
+    # Words that are typical of notices don't make one.
+    assert names("These rules are in the public domain, and we endorse them under no circumstances.") == []
+
+
 def test_positions_and_wrapped_lines():
     text = f"é first\n{licenses.TEMPLATES[1][1].replace('including', 'including' + chr(10))}\n{GPL}"
     found = licenses.find_licenses(text)
