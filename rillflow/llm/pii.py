@@ -1,7 +1,7 @@
 """Find personal data: known formats, and identifiers that appear in the same contexts.
 
 E-mail addresses, IP addresses, card and phone numbers are found by their format. They seed a
-bootstrap: the words before them are patterns, other identifier-like words that follow the
+bootstrap: the words before and those after them are patterns, other identifier-like words in the
 same patterns are candidates, and patterns and candidates score each other in rounds. What
 good patterns extract is reported as ``identifier``.
 """
@@ -9,6 +9,7 @@ good patterns extract is reported as ``identifier``.
 from __future__ import annotations
 
 import re
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -70,8 +71,16 @@ def _words_before(text: str, end: int) -> list[str]:
         size *= 4
 
 
+def _patterns(text: str, start: int, end: int) -> list[str]:
+    """The two words before a span, and the two after it, with ``_`` in its place."""
+    before = _words_before(text, start)
+    after = [m[0] for m in islice(_CONTEXT.finditer(text, end), 2)]
+    pairs = [[*before, "_"], ["_", *after]]
+    return [" ".join(words).lower() for words in pairs if len(words) == 3]
+
+
 def mentions(text: str, known: list[tuple[str, int, int]]) -> list[dict]:
-    """Known data and identifier-like words, each with the two words before it."""
+    """Known data and identifier-like words, once for each pattern around them."""
     spans = [(start, end, True) for _, start, end in known]
     covered = sorted(spans)
     at = 0
@@ -82,9 +91,7 @@ def mentions(text: str, known: list[tuple[str, int, int]]) -> list[dict]:
             spans.append((*m.span(), False))
     result = []
     for start, end, seed in spans:
-        before = _words_before(text, start)
-        if len(before) == 2:
-            pattern = " ".join(before).lower()
+        for pattern in _patterns(text, start, end):
             result.append({"pattern": pattern, "value": text[start:end], "seed": seed, "start": start, "end": end})
     return result
 
@@ -137,7 +144,7 @@ def find_personal_data(docs: DataFrame, *, text: str = "text", **bootstrap: floa
     accepted = score_patterns(edges, **bootstrap)
     span = F.struct(F.lit("identifier").alias("kind"), "start", "end")
     new = each.where("NOT seed").join(accepted, "pattern").groupBy("number")
-    new = new.agg(F.array_sort(F.collect_list(span)).alias("new"))
+    new = new.agg(F.array_sort(F.collect_set(span)).alias("new"))
     every = F.concat("known", F.coalesce("new", F.array().cast(_SPANS)))
     rows = found.join(new, "number", "left")
     return rows.select(*(F.col("row")[c].alias(c) for c in others), every.alias("personal"))

@@ -56,6 +56,20 @@ def test_contexts_find_identifiers_without_a_known_format(documents):
     assert pii.find_personal_data(documents([])).count() == 0
 
 
+def test_hidden_identifiers_are_found_again(documents):
+    # Personal data made up for the test. Every other address is hidden: written as a bare handle.
+    sentences = ["Just write me at {}.", "{} is my address.", "Our order {} came with part AB-{}77 today.", "Ask {} for more, said no. {}"]
+    rows, hidden = [], set()
+    for i in range(400):
+        kind = i % 4
+        who = f"person{i}@mail.example" if i // 4 % 2 else f"person_{i}"
+        rows.append((i, sentences[kind].format(f"X-{i}00" if kind == 2 else who, i)))
+        if i // 4 % 2 == 0 and kind != 2:
+            hidden.add(i)
+    found = {r.doc_id for r in pii.find_personal_data(documents(rows)).collect() if any(s.kind == "identifier" for s in r.personal)}
+    assert len(found & hidden) >= 0.9 * len(hidden) and not found - hidden
+
+
 def test_report_over_tables(spark, tables):
     docs = {r.doc_id: r.text for r in spark.read.parquet(f"{tables}/sf0.01/documents.parquet").collect()}
     for row in pii.personal_data_report(spark, f"{tables}/sf0.01").collect():
@@ -71,5 +85,7 @@ def test_long_identifiers_and_far_contexts_count():
     long = "x" * 50 + "_" + "7" * 60
     text = "write" + " " * 500 + "me" + "." * 400 + " at " + long
     (found,) = pii.mentions(text, [])
-    assert (found["pattern"], found["value"]) == ("me at", long)
+    assert (found["pattern"], found["value"]) == ("me at _", long)
+    patterns = [m["pattern"] for m in pii.mentions(long + "." * 400 + " Is" + " " * 500 + "mine", [])]
+    assert patterns == ["_ is mine"]
     assert pii.mentions("a" * 1_000_000 + "=" + "b=" * 300_000, []) == []
