@@ -33,6 +33,8 @@ SIDES = (-2, -1, 1, 2)
 MASKED = 4
 #: A training task gets so many words at least, or its steps would be too few to learn from.
 TASK_WORDS = 4_000_000
+#: Bytes of text whose words are encoded at once.
+SLICE_BYTES = 4 << 20
 #: Words of one group that are trained on together.
 BLOCK = 32
 #: Keeps sums of powers from being 0.
@@ -218,7 +220,7 @@ def train_step(flat: np.ndarray, seen: np.ndarray, ids: np.ndarray, beside: np.n
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
     for batch in batches:
-        for _, texts in chunks(batch.column(0)):
+        for _, texts in chunks(batch.column(0), SLICE_BYTES):
             yield texts
 
 

@@ -23,10 +23,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillflow.llm.words import CHUNK_BYTES, WHITESPACE, Spans, hash_words, joined_words, mix, word_spans
+from rillflow.llm.words import WHITESPACE, Spans, hash_words, joined_words, mix, word_spans
 from rillflow.session import new_work_dir, saved
 from rillflow.sources.tables import read_table
 
+#: Bytes of text in a slice, whose windows are listed together.
+SLICE_BYTES = 4 << 20
 #: Bytes of text whose windows are compared in one task.
 GROUP_BYTES = 16 << 20
 #: Bytes of text stored in one partition.
@@ -112,7 +114,7 @@ def _sliced(docs: DataFrame, text: str, partitions: int) -> DataFrame:
             sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
             before = total + np.cumsum(sizes) - sizes
             total += int(sizes.sum())
-            slices = (batch["slice"].to_numpy() << 32) + before // CHUNK_BYTES
+            slices = (batch["slice"].to_numpy() << 32) + before // SLICE_BYTES
             yield pa.RecordBatch.from_arrays([pa.array(slices), batch["text"], batch["row"]], names=["slice", "text", "row"])
 
     spark, name = docs.sparkSession, f"slices_{uuid.uuid4().hex}"

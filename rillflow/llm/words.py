@@ -13,8 +13,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-#: Text bytes handled at once; a longer text forms a chunk of its own.
-CHUNK_BYTES = 4 << 20
+#: Text bytes handled at once; a longer text forms a chunk of its own. A task needs about 50 times as much memory.
+CHUNK_BYTES = 2 << 20
+#: Numbers kept from one chunk to the next, at most.
+_POWERS_KEPT = 8 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)  # odd, so it has an inverse modulo 2**64
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -63,7 +65,7 @@ def _powers(base: np.uint64, count: int, known: dict[np.uint64, np.ndarray] = {}
     if len(known.get(base, ())) < count:
         powers = np.full(count, base, np.uint64)
         powers[0] = 1
-        if count > 2 * CHUNK_BYTES:
+        if count > _POWERS_KEPT:
             return np.multiply.accumulate(powers)
         known[base] = np.multiply.accumulate(powers)
     return known[base][:count]

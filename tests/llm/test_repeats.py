@@ -36,7 +36,7 @@ def corpus():
 @pytest.mark.parametrize("size", [1, 5, 13])
 def test_matches_a_comparison_of_all_windows(spark, monkeypatch, size):
     # Small slices and groups, so that copies meet across all of them.
-    monkeypatch.setattr(repeats, "CHUNK_BYTES", 4000)
+    monkeypatch.setattr(repeats, "SLICE_BYTES", 4000)
     monkeypatch.setattr(repeats, "GROUP_BYTES", 9000)
     texts = corpus()
     docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(5)
