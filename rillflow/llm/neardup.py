@@ -4,8 +4,9 @@ Documents are posted under every (coordinate, value) pair of their signature. Tw
 similar enough agree in at least ``MATCHES`` coordinates, so a document that shares fewer of
 its pairs with others has no partner, and the others need to meet only under the rarest of
 their pairs: what very many documents share (a common passage) is skipped. Documents that
-meet form families. Within a family, coordinates are compared first, and pairs that agree in
-enough of them are confirmed on their full sets of shingles.
+meet form families. Large families, which weak likeness has chained together, are split by their
+members' rarest shingles. Within a family, coordinates are compared first, and pairs that agree
+in enough of them are confirmed on their full sets of shingles.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ COORDINATES = 32
 MATCHES = 15
 #: Shingles compared in one task, about; larger families are compared in blocks.
 BLOCK_SHINGLES = 1 << 22
+#: Families with more shingles are split before any of their members are compared.
+SPLIT_SHINGLES = 1 << 18
 #: Size of the filter that tells which documents belong to any family.
 FILTER_BITS = 1 << 26
 
@@ -121,6 +124,32 @@ def _sets(docs: DataFrame, members: DataFrame, size: int) -> DataFrame:
     return members.join(sets.dropDuplicates(["twin"]), "twin").drop("twin")
 
 
+def _exploded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for every shingle of every ``node``, with the ``size`` of its set."""
+    for batch in batches:
+        for node, data in zip(batch.column(0).to_pylist(), batch.column(1)):
+            shingles = pa.array(np.frombuffer(data.as_buffer(), np.int64))
+            same = [pa.repeat(pa.scalar(x, pa.int64()), len(shingles)) for x in (node, len(shingles))]
+            yield pa.RecordBatch.from_arrays([*same, shingles], ["node", "size", "shingle"])
+
+
+def _split(members: DataFrame, percent: int) -> DataFrame:
+    """``node`` and ``root`` of smaller families that hold every link between ``members``.
+
+    Similar documents share at least ``percent`` of the larger set, so with all shingles in one
+    order, rarest first, they share one of those that come before the last ``percent`` of either
+    set. Members that share none of these with others have no partner and are left out.
+    """
+    shingles = members.select("node", "shingles").mapInArrow(_exploded, "node long, size long, shingle long")
+    shared = shingles.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    place = F.row_number().over(Window.partitionBy("node").orderBy(F.coalesce("n", F.lit(1)), "shingle"))
+    ranked = shingles.join(shared, "shingle", "left").withColumn("place", place)
+    rare = ranked.where(F.col("n").isNotNull() & (100 * (F.col("place") - 1) <= (100 - percent) * F.col("size")))
+    rare = saved(rare.select("node", "shingle"), "rare-shingles")
+    first = rare.groupBy("shingle").agg(F.min("node").alias("first"))
+    return connected_components(rare.join(first, "shingle").select(F.col("node").alias("a"), F.col("first").alias("b")))
+
+
 def connect(
     first: np.ndarray, hashes: np.ndarray, signature: np.ndarray, label: np.ndarray, percent: int
 ) -> np.ndarray:
@@ -198,22 +227,32 @@ def _compare_large(members: DataFrame, found: DataFrame, percent: int) -> DataFr
     return _compare(spread.select("root", "node", "label", "shingles", "coordinates", "pair"), percent, "root", "pair")
 
 
+def _weighed(members: DataFrame) -> tuple[DataFrame, int, int]:
+    """``members`` with the ``total`` weight of their family; the weight of all families and of the largest."""
+    weights = members.groupBy("root").agg(F.sum("weight").alias("total"))
+    every, most = weights.agg(F.sum("total"), F.max("total")).first()
+    return members.join(weights, "root"), every or 0, most or 0
+
+
 def similar_groups(docs: DataFrame, nodes: DataFrame, size: int, percent: int) -> DataFrame:
     """``node`` and ``root`` of the groups of similar documents among ``nodes``."""
     families = saved(_families(nodes).join(nodes, "node").select("node", "root", "twin", "n_shingles"), "families")
     members = families.withColumn("weight", F.col("n_shingles") + 512)
-    weights = members.groupBy("root").agg(F.sum("weight").alias("total"))
-    every, most = weights.agg(F.sum("total"), F.max("total")).first()
+    members, every, most = _weighed(members)
+    members = _sets(docs, members, size)
+    if most > SPLIT_SHINGLES:
+        members = saved(members, "family-sets")
+        large = members.where(F.col("total") > SPLIT_SHINGLES)
+        parts = large.drop("root").join(_split(large, percent), "node").select(*members.columns)
+        members, every, most = _weighed(members.where(F.col("total") <= SPLIT_SHINGLES).union(parts).drop("total"))
     # Small families share tasks, large ones are dealt out in blocks.
-    shared = F.pmod(F.xxhash64("root"), F.lit((every or 0) // BLOCK_SHINGLES + 1))
+    shared = F.pmod(F.xxhash64("root"), F.lit(every // BLOCK_SHINGLES + 1))
     own = F.pmod(F.xxhash64("node"), F.ceil(F.col("total") / BLOCK_SHINGLES))
     large = F.col("total") > BLOCK_SHINGLES
-    members = _sets(docs, members.join(weights, "root"), size).withColumn("label", F.col("node"))
+    members = members.withColumn("label", F.col("node"))
     members = members.withColumn("family", F.when(large, F.col("root"))).withColumn("block", F.when(large, own).otherwise(shared))
-    if (most or 0) > BLOCK_SHINGLES:
-        members = saved(members, "family-sets")
     found = saved(_compare(members, percent, "family", "block"), "links")
-    if (most or 0) > BLOCK_SHINGLES:
+    if most > BLOCK_SHINGLES:
         return connected_components(found.union(_compare_large(members.where(large), found, percent)))
     return found.select(F.col("a").alias("node"), F.col("b").alias("root"))
 

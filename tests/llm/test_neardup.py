@@ -67,6 +67,24 @@ def test_large_families_are_compared_in_blocks(documents, docs, monkeypatch):
     assert result(neardup.find_near_duplicates(documents(docs), size=4)) == brute_force(docs, 4)
 
 
+def test_weak_likeness_does_not_chain_documents_into_one_large_family(documents, monkeypatch):
+    # Made-up texts: each repeats three of forty common lines and ends in words of its own.
+    rng = random.Random(5)
+    lines = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(9)) for _ in range(40)]
+    docs = [(i, " ".join([*rng.sample(lines, 3), *(f"own{i}x{k}" for k in range(12))])) for i in range(300)]
+    docs += [(1000 + i, docs[i][1] + " end") for i in range(0, 300, 10)]
+    largest, compare = [], neardup._compare
+
+    def watched(members, percent, *groups):
+        largest.append(members.groupBy("root").count().agg({"count": "max"}).first()[0])
+        return compare(members, percent, *groups)
+
+    monkeypatch.setattr(neardup, "_compare", watched)
+    monkeypatch.setattr(neardup, "SPLIT_SHINGLES", 6000)
+    assert result(neardup.find_near_duplicates(documents(docs), size=4)) == brute_force(docs, 4)
+    assert len(largest) == 1 and largest[0] < 10
+
+
 def test_repeated_and_null_ids(documents):
     text = "the same words in the same order"
     found = neardup.find_near_duplicates(documents([(None, text), (7, text), (7, text), (None, None)])).collect()
