@@ -25,9 +25,11 @@ def write_partitions(
     """Send every row of ``df`` through a writer opened once per task.
 
     With ``keys`` there are ``targets`` tasks, and rows with equal keys always go to the one with
-    the same number. Writers that keep a file or database for each number then never share one."""
+    the same number. Writers that keep a file or database for each number then never share one.
+    Each gets its rows in the order of ``keys``, so that an index on these grows at its end; in any
+    other order, each write to a large index touches pages all over it."""
     if keys:
-        df = df.repartition(targets, *keys)
+        df = df.repartition(targets, *keys).sortWithinPartitions(*keys)
 
     def run(rows):
         ctx = TaskContext.get()

@@ -141,6 +141,24 @@ def test_writers_get_each_key_under_the_same_number(spark, scratch):
         write_partitions(spark.createDataFrame([(13, 1)], "k int, v int"), writer, 2)
 
 
+def test_partition_writers_get_rows_in_key_order(spark, scratch):
+    class Writer:
+        def open(self, number, epoch):
+            os.makedirs(scratch, exist_ok=True)
+            self.file = open(f"{scratch}/{number}", "w")
+            return True
+
+        def process(self, row):
+            self.file.write(f"{row.k}\n")
+
+        def close(self, error):
+            self.file.close()
+
+    write_partitions(spark.createDataFrame([(i * 37 % 1000,) for i in range(1000)], "k int"), Writer, keys=["k"], targets=3)
+    written = [[int(k) for k in open(f"{scratch}/{name}")] for name in os.listdir(scratch)]
+    assert all(keys == sorted(keys) for keys in written) and sum(map(len, written)) == 1000
+
+
 def test_key_value_upsert_sends_a_key_to_its_shard(spark, scratch):
     def client(shard):
         class Store:
