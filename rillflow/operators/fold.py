@@ -11,10 +11,14 @@ keys are split into ranges of the order column, so that a hot key is folded by m
 1. each ``(key, range)`` is folded to its total (one small row per range);
 2. for every range, the totals of the earlier ranges of its key are folded;
 3. each ``(key, range)`` is folded again, starting from that earlier total.
+
+The rows of a large table are dealt over a number of tasks that grows with the table, so the
+memory in which a task sorts its share doesn't.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -25,6 +29,9 @@ from pyspark.sql.types import StructType
 
 from rillflow.operators.rolling import DEFAULT_ROWS_PER_BUCKET, bucket_bounds, with_buckets
 
+# A table of more than one range is dealt over at least so many tasks for each range.
+TASKS_PER_BUCKET = 4
+
 _NAN = ("NaN",)  # equals itself, unlike NaN
 
 
@@ -69,7 +76,8 @@ def rolling_fold(
     """
     types = {name: df.schema[name].dataType.simpleString() for name in (order, key, value)}
     names = {order: "_order", key: "_key", value: "_value"}
-    bounds = bucket_bounds(df, order, rows_per_bucket) if associative else []
+    n = df.count()
+    bounds = bucket_bounds(df, order, rows_per_bucket, n) if associative else []
     rows = with_buckets(df, order, bounds) if bounds else df.withColumn("_bucket", F.lit(0).cast("bigint"))
     # A struct of the key is never null and compares null keys as equal, so it can be both
     # the shuffle key and the join key.
@@ -112,8 +120,14 @@ def rolling_fold(
             yield [batch.column("_key").to_pylist(), batch.column("_order").to_pylist(), starts]
 
     result = ", ".join(f"`{n}` {t}" for n, t in types.items()) + f", `{result_name}` {result_type}"
+    # Without a number, Spark may merge the partitions of a shuffle to about one for each core.
+    # No fewer than its own number, or it would shuffle the rows again for the join.
+    tasks = []
+    if n > rows_per_bucket:
+        own = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = [max(own, math.ceil(TASKS_PER_BUCKET * n / rows_per_bucket))]
     # The rows are shuffled once; both passes over them read that same exchange.
-    grouped = rows.repartition("_group", "_bucket")
+    grouped = rows.repartition(*tasks, "_group", "_bucket")
     if not bounds:
         return run(grouped.withColumn("_start", start), result, every_row)
     totals = run(grouped.withColumn("_start", start), f"_key {types[key]}, _bucket bigint, _total {result_type}", last_rows)
@@ -122,7 +136,7 @@ def rolling_fold(
         F.col("_bucket").alias("_order"), "_key", F.col("_total").alias("_value"), F.lit(0).cast("bigint").alias("_bucket"),
         F.struct("_key").alias("_group"), start,
     )
-    starts = run(chain.repartition("_group"), f"_key {types[key]}, _bucket bigint, _start {result_type}", before_row)
+    starts = run(chain.repartition(*tasks, "_group"), f"_key {types[key]}, _bucket bigint, _start {result_type}", before_row)
     starts = starts.select(F.struct(F.col("_key").alias(key)).alias("_group"), "_bucket", "_start")
     # The join keeps the rows' partitioning: only the starts are shuffled or broadcast.
     return run(grouped.join(starts, ["_group", "_bucket"], "left"), result, every_row)

@@ -162,15 +162,17 @@ def _finish(agg: RollingAgg, c: Column, order: Sequence[str]) -> Column:
     return F.when(c.isNotNull(), F.struct(*fields))
 
 
-def bucket_bounds(df: DataFrame, order_column: str, rows_per_bucket: int) -> list[float] | None:
+def bucket_bounds(
+    df: DataFrame, order_column: str, rows_per_bucket: int, n: int | None = None
+) -> list[float] | None:
     """Boundaries of order-column ranges holding about ``rows_per_bucket`` rows each, or None
     when the whole table is one range.
 
-    A row count decides whether to split. Only then, one aggregate computes one approximate
+    A row count decides whether to split (``n``, if the caller has it). Only then, one aggregate computes one approximate
     quantile per boundary, so slices keep their size however large the table is. Quantiles,
     unlike equal-width ranges, stay even when the order values are unevenly dense (several
     id ranges far apart, bursts)."""
-    n = df.count()
+    n = df.count() if n is None else n
     if n <= rows_per_bucket:
         return None
     buckets = math.ceil(n / rows_per_bucket)

@@ -100,6 +100,14 @@ def test_custom_fold_keeps_large_integers(spark):
     assert got == [(1, 1, 2**60 + 1, 2**60 + 1), (2, 1, None, 2**60 + 1), (3, None, 2**60 + 3, 2**60 + 3)]
 
 
+@pytest.mark.parametrize("associative", [True, False])
+def test_custom_fold_deals_large_tables_over_more_tasks(spark, associative):
+    df = spark.range(20_000).selectExpr("id AS seq", "id % 997 AS k", "1L AS v")
+    folded = rolling_fold(df, "k", "seq", "v", operator.add, associative=associative, rows_per_bucket=1000)
+    shares = [r["count"] for r in folded.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 20_000 and max(shares) < 1000
+
+
 def test_last_running_equals_grouped_total(spark):
     df = spark.createDataFrame(_random_pairs(), SCHEMA)
     last = pairs.running_sum(df, rows_per_bucket=64).groupBy("k").agg(F.max_by("running", "seq").alias("t"))
