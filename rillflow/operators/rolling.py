@@ -25,9 +25,11 @@ the split exact. When the whole table fits in one bucket the split is skipped.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -223,9 +225,11 @@ def rolling(
             *df.columns,
             *[_finish(a, _over(a, F.col("_in_" + a.name), w), order).alias(a.name) for a in aggs],
         )
-    return _rolling_in_buckets(df, keys, order, aggs, bounds, None)[0]
+    base = _in_buckets(df, keys, order, aggs, bounds)
+    return _add_earlier(base, _bucket_summaries(base, aggs), df.columns, order, aggs)
 
 
+@contextmanager
 def rolling_on(
     df: DataFrame,
     keys: Sequence[str],
@@ -233,65 +237,78 @@ def rolling_on(
     aggs: Sequence[RollingAgg],
     before: DataFrame | None,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-) -> tuple[DataFrame, DataFrame]:
+) -> Iterator[tuple[DataFrame, DataFrame]]:
     """``rolling`` that goes on from the summaries of earlier rows.
 
-    ``before`` holds one row of summaries per key, as an earlier call returned them. Returns the
-    rows of ``df`` with their aggregates, and the new summaries of the keys in ``df``.
+    ``before`` holds one row of summaries per key, as an earlier call gave them. Gives the
+    rows of ``df`` with their aggregates, and the new summaries of the keys in ``df``. Both build
+    on the same summaries per key and bucket, which are kept until the ``with`` block ends, so
+    that using both neither summarises ``df`` nor reads ``before`` twice.
     """
-    bounds = bucket_bounds(df, order[0], rows_per_bucket)
-    return _rolling_in_buckets(df, list(keys), list(order), aggs, bounds, before)
+    keys, order = list(keys), list(order)
+    base = _in_buckets(df, keys, order, aggs, bucket_bounds(df, order[0], rows_per_bucket))
+    summaries = _bucket_summaries(base, aggs, keys, before).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        totals = summaries.where("_is_last").select(
+            *[F.col(_GROUP)[k].alias(k) for k in keys],
+            *[_merge(a, F.col("_prev_" + a.name), F.col("_sum_" + a.name)).alias(a.name) for a in aggs],
+        )
+        yield _add_earlier(base, summaries, df.columns, order, aggs), totals
+    finally:
+        summaries.unpersist()
 
 
-def _rolling_in_buckets(
-    df: DataFrame,
-    keys: list[str],
-    order: list[str],
-    aggs: Sequence[RollingAgg],
-    bounds: list[float] | None,
-    before: DataFrame | None,
-) -> tuple[DataFrame, DataFrame]:
+def _in_buckets(
+    df: DataFrame, keys: list[str], order: list[str], aggs: Sequence[RollingAgg], bounds: list[float] | None
+) -> DataFrame:
+    """``df`` with each row's group, bucket and inputs of the aggregates."""
     # One never-null grouping column: a struct of the keys compares null fields as equal, so
     # the join below can use plain equality on the very column the rows were shuffled by.
     group = F.struct(*[F.col(k) for k in keys]).alias(_GROUP)
     bucketed = with_buckets(df, order[0], bounds) if bounds else df.withColumn(_BUCKET, F.lit(0).cast("bigint"))
-    base = bucketed.select(*df.columns, group, _BUCKET, *[_input(a, order).alias("_in_" + a.name) for a in aggs])
-    # 1. running result inside each (key, bucket)
-    w_local = Window.partitionBy(_GROUP, _BUCKET).orderBy(*order)
-    local = base.select(
-        *df.columns,
-        _GROUP,
-        _BUCKET,
-        *[_over(a, F.col("_in_" + a.name), w_local).alias("_local_" + a.name) for a in aggs],
-    )
-    # 2. one summary row per (key, bucket)
+    return bucketed.select(*df.columns, group, _BUCKET, *[_input(a, order).alias("_in_" + a.name) for a in aggs])
+
+
+def _bucket_summaries(
+    base: DataFrame, aggs: Sequence[RollingAgg], keys: Sequence[str] = (), before: DataFrame | None = None
+) -> DataFrame:
+    """One row per (key, bucket): its own summary (``_sum_``), that of all earlier rows of the key
+    (``_prev_``), those in ``before`` included, and whether it is the key's last bucket."""
     summaries = base.groupBy(_GROUP, _BUCKET).agg(
         *[_fold(a, F.col("_in_" + a.name)).alias("_sum_" + a.name) for a in aggs]
     )
-    # 3. the summary of all earlier buckets of the same key
-    w_prev = Window.partitionBy(_GROUP).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    earlier = summaries.select(
+    in_order = Window.partitionBy(_GROUP).orderBy(_BUCKET)
+    w_prev = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    summaries = summaries.select(
+        "*",
+        *[_fold(a, F.col("_sum_" + a.name)).over(w_prev).alias("_prev_" + a.name) for a in aggs],
+        F.lead(_BUCKET).over(in_order).isNull().alias("_is_last"),
+    )
+    if before is None:
+        return summaries
+    group = F.struct(*[F.col(k) for k in keys]).alias(_GROUP)
+    carried = before.select(group, *[F.col(a.name).alias("_carried_" + a.name) for a in aggs])
+    merged = {"_prev_" + a.name: _merge(a, F.col("_carried_" + a.name), F.col("_prev_" + a.name)) for a in aggs}
+    return summaries.join(carried, _GROUP, "left").withColumns(merged).select(*summaries.columns)
+
+
+def _add_earlier(
+    base: DataFrame, summaries: DataFrame, columns: Sequence[str], order: list[str], aggs: Sequence[RollingAgg]
+) -> DataFrame:
+    """The running result inside each (key, bucket), combined with the summary of earlier rows."""
+    w_local = Window.partitionBy(_GROUP, _BUCKET).orderBy(*order)
+    local = base.select(
+        *columns,
         _GROUP,
         _BUCKET,
-        *[_fold(a, F.col("_sum_" + a.name)).over(w_prev).alias("_prev_" + a.name) for a in aggs],
+        *[_over(a, F.col("_in_" + a.name), w_local).alias("_local_" + a.name) for a in aggs],
     )
-    totals = summaries.groupBy(_GROUP).agg(*[_fold(a, F.col("_sum_" + a.name)).alias(a.name) for a in aggs])
-    if before is not None:
-        carried = before.select(group, *[F.col(a.name).alias("_carried_" + a.name) for a in aggs])
-
-        def onto(rows: DataFrame, prefix: str, *kept: str) -> DataFrame:
-            merged = [_merge(a, F.col("_carried_" + a.name), F.col(prefix + a.name)).alias(prefix + a.name) for a in aggs]
-            return rows.join(carried, _GROUP, "left").select(_GROUP, *kept, *merged)
-
-        earlier, totals = onto(earlier, "_prev_", _BUCKET), onto(totals, "")
-    # 4. add the earlier buckets' summary to each row's local result; the rows keep the
-    #    partitioning of step 1, so only the summaries are shuffled for this join
-    joined = local.join(earlier, [_GROUP, _BUCKET], "left")
-    rows = joined.select(
-        *df.columns,
+    # The rows keep the partitioning of the window, so only the summaries are shuffled for this join.
+    earlier = summaries.select(_GROUP, _BUCKET, *["_prev_" + a.name for a in aggs])
+    return local.join(earlier, [_GROUP, _BUCKET], "left").select(
+        *columns,
         *[
             _finish(a, _combine(a, F.col("_prev_" + a.name), F.col("_local_" + a.name)), order).alias(a.name)
             for a in aggs
         ],
     )
-    return rows, totals.select(*[F.col(_GROUP)[k].alias(k) for k in keys], *[a.name for a in aggs])

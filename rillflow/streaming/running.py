@@ -36,9 +36,9 @@ def running_batches(
         before = latest(batch.sparkSession, state, keys, before=batch_id) if batch_id else None
         batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            rows, summaries = rolling_on(batch, keys, order, aggs, before, rows_per_bucket)
-            emit(rows, batch_id)
-            save(summaries, batch_id)
+            with rolling_on(batch, keys, order, aggs, before, rows_per_bucket) as (rows, summaries):
+                emit(rows, batch_id)
+                save(summaries, batch_id)
         finally:
             batch.unpersist()
 

@@ -1,5 +1,7 @@
 import datetime as dt
 
+import pytest
+
 from rillflow.sinks.changelog import batch_writer, latest
 from rillflow.sources.streams import watch_folder
 from rillflow.streaming import jobs
@@ -195,6 +197,33 @@ def test_a_micro_batch_delivered_again_changes_nothing(spark, scratch):
     assert seen[1] == [[(4, 188), (5, 854)]] * 2 and seen[2] == [[(6, 98), (7, 108)]] * 2
 
 
+@pytest.mark.parametrize("rows_per_bucket", [10**9, 2])
+def test_a_micro_batch_reads_earlier_summaries_once(spark, scratch, monkeypatch, rows_per_bucket):
+    from rillflow.operators import rolling as R
+    from rillflow.streaming import running
+
+    read, got = spark.sparkContext.accumulator(0), {}
+
+    def counted(*args, **kw):
+        def note(rows):
+            for row in rows:
+                read.add(1)
+                yield row
+
+        found = latest(*args, **kw)
+        return spark.createDataFrame(found.rdd.mapPartitions(note), found.schema)
+
+    monkeypatch.setattr(running, "latest", counted)
+    emit = lambda rows, batch_id: got.update({r.seq: r.total for r in rows.collect()})
+    write = running.running_batches(["k"], ["seq"], [R.sum_("v", "total")], scratch, emit, rows_per_bucket)
+    rows = [(1, None, 5, "a"), (2, 100, None, "b"), (3, None, 7, "c"), (4, 100, 1, "d"), (5, None, None, "e"), (6, 200, 2, "f")]
+    for i, part in enumerate((rows[:2], rows[2:])):
+        write(spark.createDataFrame(part, SCHEMA), i)
+    assert read.value == 2  # one for each key of the first batch
+    assert got == {1: 5, 2: None, 3: 12, 4: 1, 5: 12, 6: 2}  # rows without a key belong together
+    assert {r.k: r.total for r in latest(spark, scratch, ["k"]).collect()} == {None: 12, 100: 1, 200: 2}
+
+
 def test_redeliveries_are_compared_with_the_last_equal_message(spark, scratch):
     t = lambda s: dt.datetime(2031, 3, 1, tzinfo=dt.timezone.utc) + dt.timedelta(seconds=s)
     a, schema = b"a", "partition int, offset long, timestamp timestamp, key binary, value binary"
