rolling_pair_summary: keep only the columns it uses

Symptom: rolling_pair_summary_stream read and kept every column of a micro-batch, also the texts in tag, which none of its results needs.
Evidence: on 5,000,000 pairs the stage that reads a micro-batch of 1,250,000 rows and keeps it took 4.1 to 4.7 s of CPU in each of 8 batches (event log of a run on three executors).
Fix: the stream is narrowed to seq, k and v before its batches are kept. That each batch is summarised only once comes from the previous change to all running aggregates.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1490 -> 1204 s, shuffle 2.30 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 4.76 -> 3.88 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 373 -> 373 MB; at 6 GB of input CPU 8047 -> 5376 s, shuffle 13.74 -> 12.93 GB, spill 17.67 -> 13.32 GB, read 28.57 -> 23.23 GB, longest task 69 -> 67 s, peak JVM execution memory of a task 1007 -> 907 MB; with hot keys, at 1 GB of input CPU 1489 -> 1189 s, shuffle 2.23 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 4.64 -> 3.80 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 373 -> 373 MB.

@@ -104,7 +104,9 @@ def rolling_pair_summary(pairs: DataFrame, out: str, checkpoint: str, trigger: d
         out, "seq", "k", "n_rows", "running_sum",
         "_min.value AS min_v", "_max.value AS max_v", "_min.seq AS min_seq", "_max.seq AS max_seq",
     )
-    return _running(pairs, ["k"], ["seq"], aggs, emit, checkpoint, trigger, **kw)
+    # A micro-batch is kept while it is worked on, so it holds only the columns that are used.
+    used = pairs.select("seq", "k", "v")
+    return _running(used, ["k"], ["seq"], aggs, emit, checkpoint, trigger, **kw)
 
 
 def rolling_pair_extremes(pairs: DataFrame, out: str, checkpoint: str, trigger: dict | None = None, **kw) -> StreamingQuery:
